@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotawatch.functions.months import month_literal, shift_month
 from quotawatch.functions.quota import RED, band_rank, own_floor, saudi_needed
-from quotawatch.models.features import feature_vector, with_history
-from quotawatch.operators.snapshots import SNAPSHOT_KEY, in_months, up_to_month
+from quotawatch.models.features import with_history
+from quotawatch.operators.snapshots import up_to_month
 from quotawatch.operators.timelines import in_adjacent_month
 from quotawatch.sources.scratch import materialize
 
@@ -25,62 +25,63 @@ def predict_downgrade(snapshots: DataFrame, month: date) -> DataFrame:
 
     A logistic regression learns from every pair of consecutive months up to ``month``. What
     happened next is given as ``downgraded`` for checking, null if unknown, and never learnt from.
+
+    The features lie on a coarse grid, so the past is counted per grid cell in one pass, and the
+    regression iterates over a bounded number of weighted cells however long the history is.
     """
-    examples = materialize(
+    features = _features()
+    is_current = F.col("snapshot_month") == month_literal(month)
+    cells = materialize(
         with_history(up_to_month(snapshots, shift_month(month, 1)))
         .withColumns({"rank": band_rank(), "floor": own_floor()})
         .withColumn("downgraded", in_adjacent_month("rank", 1) > F.col("rank"))
+        .transform(up_to_month, month)
         .where(F.col("band") != RED)
-        .select(*SNAPSHOT_KEY, "band", "downgraded", *_standing())
-    )
-    is_past = F.col("snapshot_month") < month_literal(month)
-    past = examples.where(is_past & F.col("downgraded").isNotNull())
-    scored = _with_risk(in_months(examples, month), past)
+        .groupBy(
+            *[F.when(is_current, F.col(name)).alias(name) for name in ("company_id", "band")],
+            *[feature.alias(name) for name, feature in features.items()],
+            "downgraded",
+        )
+        .agg(F.count("*").alias("moves"))
+    ).withColumn("features", array_to_vector(F.array(*features)))
+    past = cells.where(F.col("company_id").isNull() & F.col("downgraded").isNotNull())
+    scored = _with_risk(cells.dropna(subset="company_id"), past)
     return scored.select("company_id", "band", "risk", "downgraded")
 
 
-def _standing() -> list[Column]:
-    """How far above its band's floor a company is: in its own typical steps, and in people."""
+def _features() -> dict[str, Column]:
+    """How safely a company sits above its band's floor, on scales from 0 to 1.
+
+    Margins count in the company's own typical steps. Beyond a few, more makes no difference.
+    """
 
-    def steps_above_floor(level: str) -> Column:
+    def safety(level: str, steps: float) -> Column:
         margin = (F.col(level) - F.col("floor") * 100) / F.col("typical_step")
-        return F.when(F.col("floor") > 0, margin).otherwise(float("inf")).cast("float")
+        return F.when(F.col("floor") > 0, F.tanh(margin / steps)).otherwise(1.0)
 
-    return [
-        steps_above_floor("pct").alias("margin_now"),
-        steps_above_floor("recent_pct").alias("margin_lately"),
-        steps_above_floor("usual_pct").alias("margin_usually"),
-        (F.col("saudi_headcount") - saudi_needed("floor")).alias("spare_saudi"),
-        F.col("persistence").cast("float"),
-        F.col("typical_step").cast("float"),
-    ]
+    def on_grid(value: Column, cells: int) -> Column:
+        return F.rint(value * cells) / cells
+
+    spare_saudi = F.col("saudi_headcount") - saudi_needed("floor")
+    return {
+        "margin_now": on_grid(safety("pct", 1.5), 20),
+        "wide_margin_now": on_grid(safety("pct", 6), 10),
+        "margin_lately": on_grid((1 + safety("recent_pct", 2)) / 2, 20),
+        "margin_usually": on_grid((1 + safety("usual_pct", 2)) / 2, 20),
+        "persistence": on_grid(F.col("persistence"), 3),
+        "nobody_to_spare": ((F.col("floor") > 0) & (spare_saudi == 0)).cast("double"),
+    }
 
 
 def _with_risk(current: DataFrame, past: DataFrame) -> DataFrame:
-    moves, falls = past.agg(F.count("*"), F.count_if("downgraded")).first()
-    if falls in (0, moves):
+    outcomes = dict(past.groupBy("downgraded").sum("moves").collect())
+    if len(outcomes) < 2:
         # With one kind of outcome there is nothing to tell apart; use the rule of succession.
-        return current.withColumn("risk", F.lit((falls + 1) / (moves + 2)))
-
-    # Beyond a few steps from the floor, more distance makes no difference.
-    now, lately, usually = (
-        F.tanh(F.col(f"margin_{when}") / 2) for when in ("now", "lately", "usually")
-    )
-    features = feature_vector(
-        [
-            now,
-            F.least("margin_now", F.lit(5)),
-            lately,
-            usually,
-            usually * F.col("persistence"),
-            F.log("typical_step"),
-            1 / (F.col("spare_saudi") + 1),
-        ]
-    )
-    training = past.select(features, F.col("downgraded").cast("double").alias("label"))
-    model = LogisticRegression(regParam=_RIDGE_PENALTY).fit(training)
-    scored = model.transform(current.withColumn("features", features))
-    return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
+        risk = (outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2)
+        return current.withColumn("risk", F.lit(risk))
+    regression = LogisticRegression(regParam=_RIDGE_PENALTY, weightCol="moves")
+    model = regression.fit(past.withColumn("label", F.col("downgraded").cast("double")))
+    return model.transform(current).withColumn("risk", vector_to_array(F.col("probability"))[1])
 
 
 def quality(risks: DataFrame) -> DataFrame:

@@ -3,78 +3,81 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations_with_replacement
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotawatch.functions.months import month_literal, shift_month
-from quotawatch.models.features import feature_vector, with_history
+from quotawatch.models.features import with_history
 from quotawatch.operators.snapshots import SNAPSHOT_KEY, company_timeline, in_months, up_to_month
 from quotawatch.sources.scratch import materialize
 
-_RIDGE_PENALTY = 1e-3
+# Draws the coefficients towards "no change" while there is little to learn from.
+_RIDGE_PENALTY = 10.0
 
 
 def forecast_share(snapshots: DataFrame, month: date, months_ahead: int) -> DataFrame:
     """For each company with a snapshot of ``month``, a forecast of each of the next months.
 
-    One company has too few months to fit a model of its own. So one regression over all of them
-    learns how far a share returns to its recent and usual levels and how far it follows its
-    trend, depending on how lasting that company's changes have been. Nothing after ``month`` is
-    learnt from; ``actual_pct`` is there for checking.
+    One company has too few months to fit a model of its own. So, for each distance ahead, one
+    regression over all of them learns how far a share returns to its recent and usual levels and
+    how far it follows its trend, depending on how lasting that company's changes have been.
+    Nothing after ``month`` is learnt from; ``actual_pct`` is there for checking.
     """
-    pct, ahead = F.col("pct"), F.col("ahead")
-    later = [
-        F.first(pct).over(company_timeline().rangeBetween(step, step)).alias(str(step))
-        for step in range(1, months_ahead + 1)
-    ]
+    pct, timeline = F.col("pct"), company_timeline()
     signals = {
         "to_recent": F.col("recent_pct") - pct,
         "to_usual": F.col("usual_pct") - pct,
         "slope": F.col("slope"),
         "persistence": F.col("persistence"),
     }
+    later = [F.first(pct).over(timeline.rangeBetween(n, n)) for n in range(1, months_ahead + 1)]
     origins = materialize(
-        with_history(up_to_month(snapshots, shift_month(month, months_ahead))).select(
+        with_history(up_to_month(snapshots, shift_month(month, months_ahead)))
+        .select(
             *SNAPSHOT_KEY,
             pct,
             *[signal.cast("float").alias(name) for name, signal in signals.items()],
-            *later,
+            F.array(later).alias("later"),
         )
+        .transform(up_to_month, month)
     )
-    examples = (
-        origins.unpivot([*SNAPSHOT_KEY, "pct", *signals], None, "ahead", "actual_pct")
-        .withColumn("ahead", ahead.cast("int"))
-        .withColumn("forecast_month", F.add_months("snapshot_month", ahead))
+    examples = origins.select("*", F.posexplode("later").alias("skipped", "actual_pct")).withColumn(
+        "forecast_month", F.add_months("snapshot_month", F.col("skipped") + 1)
     )
-    is_past = F.col("forecast_month") <= month_literal(month)
-    past = examples.where(is_past & F.col("actual_pct").isNotNull())
-    forecast = F.least(F.greatest(pct + F.col("change"), F.lit(0.0)), F.lit(100.0))
-    return _with_change(in_months(examples, month), past).select(
+
+    pulls = [F.col(name).cast("double") for name in ("to_recent", "to_usual", "slope")]
+    features = [F.lit(1.0), *pulls, *[pull * F.col("persistence") for pull in pulls]]
+    past = examples.where(F.col("forecast_month") <= month_literal(month)).dropna(subset="actual_pct")
+    changes = [
+        F.when(F.col("skipped") == skipped, sum(w * x for w, x in zip(weights, features)))
+        for skipped, weights in _fit(past, "skipped", features, F.col("actual_pct") - pct).items()
+    ]
+    forecast = pct + F.coalesce(*changes, F.lit(0.0))
+    return in_months(examples, month).select(
         "company_id",
         "forecast_month",
         pct.alias("last_pct"),
-        forecast.alias("forecast_pct"),
+        F.least(F.greatest(forecast, F.lit(0.0)), F.lit(100.0)).alias("forecast_pct"),
         "actual_pct",
     )
 
 
-def _with_change(current: DataFrame, past: DataFrame) -> DataFrame:
-    change = F.col("actual_pct") - F.col("pct")
-    if past.where(change != 0).isEmpty():
-        return current.withColumn("change", F.lit(0.0))
-    features = feature_vector(
-        [
-            F.col(pull) * by_persistence * by_distance
-            for pull in ("to_recent", "to_usual", "slope")
-            for by_persistence in (1, F.col("persistence"))
-            for by_distance in (1, F.col("ahead") - 1)
-        ]
-    )
-    regression = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY, predictionCol="change")
-    model = regression.fit(past.select(features, change.alias("label")))
-    return model.transform(current.withColumn("features", features))
+def _fit(rows: DataFrame, by: str, features: list[Column], target: Column) -> dict[int, list[float]]:
+    """Ridge regression weights for each value of ``by``, from one pass of sums of products."""
+    columns = [*features, target]
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    sums = rows.groupBy(by).agg(*[F.sum(columns[i] * columns[j]) for i, j in pairs])
+    weights = {}
+    for group, *values in sums.collect():
+        products = np.zeros((len(columns), len(columns)))
+        for (i, j), value in zip(pairs, values):
+            products[i, j] = products[j, i] = value
+        penalised = products[:-1, :-1] + _RIDGE_PENALTY * np.eye(len(features))
+        weights[group] = np.linalg.solve(penalised, products[:-1, -1]).tolist()
+    return weights
 
 
 def errors(forecasts: DataFrame) -> DataFrame:

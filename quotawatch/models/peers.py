@@ -11,9 +11,9 @@ Dimensions", JACM 45(6), 1998).
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotawatch.functions.arithmetic import div
-from quotawatch.functions.vectors import dot
+from quotawatch.functions.vectors import dot, squared_distance
 from quotawatch.models.trajectories import MONTHS_IN_YEAR
 from quotawatch.operators.skew import salted_lookup
 from quotawatch.sources.scratch import materialize, materialize_counting
 
-BOX_SIZE = 4096
+BOX_SIZE = 2048
 
 _FANOUT = 8
 _AXES = range(MONTHS_IN_YEAR)
@@ -39,12 +39,12 @@ def closest_peers(
     """``company_id, peer_rank, peer_id, distance``: ``count`` peers each, or all there are."""
     if box_size < 4 * (count + 1):
         raise ValueError("a box must have room for several times the peers asked for")
-    points = materialize(courses.select("company_id", "sector_id", _rotated().alias("point")))
-    distinct_enough, twin_pairs = _thin_out_twins(points, count)
-    members, levels = _cut_into_boxes(distinct_enough, box_size)
+    searched, twin_pairs = _thin_out_twins(courses, count)
+    points = searched.select("company_id", "sector_id", _rotated().alias("point"))
+    members, levels = _cut_into_boxes(points, box_size)
 
     pairs = _search(members, members.withColumn("radius", F.lit(math.inf)), count)
-    if levels:
+    if len(levels) > 1:
         pairs = materialize(pairs)
         radius = F.when(F.count("*") == count, F.max("distance")).otherwise(math.inf)
         radii = pairs.groupBy("company_id").agg(radius.alias("radius"))
@@ -73,13 +73,15 @@ def _rotated() -> Column:
     return F.transform(F.lit(waves), lambda wave: dot(wave, F.col("course")))
 
 
-def _thin_out_twins(points: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+def _thin_out_twins(courses: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     """Keep ``count + 1`` companies of each identical course for the search, and settle the rest.
 
     A course such as "no Saudi staff all year" can be shared by a third of a sector. No search can
     need more of them than that, and the others have their peers among them, at distance 0.
     """
-    keyed = points.withColumn("twins", F.struct("sector_id", "point"))
+    # A 128-bit digest is far cheaper to sort and shuffle than the course it stands for.
+    digest = [F.xxhash64(F.lit(half), "sector_id", "course") for half in (1, 2)]
+    keyed = materialize(courses.withColumn("twins", F.concat_ws(" ", *digest)))
     place = F.row_number().over(Window.partitionBy("twins").orderBy("company_id"))
     kept = keyed.withColumn("place", place).where(F.col("place") <= count + 1)
     crowds = (
@@ -92,14 +94,14 @@ def _thin_out_twins(points: DataFrame, count: int) -> tuple[DataFrame, DataFrame
         .where(~F.array_contains("kept", F.col("company_id")))
         .select("company_id", F.explode("kept").alias("peer_id"), F.lit(0.0).alias("distance"))
     )
-    return kept.select(points.columns), settled
+    return kept, settled
 
 
 def _cut_into_boxes(points: DataFrame, box_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """Give every point a ``box`` of at most ``box_size`` points.
 
-    Also returns the bounds of the boxes on each level below the whole sectors. A sector is box 1,
-    and the parts of box ``b`` are numbered from ``b * _FANOUT``.
+    Also returns the bounds of the boxes, level by level. A whole sector is box 1, and the parts of
+    box ``b`` are numbered from ``b * _FANOUT``.
     """
     points = points.withColumn("box", F.lit(1).cast("bigint"))
     too_large = F.col("size") > box_size
@@ -110,7 +112,7 @@ def _cut_into_boxes(points: DataFrame, box_size: int) -> tuple[DataFrame, list[D
         boxes, num_too_large = materialize_counting(_measure(points), too_large)
         levels.append(boxes)
         if not num_too_large:
-            return reduce(DataFrame.unionByName, placed, points), levels[1:]
+            return reduce(DataFrame.unionByName, placed, points), levels
         to_cut = boxes.where(too_large).select(*_BOX, "size", "widest_axis")
         placed.append(points.join(to_cut, _BOX, "left_anti"))
         points = _cut(points.join(to_cut, _BOX), box_size)
@@ -142,20 +144,37 @@ def _cut(points: DataFrame, box_size: int) -> DataFrame:
 
 
 def _boxes_within_reach(seekers: DataFrame, levels: list[DataFrame], tolerance: float) -> DataFrame:
-    """One row for each seeker and each box, other than its own, that it has to search."""
-    point, low, high = F.col("point"), F.col("low"), F.col("high")
-    gaps = [F.greatest(low[a] - point[a], point[a] - high[a], F.lit(0.0)) for a in _AXES]
-    distance_to_box = F.sqrt(reduce(operator.add, [gap * gap for gap in gaps]))
-    visits = seekers.withColumns({"home": F.col("box"), "box": F.lit(1).cast("bigint")})
-    for boxes in levels:
-        parts = boxes.select("sector_id", "low", "high", F.col("box").alias("part"))
+    """One row for each seeker and each box, other than its own, that it has to search.
+
+    On the way down, ``bound`` is a lower bound on the squared distance to the box. It grows by
+    however much further a part is than its parent along the axis that the parent was cut on.
+    """
+
+    def squared_gap(low: str, high: str) -> Column:
+        x, lowest, highest = (F.col(name)[F.col("widest_axis")] for name in ("point", low, high))
+        return F.greatest(lowest - x, x - highest, F.lit(0.0)) ** 2
+
+    further = squared_gap("part_low", "part_high") - squared_gap("low", "high")
+    visits = seekers.withColumns(
+        {"home": F.col("box"), "box": F.lit(1).cast("bigint"), "bound": F.lit(0.0)}
+    )
+    for parents, boxes in pairwise(levels):
+        parts = boxes.select(
+            "sector_id",
+            div(F.col("box"), _FANOUT).alias("box"),
+            F.col("box").alias("part"),
+            F.col("low").alias("part_low"),
+            F.col("high").alias("part_high"),
+        )
         visits = (
-            visits.join(parts.withColumn("box", div(F.col("part"), _FANOUT)), _BOX, "left")
-            .where(F.col("part").isNull() | (distance_to_box * (1 + tolerance) < F.col("radius")))
+            visits.join(parents, _BOX, "left")
+            .join(parts, _BOX, "left")
+            .withColumn("bound", F.col("bound") + F.zeroifnull(further))
+            .where(F.sqrt("bound") * (1 + tolerance) < F.col("radius"))
             .withColumn("box", F.coalesce("part", "box"))
-            .drop("part", "low", "high")
+            .select(visits.columns)
         )
-    return visits.where(F.col("box") != F.col("home")).drop("home")
+    return visits.where(F.col("box") != F.col("home")).drop("home", "bound")
 
 
 def _search(members: DataFrame, visits: DataFrame, count: int) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from quotawatch.functions.quota import exact_percent
 from quotawatch.functions.vectors import squared_distance, total_of
+from quotawatch.operators.benchmarks import varies
 from quotawatch.operators.snapshots import in_months
-from quotawatch.sources.scratch import materialize, materialize_counting
+from quotawatch.sources.scratch import materialize
 
 MONTHS_IN_YEAR = 12
 
@@ -40,14 +41,15 @@ def cluster_shapes(courses: DataFrame, clusters: int, seed: int) -> tuple[DataFr
     Returns the members (``company_id, mean_pct, cluster_id, distance`` to their centre) and the
     clusters (``cluster_id, num_companies, centre``). A centre is the mean of its members.
     """
-    shapes, num_shapes = materialize_counting(
+    shapes = materialize(
         courses.withColumn("mean_pct", total_of(F.col("course")) / MONTHS_IN_YEAR).select(
             "company_id",
             "mean_pct",
             F.transform("course", lambda pct: pct - F.col("mean_pct")).alias("shape"),
         )
     )
-    if num_shapes:
+    # Spark's k-means cannot start from fewer than two different points.
+    if shapes.agg(varies(F.xxhash64("shape"))).first()[0]:
         vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
         k_means = KMeans(k=clusters, seed=seed, tol=_CENTRE_TOLERANCE_PP, maxIter=_MAX_ITERATIONS)
         assigned = k_means.fit(vectors).transform(vectors)

@@ -6,7 +6,9 @@ with that key, so the work stays linear however many share it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotawatch.functions.text import bare_words, tidy
@@ -21,13 +23,7 @@ MIN_TYPO_LENGTH = 8
 
 def namesake_companies(companies: DataFrame) -> DataFrame:
     """Companies that share name and city, apart from case, spacing and Unicode form."""
-    entries = materialize(
-        companies.select(
-            "company_id", tidy(F.col("company_name")).alias("name"), tidy(F.col("city")).alias("city")
-        )
-        .dropna()
-        .select("company_id", F.concat_ws("\n", "city", "name").alias("label"))
-    )
+    entries = materialize(_spelt(companies, tidy).select("company_id", _label().alias("label")))
     groups = (
         entries.groupBy("label")
         .agg(F.min("company_id").alias("first_company_id"), F.count("*").alias("group_size"))
@@ -54,94 +50,66 @@ def match_duplicate_employers(companies: DataFrame, updates: DataFrame) -> DataF
     entries = companies.select(columns).union(
         counting_updates(updates).where(is_upsert()).select(columns)
     )
-    aliases = materialize(
-        entries.select(
-            "company_id",
-            bare_words(F.col("city")).alias("city"),
-            bare_words(F.col("company_name")).alias("name"),
-            "sector_id",
-        ).dropna(subset=["city", "name"])
-    )
-    names = aliases.groupBy("city", "name").agg(F.min("company_id").alias("company_id"))
-    links = (
-        _same_name_links(aliases, names)
-        .union(_slip_links(names))
-        .union(_replaced_letter_links(aliases))
-    )
+    aliases = materialize(_spelt(entries, bare_words)).withColumn("label", _label("sector_id"))
+    names = aliases.groupBy("city", "name", "sector_id").agg(F.min("company_id").alias("one"))
+    labelled_names = names.select("one", _label("sector_id").alias("label"))
+    repeats = salted_lookup(aliases, labelled_names, "label", "inner")
+    links = _typo_links(names).union(repeats.select("one", "company_id"))
+
     duplicates = connected_groups(links).toDF("company_id", "employer_id")
-    employer = F.coalesce("employer_id", "company_id")
     return (
         entries.select("company_id")
         .distinct()
         .join(duplicates, "company_id", "left")
         .select(
             "company_id",
-            employer.alias("employer_id"),
-            (employer != F.col("company_id")).alias("is_duplicate"),
+            F.coalesce("employer_id", "company_id").alias("employer_id"),
+            F.col("employer_id").isNotNull().alias("is_duplicate"),
         )
     )
 
 
-def _same_name_links(aliases: DataFrame, names: DataFrame) -> DataFrame:
-    label = F.concat_ws("\n", "city", "name").alias("label")
-    holders = aliases.select(F.col("company_id").alias("one"), label)
-    first_holder = names.select(F.col("company_id").alias("other"), label)
-    return salted_lookup(holders, first_holder, "label", "inner").select("one", "other")
-
-
-def _slip_links(names: DataFrame) -> DataFrame:
-    """Link each name to those it becomes by losing a letter or swapping two."""
-    head, letter, tail = F.col("head"), F.col("letter"), F.col("tail")
-    following, rest = F.left(tail, F.lit(1)), F.substr(tail, F.lit(2))
-    dropped, swapped = F.concat(head, tail), F.concat(head, following, letter, rest)
-    slips = _at_each_letter(names).select(
-        F.col("company_id").alias("one"),
-        F.stack(
-            F.lit(2),
-            *_digest("city", dropped),
-            *_digest("city", F.when(_is_digit(following), F.col("name")).otherwise(swapped)),
-        ).alias("high", "low"),
-    )
-    spelt = names.select("company_id", *_digest("city", "name")).toDF("other", "high", "low")
-    return slips.join(spelt, ["high", "low"]).select("one", "other")
+def _spelt(entries: DataFrame, normal_form: Callable[[Column], Column]) -> DataFrame:
+    """Entries with their ``name`` and ``city`` in a normal form. A blank one matches nothing."""
+    return entries.select(
+        "company_id",
+        "sector_id",
+        normal_form(F.col("company_name")).alias("name"),
+        normal_form(F.col("city")).alias("city"),
+    ).dropna(subset=["name", "city"])
 
 
-def _replaced_letter_links(aliases: DataFrame) -> DataFrame:
-    """Link names of one sector that are equal but for the letter at one position.
+def _label(*more: str) -> Column:
+    """City, name and any more columns as one key. Neither normal form has a line break."""
+    return F.concat_ws("\n", "name", "city", *more)
 
-    Names in a group all differ in that letter, so the alphabet bounds the window.
-    """
-    names = (
-        aliases.dropna(subset="sector_id")
-        .groupBy("city", "sector_id", "name")
-        .agg(F.min("company_id").alias("one"))
-    )
-    digest = _digest("city", "sector_id", "position", "head", "tail")
-    gaps = _at_each_letter(names).select("one", *digest).toDF("one", "high", "low")
-    return gaps.select("one", F.min("one").over(Window.partitionBy("high", "low")).alias("other"))
 
+def _typo_links(names: DataFrame) -> DataFrame:
+    """Link the names of a city that are equal or one typo apart: ``one, other``.
 
-def _at_each_letter(names: DataFrame) -> DataFrame:
-    """Cut each name into ``head``, ``letter`` and ``tail`` at every character but the digits."""
-    position = F.col("position")
-    return (
-        names.where(F.length("name") >= MIN_TYPO_LENGTH)
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("name"))))
-        .withColumns(
-            {
-                "head": F.left("name", position - 1),
-                "letter": F.substr("name", position, F.lit(1)),
-                "tail": F.substr("name", position + 1),
-            }
-        )
-        .where(~_is_digit(F.col("letter")))
+    Each name is written out whole (position 0) and once without each of its letters. Names one
+    typo apart then have a spelling in common, and the positions tell which typo it is. Only so
+    many names can lead to one spelling, so the alphabet bounds these windows.
+    """
+    position, one = F.col("position"), F.col("one")
+    last_position = F.when(F.length("name") >= MIN_TYPO_LENGTH, F.length("name")).otherwise(0)
+    letter = F.when(position > 0, F.substr("name", position, F.lit(1))).otherwise("")
+    remainder = F.concat(F.left("name", position - 1), F.substr("name", position + 1))
+    # A 128-bit digest stands in for the spelling, so a long name costs no more to shuffle.
+    digest = [F.xxhash64(F.lit(half), "city", "remainder").alias(half) for half in ("high", "low")]
+    shared = (
+        names.withColumn("position", F.explode(F.sequence(F.lit(0), last_position)))
+        .withColumns({"letter": letter, "remainder": remainder})
+        .select("one", "sector_id", "position", "letter", *digest)
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("high")))
+        .where((F.col("sharers") > 1) & ~F.col("letter").rlike(r"\p{N}"))
     )
 
+    def alike_in(*columns: str) -> WindowSpec:
+        return Window.partitionBy("high", "low", *columns)
 
-def _is_digit(character: Column) -> Column:
-    return character.rlike(r"\p{N}")
-
-
-def _digest(*parts: Column | str) -> tuple[Column, Column]:
-    """A 128-bit stand-in for a spelling, so that a long name costs no more to shuffle."""
-    return F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts)
+    equal_or_shorter = F.min(F.when(position == 0, one)).over(alike_in())
+    swapped = F.min(one).over(alike_in("letter").orderBy(position).rangeBetween(-1, -1))
+    replaced = F.min(one).over(alike_in("position", "sector_id"))
+    others = F.array(equal_or_shorter, swapped, F.when(F.col("sector_id").isNotNull(), replaced))
+    return shared.withColumn("others", others).select("one", F.explode("others").alias("other"))

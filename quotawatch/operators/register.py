@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotawatch.operators.latest import latest_per
 from quotawatch.operators.ordering import STRETCH, cut_into_stretches
+from quotawatch.sources.scratch import materialize
 
 ATTRIBUTES = ["company_name", "city", "sector_id", "size_cat"]
 
@@ -73,30 +74,17 @@ def company_history(companies: DataFrame, updates: DataFrame) -> DataFrame:
     timeline is cut into equal stretches that are compared and numbered on their own, and then
     corrected by what ``_seams`` finds between neighbouring stretches.
     """
-    state, moment = F.col("state"), F.col("changed_at")
     timeline = cut_into_stretches(_states(companies, updates), "company_id", "changed_at")
-    stretch = Window.partitionBy("company_id", STRETCH).orderBy(moment)
-    is_new = (F.row_number().over(stretch) == 1) | ~state.eqNullSafe(F.lag(state).over(stretch))
-    steps = (
-        timeline.withColumn("is_new", is_new)
-        .where("is_new")
-        .withColumns(
-            {
-                "is_first": F.row_number().over(stretch) == 1,
-                "version_here": F.count(state).over(stretch),
-                "next_here": F.lead(moment).over(stretch),
-            }
-        )
-    )
     continues_period = F.col("is_first") & F.col("continues").eqNullSafe(True)
     return (
-        steps.join(_seams(steps), ["company_id", STRETCH], "left")
-        .where(state.isNotNull() & ~continues_period)
+        _steps(timeline)
+        .join(_seams(timeline), ["company_id", STRETCH], "left")
+        .where(F.col("state").isNotNull() & ~continues_period)
         .select(
             "company_id",
             (F.col("version_here") + F.zeroifnull("version_offset")).alias("version_no"),
             "state.*",
-            moment.alias("valid_from"),
+            F.col("changed_at").alias("valid_from"),
             F.coalesce("next_here", "next_beyond").alias("valid_to"),
         )
     )
@@ -112,29 +100,51 @@ def _states(companies: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _seams(steps: DataFrame) -> DataFrame:
+def _steps(timeline: DataFrame) -> DataFrame:
+    """A company's first row in each stretch, and the rows after it that change its state."""
+    state = F.col("state")
+    stretch = Window.partitionBy("company_id", STRETCH).orderBy("changed_at")
+    return (
+        timeline.withColumns(
+            {
+                "is_first": F.row_number().over(stretch) == 1,
+                "repeats": state.eqNullSafe(F.lag(state).over(stretch)),
+            }
+        )
+        .where(F.col("is_first") | ~F.col("repeats"))
+        .withColumns(
+            {
+                "version_here": F.count(state).over(stretch),
+                "next_here": F.lead("changed_at").over(stretch),
+            }
+        )
+    )
+
+
+def _seams(timeline: DataFrame) -> DataFrame:
     """For companies that span several stretches, what each stretch must know about the others.
 
     ``continues`` tells whether its first step only repeats the state before it,
     ``version_offset`` turns its own numbering into the company's, and ``next_beyond`` is the
-    moment of the first real change in a later stretch.
+    moment of the first real change in a later stretch. Only a company with which a stretch begins
+    can span several, and only its first and last step in each are needed.
     """
+    at_edges = timeline.groupBy(STRETCH).agg(F.min("company_id").alias("company_id"))
+    steps = _steps(timeline.join(materialize(at_edges), "company_id", "left_semi"))
+
     company = Window.partitionBy("company_id").orderBy(STRETCH, "changed_at")
-    earlier = company.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy("company_id").orderBy(F.desc(STRETCH))
-    later = later.rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("company_id").orderBy(F.desc(STRETCH))
+    earlier, later = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (company, backwards))
     state, continues, is_last = F.col("state"), F.col("continues"), F.col("next_here").isNull()
 
-    repeats = F.col("is_first") & state.eqNullSafe(F.lag(state).over(company))
     closed_versions = F.sum(F.when(is_last, F.col("version_here"))).over(earlier)
     repeated_versions = F.count(F.when(continues, state)).over(company)
     first_change = F.when(continues, F.col("next_here")).otherwise(F.col("changed_at"))
     return (
         steps.where(F.col("is_first") | is_last)
-        .withColumn("continues", repeats)
+        .withColumn("continues", F.col("is_first") & state.eqNullSafe(F.lag(state).over(company)))
         .withColumn("version_offset", F.zeroifnull(closed_versions) - repeated_versions)
         .where("is_first")
         .withColumn("next_beyond", F.min(first_change).over(later))
-        .where(continues | (F.col("version_offset") != 0) | F.col("next_beyond").isNotNull())
         .select("company_id", STRETCH, "continues", "version_offset", "next_beyond")
     )

@@ -79,6 +79,12 @@ def run_report_pack(
     return publish_reports(spark, store_dir, out_dir, month, previous_month, start_month)
 
 
+def query_store(spark: SparkSession, store_dir: str, sql: str) -> DataFrame:
+    """Run Spark SQL on a store's ``sectors``, ``companies`` and ``monthly_snapshots``."""
+    read_tables(Store(spark, store_dir)).create_views()
+    return spark.sql(sql)
+
+
 def export_band_rosters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, month: date = REPORT_MONTH
 ) -> DataFrame:

@@ -47,14 +47,14 @@ def quarantine_filings(
 
 def ingest_uploads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store uploaded lines as typed rows, or raw in quarantine; return every line's outcome."""
-    lines = parse_uploads(read_input(spark, data_dir, "headcount_uploads"))
-    is_ok = F.col("status") == OK
-    accepted, quarantined = publish(
-        spark,
-        store_dir,
-        (UPLOADED_HEADCOUNTS, lines.where(is_ok)),
-        (QUARANTINED_LINES, lines.where(~is_ok)),
-    )
+    with cached(parse_uploads(read_input(spark, data_dir, "headcount_uploads"))) as lines:
+        is_ok = F.col("status") == OK
+        accepted, quarantined = publish(
+            spark,
+            store_dir,
+            (UPLOADED_HEADCOUNTS, lines.where(is_ok)),
+            (QUARANTINED_LINES, lines.where(~is_ok)),
+        )
     return (
         accepted.withColumn("status", F.lit(OK))
         .unionByName(quarantined, allowMissingColumns=True)

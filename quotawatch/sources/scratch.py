@@ -45,5 +45,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_counting(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """``materialize``, with the number of written rows, or of those that meet ``where``."""
+    # An Observation would save the second job, but in Spark 4.1 it leaves the session, and with
+    # it every Spark ML model fitted there, impossible to serialise.
     written = materialize(frame)
     return written, (written if where is None else written.where(where)).count()

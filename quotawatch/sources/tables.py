@@ -91,6 +91,8 @@ SPREADSHEET_CSV = FileFormat(
     read_options={
         **_CSV_DIALECT,
         "multiLine": "true",
+        # Left at its default, this swallows NUL characters in quoted fields.
+        "charToEscapeQuoteEscaping": '"',
         "nullValue": uuid4().hex,
         "mode": "FAILFAST",
     },

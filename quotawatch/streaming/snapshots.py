@@ -102,7 +102,6 @@ class MonthlyTrend(RegisterJob):
         if SNAPSHOTS in self.store:
             # A load may have changed the snapshots since this job last ran.
             self._write(add_up("snapshot_month", _contributions(self.store.read(SNAPSHOTS))))
-            self.store.publish()
         return stream
 
     def absorb(self, batch: DataFrame) -> None:
