@@ -62,8 +62,3 @@ def shown_percent(fraction: Column) -> Column:
 def point_change(earlier: Column, later: Column) -> Column:
     """The step between two four-place fractions, in percentage points."""
     return (basis_points(later) - basis_points(earlier)) / 100
-
-
-def sum_or_zero(value: Column) -> Column:
-    """A sum that is 0 instead of null when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))

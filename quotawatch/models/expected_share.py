@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quotawatch.functions.quota import exact_percent
 from quotawatch.functions.vectors import dot
 from quotawatch.operators.benchmarks import PROFILE
-from quotawatch.operators.skew import hot_keys, salted_lookup
+from quotawatch.operators.skew import HotKeys, hot_keys, salted_lookup
 from quotawatch.operators.snapshots import in_months
 from quotawatch.sources.scratch import materialize
 
@@ -108,13 +108,14 @@ def _fit_iteratively(cells: DataFrame) -> DataFrame:
     def inner(frame: DataFrame, left: Column, right: Column) -> float:
         return frame.agg(F.sum(F.col("members") * left * right)).first()[0]
 
-    state = _with_summed_means(cells, F.col("mean")).withColumns(
+    hot = {f: hot_keys(cells.select(_level(f).alias("level")), "level") for f in PROFILE}
+    state = _with_summed_means(cells, F.col("mean"), hot).withColumns(
         {"fitted": F.lit(0.0), "residual": image, "direction": image}
     )
     misfit = inner(state, residual, residual)
     small_enough = misfit * _RELATIVE_TOLERANCE**2
     while misfit > small_enough:
-        state = _with_summed_means(state, direction)
+        state = _with_summed_means(state, direction, hot)
         step = misfit / inner(state, direction, image)
         state = state.withColumns(
             {"fitted": F.col("fitted") + step * direction, "residual": residual - step * image}
@@ -124,15 +125,15 @@ def _fit_iteratively(cells: DataFrame) -> DataFrame:
     return state
 
 
-def _with_summed_means(cells: DataFrame, value: Column) -> DataFrame:
+def _with_summed_means(cells: DataFrame, value: Column, hot: dict[str, HotKeys]) -> DataFrame:
     """Set ``image`` to the sum of the means of ``value`` in the cell's sector, city and size."""
     mean = F.sum(F.col("members") * value) / F.sum("members")
     result = cells.withColumn("image", F.lit(0.0))
     for factor in PROFILE:
         means = cells.groupBy(_level(factor).alias("level")).agg(mean.alias("level_mean"))
-        hot = hot_keys(cells.select(_level(factor).alias("level")), "level")
         result = (
-            salted_lookup(result.withColumn("level", _level(factor)), means, "level", hot=hot)
+            result.withColumn("level", _level(factor))
+            .transform(salted_lookup, means, "level", hot=hot[factor])
             .withColumn("image", F.col("image") + F.col("level_mean"))
             .drop("level", "level_mean")
         )

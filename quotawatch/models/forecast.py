@@ -50,7 +50,8 @@ def forecast_share(snapshots: DataFrame, month: date, months_ahead: int) -> Data
 
     pulls = [F.col(name).cast("double") for name in ("to_recent", "to_usual", "slope")]
     features = [F.lit(1.0), *pulls, *[pull * F.col("persistence") for pull in pulls]]
-    past = examples.where(F.col("forecast_month") <= month_literal(month)).dropna(subset="actual_pct")
+    is_past = F.col("forecast_month") <= month_literal(month)
+    past = examples.where(is_past & F.col("actual_pct").isNotNull())
     changes = [
         F.when(F.col("skipped") == skipped, sum(w * x for w, x in zip(weights, features)))
         for skipped, weights in _fit(past, "skipped", features, F.col("actual_pct") - pct).items()
@@ -65,7 +66,9 @@ def forecast_share(snapshots: DataFrame, month: date, months_ahead: int) -> Data
     )
 
 
-def _fit(rows: DataFrame, by: str, features: list[Column], target: Column) -> dict[int, list[float]]:
+def _fit(
+    rows: DataFrame, by: str, features: list[Column], target: Column
+) -> dict[int, list[float]]:
     """Ridge regression weights for each value of ``by``, from one pass of sums of products."""
     columns = [*features, target]
     pairs = list(combinations_with_replacement(range(len(columns)), 2))

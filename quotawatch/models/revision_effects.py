@@ -101,6 +101,7 @@ def _with_exposure(cells: DataFrame, revisions: DataFrame, months: int) -> DataF
     nearby = F.add_months(month, offset)
     around = cells.withColumn("offset", F.explode(F.sequence(F.lit(-months), F.lit(months - 1))))
     takes_effect = revision["effective_month"].eqNullSafe(nearby)
+    new_revision = F.when(takes_effect & (offset == 0), revision["revision_id"])
 
     def floor_at(at: int) -> Column:
         floor = F.coalesce(revision["green_threshold"], "green_threshold")
@@ -110,7 +111,7 @@ def _with_exposure(cells: DataFrame, revisions: DataFrame, months: int) -> DataF
         with_revision_in_force(around, revisions, nearby)
         .groupBy(cells.columns)
         .agg(
-            F.max(F.when(takes_effect & (offset == 0), revision["revision_id"])).alias("revision_id"),
+            F.max(new_revision).alias("revision_id"),
             F.bool_or(takes_effect & ~offset.isin(0, -months)).alias("overlaps"),
             point_change(floor_at(-1), floor_at(0)).alias("floor_change_pp"),
         )

@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotawatch.functions.aggregates import varies
 from quotawatch.functions.quota import exact_percent
 from quotawatch.functions.vectors import squared_distance, total_of
-from quotawatch.operators.benchmarks import varies
 from quotawatch.operators.snapshots import in_months
 from quotawatch.sources.scratch import materialize
 

@@ -8,20 +8,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotawatch.functions.aggregates import staff_totals, varies
 from quotawatch.functions.arithmetic import WHOLE_BP, basis_points
 from quotawatch.functions.quota import exact_percent, is_compliant, saudi_ratio
-from quotawatch.operators.reports import staff_totals
 from quotawatch.operators.skew import broadcast_if_small
 from quotawatch.operators.snapshots import in_months
 
 PROFILE = ["city", "sector_id", "size_cat"]
 
 
-def varies(value: Column | str) -> Column:
-    """Aggregates to whether two values differ. A computed variance is rarely exactly zero."""
-    return F.max(value) > F.min(value)
-
-
 def peer_benchmark(snapshots: DataFrame, sectors: DataFrame, month: date) -> DataFrame:
     """Each company's share beside the mean, exact median and ranking of its sector.
 

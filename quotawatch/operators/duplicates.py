@@ -7,6 +7,7 @@ with that key, so the work stays linear however many share it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from quotawatch.functions.text import bare_words, tidy
 from quotawatch.operators.graph import connected_groups
 from quotawatch.operators.register import counting_updates, is_upsert
 from quotawatch.operators.skew import salted_lookup
+from quotawatch.operators.snapshots import FILING_ORDER, HEADCOUNTS, in_months
 from quotawatch.sources.scratch import materialize
 
 # In a shorter name, one letter is too much of the name to pass for a typo.
@@ -69,6 +71,31 @@ def match_duplicate_employers(companies: DataFrame, updates: DataFrame) -> DataF
     )
 
 
+def consolidate_employers(snapshots: DataFrame, employers: DataFrame, month: date) -> DataFrame:
+    """One row per employer in ``match_duplicate_employers`` that has a snapshot of ``month``.
+
+    Of an employer's entries, the one that filed last speaks for it, as a correction would.
+    ``double_counted_staff`` is what its other entries add to the standard reports.
+    """
+    filing = F.struct(*FILING_ORDER, "company_id", *HEADCOUNTS, "band")
+    return (
+        in_months(snapshots, month)
+        .join(employers, "company_id")
+        .groupBy("employer_id")
+        .agg(
+            F.count("*").alias("num_entries"),
+            F.max(filing).alias("last"),
+            F.sum("total_headcount").alias("staff_filed"),
+        )
+        .select(
+            "employer_id",
+            "num_entries",
+            *[f"last.{name}" for name in ("company_id", *HEADCOUNTS, "band")],
+            (F.col("staff_filed") - F.col("last.total_headcount")).alias("double_counted_staff"),
+        )
+    )
+
+
 def _spelt(entries: DataFrame, normal_form: Callable[[Column], Column]) -> DataFrame:
     """Entries with their ``name`` and ``city`` in a normal form. A blank one matches nothing."""
     return entries.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotawatch.functions.arithmetic import sum_or_zero
+from quotawatch.functions.aggregates import sum_or_zero
 from quotawatch.functions.months import month_number, month_of
 from quotawatch.functions.quota import (
     band_of,
@@ -15,7 +15,7 @@ from quotawatch.functions.quota import (
     is_compliant,
     saudi_ratio,
 )
-from quotawatch.operators.skew import frequent_values, hot_keys, salted_lookup
+from quotawatch.operators.skew import HotKeys, frequent_values, hot_keys, salted_lookup
 from quotawatch.operators.snapshots import (
     FILING_ORDER,
     HEADCOUNTS,
@@ -29,7 +29,7 @@ from quotawatch.operators.snapshots import (
 
 
 def look_up_register(
-    rows: DataFrame, companies: DataFrame, sectors: DataFrame, hot: dict[int, int] | None = None
+    rows: DataFrame, companies: DataFrame, sectors: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add the sector's columns and ``register_fault``, which says what is unknown, to every row.
 

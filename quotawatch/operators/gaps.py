@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotawatch.functions.aggregates import sum_or_zero
 from quotawatch.functions.arithmetic import (
     WHOLE_BP,
     basis_points,
     point_change,
     scaled_ceil,
     scaled_floor,
-    sum_or_zero,
 )
 from quotawatch.functions.quota import (
     PLATINUM_FLOOR,

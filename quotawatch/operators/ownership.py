@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotawatch.functions.aggregates import staff_totals
 from quotawatch.functions.quota import compliance_floor, saudi_needed
 from quotawatch.operators.graph import follow_chains
-from quotawatch.operators.reports import staff_totals
 from quotawatch.operators.snapshots import in_months
 
 

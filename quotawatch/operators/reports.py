@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotawatch.functions.aggregates import staff_totals, weighted_percent
 from quotawatch.functions.arithmetic import (
     basis_points,
     percent,
@@ -33,19 +34,6 @@ from quotawatch.operators.snapshots import HEADCOUNTS, company_timeline, compare
 _EMPLOYER = ["company_id", "company_name", "city", "sector_name"]
 
 
-def staff_totals() -> list[Column]:
-    """Aggregates ``total_workers`` and ``saudi_workers``. Counts add up only within a month."""
-    return [
-        F.sum("total_headcount").alias("total_workers"),
-        F.sum("saudi_headcount").alias("saudi_workers"),
-    ]
-
-
-def weighted_percent(places: int) -> Column:
-    """The Saudi percentage of the ``staff_totals``."""
-    return percent(F.col("saudi_workers"), F.col("total_workers"), places)
-
-
 def _shown(column: str = "saudi_pct") -> Column:
     return shown_percent(F.col(column))
 

@@ -16,6 +16,9 @@ _SKETCH_ITEMS = 1_000
 _SKETCH_LANES = 64
 _HOT_KEY_SHARE = 0.005
 
+# The number of slices to cut each hot key into, by the key's hash.
+HotKeys = dict[int, int]
+
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
     """The non-null values that fill about ``min_share`` of the rows: ``value, approx_rows``.
@@ -41,10 +44,11 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     )
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """How many slices each hot key of ``rows`` should be cut into, by the key's hash.
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """Find the hot values of ``key`` with one scan of that column and no shuffle of its rows.
 
-    A hot key holds at least half a percent of the rows, so there are a few hundred at most.
+    A hot key holds at least half a percent of the rows, so there are a few hundred at most. Milder
+    skew is left to Spark's adaptive skew join.
     """
     frequent = frequent_values(rows, F.xxhash64(key), _HOT_KEY_SHARE)
     hot = frequent.where(F.col("approx_rows") >= HOT_KEY_ROWS).collect()
@@ -56,7 +60,7 @@ def salted_lookup(
     table: DataFrame,
     key: str,
     how: str = "left",
-    hot: dict[int, int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """A left or inner join of ``rows`` to a ``table`` that has one row per ``key``.
 

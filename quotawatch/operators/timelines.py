@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotawatch.functions.aggregates import varies
 from quotawatch.functions.months import month_literal, month_number
 from quotawatch.functions.quota import (
     BANDS,
@@ -23,7 +24,6 @@ from quotawatch.functions.quota import (
     exact_percent,
     is_below_green,
 )
-from quotawatch.operators.benchmarks import varies
 from quotawatch.operators.snapshots import HEADCOUNTS, SNAPSHOT_KEY, company_timeline, up_to_month
 
 

@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotawatch.functions.arithmetic import WHOLE_BP, rounded_ratio, sum_or_zero
+from quotawatch.functions.aggregates import staff_totals, sum_or_zero, weighted_percent
+from quotawatch.functions.arithmetic import WHOLE_BP, rounded_ratio
 from quotawatch.functions.months import month_literal, month_number
 from quotawatch.functions.quota import exact_percent
 from quotawatch.operators.latest import latest_per
-from quotawatch.operators.reports import staff_totals, weighted_percent
 from quotawatch.operators.snapshots import (
     FILING_ORDER,
     SNAPSHOT_KEY,

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotawatch.functions.arithmetic import sum_or_zero
+from quotawatch.functions.aggregates import sum_or_zero
 from quotawatch.functions.quota import SIZES
 from quotawatch.operators.snapshots import HEADCOUNTS, SNAPSHOT_KEY, is_first_of_month
 

@@ -20,14 +20,14 @@ from quotawatch.database import (
     storable,
 )
 from quotawatch.defaults import LATE_FROM, REPORT_MONTH
+from quotawatch.functions.aggregates import staff_totals
 from quotawatch.functions.months import midnight, month_literal, month_of, shift_month
 from quotawatch.operators.filings import outcomes_by_month, rejected_filings
-from quotawatch.operators.reports import staff_totals
 from quotawatch.operators.snapshots import FILING_ORDER, banded_snapshots, changed_counts
 from quotawatch.operators.validation import validate_tables
-from quotawatch.session import cached, concurrently
+from quotawatch.session import concurrently
 from quotawatch.sources.inputs import read_core
-from quotawatch.sources.scratch import materialize, scratch_folder
+from quotawatch.sources.scratch import materialize, scratch_folder, scratch_scope
 from quotawatch.sources.store import Store
 from quotawatch.sources.tables import (
     COMPANIES,
@@ -51,15 +51,16 @@ def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """
     inputs = read_core(spark, data_dir)
     store = Store(spark, store_dir)
-    database, *_ = concurrently(
-        spark,
-        lambda: ingest_tables(*inputs),
-        lambda: store.replace(VIOLATIONS, validate_tables(*inputs).repartition(1)),
-        lambda: store.replace(QUARANTINED_FILINGS, rejected_filings(*inputs)),
-    )
-    for broken in store.read(VIOLATIONS).where(F.col("violations") > 0).collect():
-        log.info("%s: %s is violated by %d rows", *broken)
-    refresh_tables(database, store)
+    with scratch_scope():
+        database, *_ = concurrently(
+            spark,
+            lambda: ingest_tables(*inputs),
+            lambda: store.replace(VIOLATIONS, validate_tables(*inputs).hint("rebalance")),
+            lambda: store.replace(QUARANTINED_FILINGS, rejected_filings(*inputs)),
+        )
+        for broken in store.read(VIOLATIONS).where(F.col("violations") > 0).collect():
+            log.info("%s: %s is violated by %d rows", *broken)
+        refresh_tables(database, store)
     for stored in row_counts(read_tables(store).tables).collect():
         log.info("stored %s with %d rows", *stored)
     return store.read(SNAPSHOTS).drop(*FILING_ORDER)
@@ -128,10 +129,9 @@ def upsert_late_filings(
         _open(store, headcounts.where(~is_late), companies, sectors)
 
     late = (headcounts.where(is_late), companies, sectors)
-    with (
-        cached(storable(banded_snapshots(*late))) as incoming,
-        cached(pending_replacements(store, incoming)) as replacements,
-    ):
+    with scratch_scope():
+        incoming = materialize(storable(banded_snapshots(*late)))
+        replacements = materialize(pending_replacements(store, incoming))
         concurrently(
             spark,
             lambda: store.upsert(QUARANTINED_FILINGS, rejected_filings(*late)),
@@ -142,6 +142,18 @@ def upsert_late_filings(
     return store.read(SNAPSHOT_CHANGES)
 
 
+def compact_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Fold all upserts into the stored months, so that reading them is a plain scan again.
+
+    Returns the folders that the new release no longer uses. They are left for the storage's own
+    retention rules, since a reader of an older release may still need them.
+    """
+    store = Store(spark, store_dir)
+    store.compact(SNAPSHOTS)
+    store.publish()
+    return spark.createDataFrame([(path,) for path in store.unused_paths()], "folder STRING")
+
+
 def _open(store: Store, headcounts: DataFrame, companies: DataFrame, sectors: DataFrame) -> None:
     """Publish a store's first tables, for incremental jobs to build on."""
     snapshots = storable(banded_snapshots(headcounts, companies, sectors))
@@ -169,7 +181,8 @@ def backfill(
     due = [month for month in months[: math.ceil(len(months) * stop_at)] if month not in finished]
     for first in range(0, len(due), months_per_release):
         batch = due[first : first + months_per_release]
-        _load_months(store, batch, headcounts, companies, sectors)
+        with scratch_scope():
+            _load_months(store, batch, headcounts, companies, sectors)
         store.publish()
         log.info("loaded %s to %s", batch[0], batch[-1])
     return store.read(LOAD_LEDGER)
@@ -212,6 +225,6 @@ def _load_months(
     stored = (
         store.read(SNAPSHOTS, months)
         .groupBy(reported.alias("load_month"))
-        .agg(F.count("*").alias("snapshots_stored"), F.sum("total_headcount").alias("total_workers"))
+        .agg(F.count("*").alias("snapshots_stored"), *staff_totals())
     )
     store.append(LOAD_LEDGER, outcomes.join(stored, "load_month", "left").fillna(0))

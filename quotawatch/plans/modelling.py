@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotawatch.defaults import FORECAST_ORIGIN, PREVIOUS_MONTH, REPORT_MONTH, REPORT_YEAR
 from quotawatch.models import downgrades, expected_share, forecast, peers, trajectories
 from quotawatch.plans.common import read_snapshots
+from quotawatch.sources.scratch import scratch_scope
 from quotawatch.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -20,8 +21,10 @@ def predict_downgrade(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, month: date = PREVIOUS_MONTH
 ) -> DataFrame:
     """Each company's chance of dropping a band after ``month``, learnt from the months to it."""
-    risks = downgrades.predict_downgrade(read_snapshots(spark, data_dir), month)
-    return _publish_with_summary(Store(spark, out_dir), "downgrade_risks", risks, downgrades.quality)
+    store = Store(spark, out_dir)
+    with scratch_scope():
+        risks = downgrades.predict_downgrade(read_snapshots(spark, data_dir), month)
+        return _publish_with_summary(store, "downgrade_risks", risks, downgrades.quality)
 
 
 def forecast_company_share(
@@ -32,8 +35,10 @@ def forecast_company_share(
     months_ahead: int = 3,
 ) -> DataFrame:
     """Each company's share in the months after ``month``, forecast and as filed."""
-    forecasts = forecast.forecast_share(read_snapshots(spark, data_dir), month, months_ahead)
-    return _publish_with_summary(Store(spark, out_dir), "forecasts", forecasts, forecast.errors)
+    store = Store(spark, out_dir)
+    with scratch_scope():
+        forecasts = forecast.forecast_share(read_snapshots(spark, data_dir), month, months_ahead)
+        return _publish_with_summary(store, "forecasts", forecasts, forecast.errors)
 
 
 def cluster_share_trajectories(
@@ -46,8 +51,10 @@ def cluster_share_trajectories(
 ) -> DataFrame:
     """Companies grouped by the shape of their share over a year: rising, falling, flat."""
     courses = trajectories.year_courses(read_snapshots(spark, data_dir), year)
-    members, centres = trajectories.cluster_shapes(courses, clusters, seed)
-    return _publish_with_summary(Store(spark, out_dir), "trajectories", members, lambda _: centres)
+    store = Store(spark, out_dir)
+    with scratch_scope():
+        members, centres = trajectories.cluster_shapes(courses, clusters, seed)
+        return _publish_with_summary(store, "trajectories", members, lambda _: centres)
 
 
 def approx_closest_peers(

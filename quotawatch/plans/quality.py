@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from quotawatch.operators import filings, validation
 from quotawatch.operators.uploads import OK, parse_uploads
 from quotawatch.plans.common import publish
-from quotawatch.session import cached
 from quotawatch.sources.inputs import read_core, read_input
+from quotawatch.sources.scratch import materialize, scratch_scope
 from quotawatch.sources.tables import (
     ACCEPTED_FILINGS,
     QUARANTINED_FILINGS,
@@ -34,7 +34,8 @@ def quarantine_filings(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Store every filing once, as accepted or as quarantined with a reason; return the latter."""
-    with cached(filings.screen_filings(*read_core(spark, data_dir))) as screened:
+    with scratch_scope():
+        screened = materialize(filings.screen_filings(*read_core(spark, data_dir)))
         is_valid = F.col("reason").isNull()
         _, quarantined = publish(
             spark,
@@ -47,7 +48,8 @@ def quarantine_filings(
 
 def ingest_uploads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store uploaded lines as typed rows, or raw in quarantine; return every line's outcome."""
-    with cached(parse_uploads(read_input(spark, data_dir, "headcount_uploads"))) as lines:
+    with scratch_scope():
+        lines = materialize(parse_uploads(read_input(spark, data_dir, "headcount_uploads")))
         is_ok = F.col("status") == OK
         accepted, quarantined = publish(
             spark,

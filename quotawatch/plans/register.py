@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quotawatch.defaults import REPORT_MONTH
 from quotawatch.operators import duplicates, ownership, register
-from quotawatch.plans.common import publish
+from quotawatch.plans.common import publish, read_snapshots
 from quotawatch.session import concurrently
 from quotawatch.sources.inputs import read_input
+from quotawatch.sources.scratch import scratch_scope
 from quotawatch.sources.store import Store
 from quotawatch.sources.tables import COMPANIES, COMPANY_HISTORY, QUARANTINED_UPDATES
 
@@ -39,8 +43,9 @@ def build_company_history(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Store each company's name, city, sector and size as dated periods, and return them."""
-    periods = register.company_history(*_register_and_updates(spark, data_dir))
-    [history] = publish(spark, store_dir, (COMPANY_HISTORY, periods))
+    with scratch_scope():
+        periods = register.company_history(*_register_and_updates(spark, data_dir))
+        [history] = publish(spark, store_dir, (COMPANY_HISTORY, periods))
     return history
 
 
@@ -54,6 +59,14 @@ def match_duplicate_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.match_duplicate_employers(*_register_and_updates(spark, data_dir))
 
 
+def consolidate_employers(
+    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
+) -> DataFrame:
+    """Each employer's staff and band counted once, and the staff that its duplicates also filed."""
+    employers = match_duplicate_employers(spark, data_dir)
+    return duplicates.consolidate_employers(read_snapshots(spark, data_dir), employers, month)
+
+
 def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top of every company's chain of owners, and the number of links up to it."""
     companies = read_input(spark, data_dir, "companies").select("company_id")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotawatch.defaults import REPORT_MONTH, START_MONTH
-from quotawatch.operators import timelines, trends
+from quotawatch.operators import flows, timelines, trends
 from quotawatch.plans.common import read_snapshots
 from quotawatch.sources.inputs import read_core
 
@@ -57,6 +57,16 @@ def recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.recovery_curve(timelines.noncompliance_spells(read_snapshots(spark, data_dir)))
 
 
+def job_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saudi and expatriate posts added and cut per sector and month."""
+    return flows.job_flows(read_snapshots(spark, data_dir))
+
+
+def band_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every change of band, whether Saudi staff, expatriate staff or both brought it about."""
+    return flows.band_change_causes(read_snapshots(spark, data_dir))
+
+
 def sector_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's share by month, its change on the month and the year, and its rank."""
     return trends.sector_monthly_trend(read_snapshots(spark, data_dir))

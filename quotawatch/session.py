@@ -1,14 +1,14 @@
-"""A Spark session with the settings the jobs work best under, and ways to share work in it."""
+"""A Spark session with the settings the jobs work best under, and a way to overlap jobs in it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -23,7 +23,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression slows plan building severalfold.
+    # Recording the Python call site of every column expression slows plan building by half.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -44,18 +44,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     Executors that one action leaves idle pick up tasks of another. The actions keep the caller's
-    job group, so cancelling it cancels them.
+    job group, so cancelling it cancels them, and the caller's scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a DataFrame on the executors while several actions use it; lost parts are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

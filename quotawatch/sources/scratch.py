@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from quotawatch.sources.files import Location
+from quotawatch.sources.files import Location, OwnFolder
+
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,14 +36,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what a block has materialized at its end. No result may still need to read it."""
+    made: list[OwnFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once, into a scratch table, and read it from there.
 
     This cuts the lineage and survives the loss of any executor. Spark also learns the true size,
-    and so broadcasts the result exactly when it is small.
+    and so broadcasts the result exactly when it is small. The table lasts as long as the
+    enclosing ``scratch_scope``, or else the application.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    folder = Location(spark, shared_folder(spark)).add_folder("step")
+    if (made := _made_in_scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
+    path = f"{folder.path}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

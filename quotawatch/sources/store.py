@@ -88,6 +88,16 @@ class Store:
         """The folders that hold a table's files, for handing to other tools."""
         return [self._path(table, folder) for folder in self._listed(table)]
 
+    def unused_paths(self) -> list[str]:
+        """The folders of the store's tables that were superseded, or left by a stopped job."""
+        in_use = self._writes_in_use()
+        return [
+            f"{self.root.path}/{name}/{write}"
+            for name in self._folders
+            for write in (self.root / name).names()
+            if write not in in_use
+        ]
+
     def read(
         self,
         table: Table,
@@ -160,14 +170,17 @@ class Store:
 
     def _remove_own_superseded_writes(self) -> None:
         """Keep a long-running job from piling up files. Other runs' writes are never touched."""
-        listed = {folder.split("/")[0] for folders in self._folders.values() for folder in folders}
+        in_use = self._writes_in_use()
         for write, last_listed in list(self._last_listed.items()):
-            if write.name in listed:
+            if write.name in in_use:
                 self._last_listed[write] = self.release
             elif self.release - last_listed > GRACE_RELEASES:
                 write.remove()
                 del self._last_listed[write]
 
+    def _writes_in_use(self) -> set[str]:
+        return {folder.split("/")[0] for folders in self._folders.values() for folder in folders}
+
     def _listed(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         folders = self._folders.get(table.name, [])
         return [f for f in folders if partitions is None or _partition(f) in partitions]

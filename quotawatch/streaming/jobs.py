@@ -16,7 +16,12 @@ from quotawatch.sources.store import Store
 from quotawatch.streaming.boards import HireGapBoard, OverdueFilers
 from quotawatch.streaming.monitors import FilingIntake, RefilingBursts
 from quotawatch.streaming.runner import catch_up
-from quotawatch.streaming.snapshots import DowngradeAlerts, MonthlyTrend, SnapshotUpsert, UploadBands
+from quotawatch.streaming.snapshots import (
+    DowngradeAlerts,
+    MonthlyTrend,
+    SnapshotUpsert,
+    UploadBands,
+)
 
 BATCHES = 3
 

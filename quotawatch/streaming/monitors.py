@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from quotawatch.functions.arithmetic import div
 from quotawatch.operators.filings import intake_by_day
 from quotawatch.operators.snapshots import FILING_ORDER, HEADCOUNTS, SNAPSHOT_KEY
-from quotawatch.session import cached, concurrently
+from quotawatch.session import concurrently
+from quotawatch.sources.scratch import materialize
 from quotawatch.sources.store import Table
 from quotawatch.streaming.runner import LiveJob, RegisterJob
 from quotawatch.streaming.state import add_up, seen_filings, unseen_filings
@@ -38,14 +39,14 @@ class FilingIntake(RegisterJob):
     def absorb(self, batch: DataFrame) -> None:
         store, seen = self.store, seen_filings(self.name)
         filings = batch.select(*SNAPSHOT_KEY, *HEADCOUNTS, *FILING_ORDER)
-        with cached(unseen_filings(store, seen, filings)) as unseen:
-            counts = intake_by_day(unseen, self.companies, self.sectors)
-            totals = add_up("filing_day", counts, store.read(DAILY_INTAKE))
-            concurrently(
-                store.spark,
-                lambda: store.append(seen, unseen),
-                lambda: store.replace(DAILY_INTAKE, totals),
-            )
+        unseen = materialize(unseen_filings(store, seen, filings))
+        counts = intake_by_day(unseen, self.companies, self.sectors)
+        totals = add_up("filing_day", counts, store.read(DAILY_INTAKE))
+        concurrently(
+            store.spark,
+            lambda: store.append(seen, unseen),
+            lambda: store.replace(DAILY_INTAKE, totals),
+        )
 
     def result(self) -> DataFrame:
         return self.store.read(DAILY_INTAKE)
@@ -69,21 +70,21 @@ class RefilingBursts(LiveJob):
         filings = batch.dropna(subset="company_id").select(
             "company_id", "saudi_headcount", *FILING_ORDER
         )
-        with cached(unseen_filings(store, seen, filings)) as unseen:
-            single = unseen.select(
-                "company_id",
-                "filed_month",
-                F.col("filed_at").alias("first_filed_at"),
-                F.col("filed_at").alias("last_filed_at"),
-                F.lit(1).alias("num_filings"),
-                F.col("saudi_headcount").alias("min_saudi"),
-                F.col("saudi_headcount").alias("max_saudi"),
-            )
-            concurrently(
-                store.spark,
-                lambda: store.append(seen, unseen),
-                lambda: store.append(FILING_RUNS, self._per_slot(single)),
-            )
+        unseen = materialize(unseen_filings(store, seen, filings))
+        single = unseen.select(
+            "company_id",
+            "filed_month",
+            F.col("filed_at").alias("first_filed_at"),
+            F.col("filed_at").alias("last_filed_at"),
+            F.lit(1).alias("num_filings"),
+            F.col("saudi_headcount").alias("min_saudi"),
+            F.col("saudi_headcount").alias("max_saudi"),
+        )
+        concurrently(
+            store.spark,
+            lambda: store.append(seen, unseen),
+            lambda: store.append(FILING_RUNS, self._per_slot(single)),
+        )
 
     def result(self) -> DataFrame:
         slots = self._per_slot(self.store.read(FILING_RUNS))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotawatch.sources.files import Location
 from quotawatch.sources.inputs import SCHEMAS, input_path, read_input
+from quotawatch.sources.scratch import scratch_scope
 from quotawatch.sources.store import Store
 
 _FILES_PER_BATCH = 4
@@ -56,7 +57,8 @@ def start(job: LiveJob, stream: DataFrame, every: str | None = None) -> Streamin
     """
 
     def absorb_and_publish(batch: DataFrame, _: int) -> None:
-        job.absorb(batch)
+        with scratch_scope():
+            job.absorb(batch)
         job.store.publish()
 
     writer = (

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotawatch.database import pending_replacements, storable
+from quotawatch.functions.aggregates import weighted_percent
 from quotawatch.functions.quota import band_rank, is_below_green, is_compliant
 from quotawatch.operators.filings import look_up_register, rejected_filings
 from quotawatch.operators.latest import latest_per
-from quotawatch.operators.reports import weighted_percent
 from quotawatch.operators.snapshots import (
     FILING_ORDER,
     HEADCOUNTS,
@@ -19,8 +19,9 @@ from quotawatch.operators.snapshots import (
 )
 from quotawatch.operators.timelines import in_adjacent_month
 from quotawatch.operators.uploads import OK, parse_uploads
-from quotawatch.session import cached, concurrently
+from quotawatch.session import concurrently
 from quotawatch.sources.inputs import COUNTS
+from quotawatch.sources.scratch import materialize
 from quotawatch.sources.store import Table
 from quotawatch.sources.tables import QUARANTINED_FILINGS, QUARANTINED_LINES, SNAPSHOTS
 from quotawatch.streaming.runner import RegisterJob
@@ -73,15 +74,15 @@ class UploadBands(RegisterJob):
 
     def absorb(self, batch: DataFrame) -> None:
         is_ok = F.col("status") == OK
-        with cached(parse_uploads(batch)) as lines:
-            typed = lines.where(is_ok).select(*SNAPSHOT_KEY, *HEADCOUNTS, "line_id")
-            latest = latest_per(typed, SNAPSHOT_KEY, ["line_id"])
-            banded = classify_bands(latest, self.companies, self.sectors)
-            concurrently(
-                self.store.spark,
-                lambda: self.store.upsert(UPLOAD_SNAPSHOTS, banded),
-                lambda: self.store.upsert(QUARANTINED_LINES, self._refused(lines)),
-            )
+        lines = materialize(parse_uploads(batch))
+        typed = lines.where(is_ok).select(*SNAPSHOT_KEY, *HEADCOUNTS, "line_id")
+        latest = latest_per(typed, SNAPSHOT_KEY, ["line_id"])
+        banded = classify_bands(latest, self.companies, self.sectors)
+        concurrently(
+            self.store.spark,
+            lambda: self.store.upsert(UPLOAD_SNAPSHOTS, banded),
+            lambda: self.store.upsert(QUARANTINED_LINES, self._refused(lines)),
+        )
 
     def _refused(self, lines: DataFrame) -> DataFrame:
         status = F.coalesce(F.nullif("status", F.lit(OK)), "register_fault")
@@ -105,14 +106,14 @@ class MonthlyTrend(RegisterJob):
         return stream
 
     def absorb(self, batch: DataFrame) -> None:
-        with cached(storable(banded_snapshots(batch, self.companies, self.sectors))) as incoming:
-            changes = _contributions(pending_replacements(self.store, incoming), F.col("old"))
-            totals = add_up("snapshot_month", changes, self.store.read(MONTHLY_TREND))
-            concurrently(
-                self.store.spark,
-                lambda: self.store.upsert(SNAPSHOTS, incoming),
-                lambda: self._write(totals),
-            )
+        incoming = materialize(storable(banded_snapshots(batch, self.companies, self.sectors)))
+        changes = _contributions(pending_replacements(self.store, incoming), F.col("old"))
+        totals = add_up("snapshot_month", changes, self.store.read(MONTHLY_TREND))
+        concurrently(
+            self.store.spark,
+            lambda: self.store.upsert(SNAPSHOTS, incoming),
+            lambda: self._write(totals),
+        )
 
     def _write(self, totals: DataFrame) -> None:
         trend = totals.withColumn("monthly_saudi_pct", weighted_percent(2))
@@ -153,16 +154,16 @@ class DowngradeAlerts(RegisterJob):
     def absorb(self, batch: DataFrame) -> None:
         store = self.store
         around = F.array([F.add_months("snapshot_month", step) for step in (-1, 0, 1)])
-        with cached(storable(banded_snapshots(batch, self.companies, self.sectors))) as incoming:
-            nearby = incoming.select("company_id", F.explode(around).alias("snapshot_month"))
-            stored = store.read(SNAPSHOTS, store.partitions_touched(SNAPSHOTS, nearby), keys=nearby)
-            events = _alert_events(stored, incoming)
-            numbered = events.withColumn("release", F.lit(store.release + 1).cast("bigint"))
-            concurrently(
-                store.spark,
-                lambda: store.upsert(SNAPSHOTS, incoming),
-                lambda: store.append(ALERT_EVENTS, numbered),
-            )
+        incoming = materialize(storable(banded_snapshots(batch, self.companies, self.sectors)))
+        nearby = incoming.select("company_id", F.explode(around).alias("snapshot_month"))
+        stored = store.read(SNAPSHOTS, store.partitions_touched(SNAPSHOTS, nearby), keys=nearby)
+        events = _alert_events(stored, incoming)
+        numbered = events.withColumn("release", F.lit(store.release + 1).cast("bigint"))
+        concurrently(
+            store.spark,
+            lambda: store.upsert(SNAPSHOTS, incoming),
+            lambda: store.append(ALERT_EVENTS, numbered),
+        )
 
     def result(self) -> DataFrame:
         latest = latest_per(self.store.read(ALERT_EVENTS), SNAPSHOT_KEY, ["release"])

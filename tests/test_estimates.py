@@ -76,7 +76,8 @@ def test_frequent_filers_among_more_companies_than_a_sketch_holds(spark):
 
 def test_the_sample_covers_every_stratum_and_stands_for_the_whole(spark, data_dir):
     sample = audits.audit_sample(spark, data_dir).toPandas()
-    everyone = ask(data_dir, "SELECT company_id, sector_id, band, total_headcount FROM report_month")
+    columns = "company_id, sector_id, band, total_headcount"
+    everyone = ask(data_dir, f"SELECT {columns} FROM report_month")
     drawn = sample.merge(everyone)
     assert len(drawn) == len(sample) == sample.company_id.nunique()
     draws = dict(list(drawn.groupby(["sector_id", "band"])))

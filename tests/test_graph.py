@@ -56,4 +56,4 @@ def test_connected_groups(spark, shape):
     edges = list(zip(nodes, ends))
     found = graph.connected_groups(frame(spark, edges, "one BIGINT, other BIGINT"))
     expected = groups_by_walking(nodes, edges)
-    assert sorted_rows(found) == sorted((node, top) for node, top in expected.items() if node != top)
+    assert sorted_rows(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])

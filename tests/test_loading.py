@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -84,8 +85,8 @@ def test_an_empty_store_is_not_mistaken_for_an_empty_load(spark, store_dir):
 
 def test_tables_can_be_ingested_from_untyped_text(spark, tmp_path):
     files = {
-        "headcounts": "filing_id,company_id,snapshot_month,total_headcount,saudi_headcount,filed_at,x"
-        "\n1,5,2023-12-01,22,1,2024-01-02 10:00:00,surplus\n2,5,2023-11-01,many,1,2023-12-02,",
+        "headcounts": "filing_id,company_id,snapshot_month,total_headcount,saudi_headcount,"
+        "filed_at,x\n1,5,2023-12-01,22,1,2024-01-02 10:00,more\n2,5,2023-11-01,many,1,2023-12-02,",
         "companies": "size_cat,company_id,company_name,city,sector_id\nSmall,5,Firm,Harbour,1",
         "sectors": "sector_id,sector_name,sector_code,yellow_threshold,green_threshold,"
         "high_green_threshold\n1,Building,BU,0.04,0.1,0.18",
@@ -130,6 +131,13 @@ def test_merging_late_filings_again_changes_nothing(spark, awkward_dir, store_di
     assert loading.upsert_late_filings(spark, awkward_dir, store_dir).count() == 0
     assert Store(spark, store_dir).paths(tables.SNAPSHOTS) == merged.paths(tables.SNAPSHOTS)
 
+    unused = [row.folder for row in loading.compact_store(spark, store_dir).collect()]
+    compacted = Store(spark, store_dir)
+    assert_holds_all_snapshots(compacted, awkward_dir)
+    months = [Path(path) for path in compacted.paths(tables.SNAPSHOTS)]
+    assert len({month.name for month in months}) == len(months)
+    assert unused and not set(unused) & {str(month.parent) for month in months}
+
 
 @pytest.mark.parametrize("failing_release", [1, 3])
 def test_a_backfill_resumes_wherever_it_stopped(

@@ -77,7 +77,8 @@ def test_rosters_are_plain_csv_and_replace_earlier_ones(spark, tmp_path, store_d
     name = ' Quote " comma, line\nشركة '
     for saudi in (0, 50):
         rows = {"companies": [company(1, name=name)], "headcounts": [filing(1, DEC, 100, saudi)]}
-        publishing.export_band_rosters(spark, write_inputs(tmp_path / f"{saudi}", **rows), store_dir)
+        data = write_inputs(tmp_path / str(saudi), **rows)
+        publishing.export_band_rosters(spark, data, store_dir)
     [file] = files_of(spark, store_dir, BAND_ROSTERS)
     assert file.parent.name == "band=Platinum"
     with file.open(encoding="utf-8", newline="") as text:

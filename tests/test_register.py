@@ -10,8 +10,10 @@ from quotawatch.operators.duplicates import MIN_TYPO_LENGTH
 from quotawatch.plans import register
 from quotawatch.statements import statement_of
 from tests.support import (
+    DEC,
     assert_same_table,
     company,
+    filing,
     groups_by_walking,
     run_sql,
     sorted_rows,
@@ -107,7 +109,9 @@ def test_what_counts_as_the_same_employer(spark, tmp_path):
         (long_name + "Est", "Harbour", 2, 16),
         (long_name + "North", "Harbour", 1, 18),
     ]
-    companies = [company(i, sector, name, city) for i, (name, city, sector, _) in enumerate(entries)]
+    companies = [
+        company(i, sector, name, city) for i, (name, city, sector, _) in enumerate(entries)
+    ]
     assert employers(spark, tmp_path, companies) == {i: e[3] for i, e in enumerate(entries)}
 
 
@@ -122,6 +126,26 @@ def test_a_renaming_links_the_holders_of_both_names(spark, tmp_path):
     assert employers(spark, tmp_path, companies, updates) == {1: 1, 2: 1, 3: 1, 4: 4}
 
 
+def test_the_entry_that_filed_last_speaks_for_its_employer(spark, tmp_path):
+    names = ["Old Mill Works", "Old Mil Works", "OLD MILL WORKS", "Dune Depot", "Silent Traders"]
+    data = write_inputs(
+        tmp_path,
+        companies=[company(i, name=name) for i, name in enumerate(names)],
+        headcounts=[
+            filing(0, DEC, 0, 0, day(372)),
+            filing(1, DEC, 100, 10, day(371)),
+            filing(2, DEC, 98, 5, day(370)),
+            filing(3, DEC, 7, 0),
+            filing(None, DEC, 7, 0),
+        ]
+        * 2,
+    )
+    assert sorted_rows(register.consolidate_employers(spark, data)) == [
+        (0, 2, 1, 100, 10, "Green", 98),
+        (3, 1, 3, 7, 0, "Red", 0),
+    ]
+
+
 def alike(one, other):
     (_, a, city_a, sector_a, _), (_, b, city_b, sector_b, _) = one, other
     a, b = sorted((a, b), key=len)

@@ -1,5 +1,7 @@
 """Every job gives what its plain SQL statement gives."""
 
+from inspect import signature
+
 import pytest
 
 from quotawatch.cli import all_jobs
@@ -8,7 +10,11 @@ from tests.support import assert_same_table, run_sql
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if statement_of(job)]
-ESTIMATES = sorted(set(JOBS) - set(STATED) - {"backfill", "publish_reports", "query_store"})
+UNSTATED = [
+    name
+    for name, job in JOBS.items()
+    if name not in STATED and "data_dir" in signature(job).parameters
+]
 
 
 @pytest.mark.parametrize("inputs", ["small_dir", "awkward_dir", "empty_dir"])
@@ -20,6 +26,6 @@ def test_job_matches_its_statement(spark, request, name, inputs):
     assert_same_table(JOBS[name](spark, data_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", ESTIMATES)
-def test_estimates_of_nothing_are_empty(spark, empty_dir, name):
+@pytest.mark.parametrize("name", UNSTATED)
+def test_the_other_jobs_give_nothing_for_nothing(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

@@ -3,13 +3,15 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quotawatch.session import concurrently
 from quotawatch.sources import store as store_module
-from quotawatch.sources.scratch import materialize, shared_folder
+from quotawatch.sources.scratch import materialize, scratch_scope, shared_folder
 from quotawatch.sources.store import Store, Table
 from quotawatch.sources.tables import JSON_LINES, SPREADSHEET_CSV
 from tests.support import DEC, NOV, executed_plan, frame, sorted_rows
@@ -135,6 +137,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        [inside] = concurrently(spark, lambda: materialize(spark.range(3)))
+        file = Path(urlparse(inside.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -74,9 +74,10 @@ def test_a_job_survives_stops_before_and_after_publishing(
         raise RuntimeError("stopped")
 
     for stopping in (stop_before, stop_after):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(Store, "publish", stopping)
+        monkeypatch.setattr(Store, "publish", stopping)
+        with pytest.raises(StreamingQueryException, match="stopped"):
             job(spark, awkward_dir, store_dir, batches=2)
+    monkeypatch.undo()
     result = job(spark, awkward_dir, store_dir, batches=2)
     assert_same_table(result.toArrow(), run_sql(awkward_dir, statement_of(job)))
 
@@ -165,7 +166,8 @@ def test_live_jobs_carry_on_from_a_full_load(spark, feed, store_dir):
     data = feed.deliver(filing(1, DEC, 100, 5), filing(2, DEC, 100, 20))
     loading.build_database(spark, data, store_dir)
     feed.deliver(filing(1, DEC, 200, 40, in_march(1)))
-    assert rows_of(jobs.stream_monthly_trend(spark, data, store_dir)) == [(DEC, 2, 2, 300, 60, 20.0)]
+    trend = jobs.stream_monthly_trend(spark, data, store_dir)
+    assert rows_of(trend) == [(DEC, 2, 2, 300, 60, 20.0)]
     snapshots = read_tables(Store(spark, store_dir)).snapshots
     assert sorted_rows(snapshots, "company_name", "saudi_pct", "snapshot_id") == [
         ("Firm 1", 0.2, None),
