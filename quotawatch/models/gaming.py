@@ -27,9 +27,10 @@ def score_quota_gaming(restated: DataFrame) -> DataFrame:
     * ``months_hugging``: months at, or one person above, the fewest Saudi staff that comply. A
       firm of ten can hardly avoid that, and a firm of a thousand hardly does it by accident.
     * ``rescues``: months first filed below Green and then corrected to compliant, against the
-      rate at which that happens to all months first filed below Green.
+      rate at which that happens to all months first filed below Green. Anyone can slip once, so
+      the first is not held against a company.
 
-    Each excess is weighed as a Poisson log-likelihood ratio, and ``gaming_score`` is their sum.
+    Each excess is weighed as a binomial log-likelihood ratio, and ``gaming_score`` is their sum.
     """
     needed = saudi_needed(compliance_floor())
     spare = F.col("saudi_headcount") - needed
@@ -39,19 +40,21 @@ def score_quota_gaming(restated: DataFrame) -> DataFrame:
         restated.groupBy("company_id").agg(
             F.count("*").alias("months_filed"),
             F.count_if((needed > 0) & spare.between(0, HUGGING_STAFF - 1)).alias("months_hugging"),
-            F.sum(chance_of_hugging).alias("hugging_by_chance"),
+            F.avg(chance_of_hugging).alias("chance_of_hugging"),
             F.count_if(first_below).alias("months_first_below"),
             F.count_if(first_below & is_compliant()).alias("rescues"),
         )
     )
     rescue_rate = tallies.agg(F.try_divide(F.sum("rescues"), F.sum("months_first_below"))).scalar()
+    hugging = _excess(F.col("months_hugging"), F.col("months_filed"), F.col("chance_of_hugging"))
+    rescuing = _excess(F.col("rescues") - 1, F.col("months_first_below"), rescue_rate)
     scored = tallies.select(
         "company_id",
         "months_filed",
         "months_hugging",
         "rescues",
-        _excess(F.col("months_hugging"), F.col("hugging_by_chance")).alias("hugging_score"),
-        _excess(F.col("rescues"), F.col("months_first_below") * rescue_rate).alias("rescue_score"),
+        hugging.alias("hugging_score"),
+        rescuing.alias("rescue_score"),
     ).withColumn("gaming_score", F.round(F.col("hugging_score") + F.col("rescue_score"), 4))
     ranked = running_totals(
         scored, {"inspection_rank": F.lit(1)}, order=[F.desc("gaming_score"), "company_id"]
@@ -59,7 +62,11 @@ def score_quota_gaming(restated: DataFrame) -> DataFrame:
     return ranked.select(*scored.columns, "inspection_rank")
 
 
-def _excess(seen: Column, expected: Column) -> Column:
-    """The evidence that events occur more often than expected; 0 if they do not."""
-    evidence = seen * F.log(F.try_divide(seen, expected)) - (seen - expected)
-    return F.round(F.when(seen > expected, evidence).otherwise(0.0), 4)
+def _excess(hits: Column, trials: Column, chance: Column) -> Column:
+    """The evidence that hits come more often than ``chance``; 0 if they do not."""
+
+    def weighed(seen: Column, expected: Column) -> Column:
+        return F.zeroifnull(seen * F.log(F.try_divide(seen, expected)))
+
+    evidence = weighed(hits, trials * chance) + weighed(trials - hits, trials * (1 - chance))
+    return F.round(F.when(hits > trials * chance, evidence).otherwise(0.0), 4)

@@ -140,7 +140,10 @@ def _cut(points: DataFrame, box_size: int) -> DataFrame:
     overfill = F.col("size") / box_size
     merged = F.when(overfill < 1.9, 4).when(overfill < 3.8, 2).otherwise(1)
     box = F.col("box") * _FANOUT + eighth - eighth % merged
-    return points.join(cuts, _BOX).select("company_id", "sector_id", "point", box.alias("box"))
+    # While boxes are large they are few, and Spark broadcasts the cuts once it knows their size.
+    return points.join(materialize(cuts), _BOX).select(
+        "company_id", "sector_id", "point", box.alias("box")
+    )
 
 
 def _boxes_within_reach(seekers: DataFrame, levels: list[DataFrame], tolerance: float) -> DataFrame:

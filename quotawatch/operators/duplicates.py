@@ -47,6 +47,9 @@ def match_duplicate_employers(companies: DataFrame, updates: DataFrame) -> DataF
       makes a different real name, so it needs this support.
 
     Digits are never typos: "Branch 2" and "Branch 3" stay apart. Links are transitive.
+
+    Returns ``company_id, employer_id, is_duplicate, matched_by``. The last is ``same name`` or
+    ``typo``, whichever is the entry's strongest link, so that the weaker ones can be checked.
     """
     columns = ["company_id", "company_name", "city", "sector_id"]
     entries = companies.select(columns).union(
@@ -56,17 +59,28 @@ def match_duplicate_employers(companies: DataFrame, updates: DataFrame) -> DataF
     names = aliases.groupBy("city", "name", "sector_id").agg(F.min("company_id").alias("one"))
     labelled_names = names.select("one", _label("sector_id").alias("label"))
     repeats = salted_lookup(aliases, labelled_names, "label", "inner")
-    links = _typo_links(names).union(repeats.select("one", "company_id"))
+    links = materialize(
+        _typo_links(names)
+        .union(repeats.select("one", "company_id", F.lit(True)))
+        .where(F.col("one") != F.col("other"))
+    )
 
+    evidence = (
+        links.select(F.explode(F.array("one", "other")).alias("company_id"), "same_name")
+        .groupBy("company_id")
+        .agg(F.when(F.bool_or("same_name"), "same name").otherwise("typo").alias("matched_by"))
+    )
     duplicates = connected_groups(links).toDF("company_id", "employer_id")
     return (
         entries.select("company_id")
         .distinct()
         .join(duplicates, "company_id", "left")
+        .join(evidence, "company_id", "left")
         .select(
             "company_id",
             F.coalesce("employer_id", "company_id").alias("employer_id"),
             F.col("employer_id").isNotNull().alias("is_duplicate"),
+            "matched_by",
         )
     )
 
@@ -112,7 +126,7 @@ def _label(*more: str) -> Column:
 
 
 def _typo_links(names: DataFrame) -> DataFrame:
-    """Link the names of a city that are equal or one typo apart: ``one, other``.
+    """Link the names of a city that are equal or one typo apart: ``one, other, same_name``.
 
     Each name is written out whole (position 0) and once without each of its letters. Names one
     typo apart then have a spelling in common, and the positions tell which typo it is. Only so
@@ -139,4 +153,6 @@ def _typo_links(names: DataFrame) -> DataFrame:
     swapped = F.min(one).over(alike_in("letter").orderBy(position).rangeBetween(-1, -1))
     replaced = F.min(one).over(alike_in("position", "sector_id"))
     others = F.array(equal_or_shorter, swapped, F.when(F.col("sector_id").isNotNull(), replaced))
-    return shared.withColumn("others", others).select("one", F.explode("others").alias("other"))
+    return shared.withColumn("others", others).select(
+        "one", F.explode("others").alias("other"), (position == 0).alias("same_name")
+    )

@@ -82,6 +82,12 @@ def banded_snapshots(
     return derive_saudi_pct(classify_bands(latest, companies, sectors, platinum))
 
 
+def snapshot_keys(headcounts: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
+    """The company and month of every snapshot, without the cost of finding the latest filing."""
+    filed = headcounts.where(is_well_formed()).select(SNAPSHOT_KEY).distinct()
+    return with_register(filed, companies, sectors).select(SNAPSHOT_KEY)
+
+
 def assign_snapshot_ids(snapshots: DataFrame) -> DataFrame:
     """Add ``snapshot_id``, running 1..N without gaps by company and then month.
 

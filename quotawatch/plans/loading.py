@@ -23,7 +23,12 @@ from quotawatch.defaults import LATE_FROM, REPORT_MONTH
 from quotawatch.functions.aggregates import staff_totals
 from quotawatch.functions.months import midnight, month_literal, month_of, shift_month
 from quotawatch.operators.filings import outcomes_by_month, rejected_filings
-from quotawatch.operators.snapshots import FILING_ORDER, banded_snapshots, changed_counts
+from quotawatch.operators.snapshots import (
+    FILING_ORDER,
+    banded_snapshots,
+    changed_counts,
+    snapshot_keys,
+)
 from quotawatch.operators.validation import validate_tables
 from quotawatch.session import concurrently
 from quotawatch.sources.inputs import read_core
@@ -70,7 +75,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load reads and the rows that it stores, per table. Nothing is written."""
     headcounts, companies, sectors = read_core(spark, data_dir)
     raw = {SECTORS.name: sectors, COMPANIES.name: companies, SNAPSHOTS.name: headcounts}
-    stored = {**raw, SNAPSHOTS.name: banded_snapshots(headcounts, companies, sectors)}
+    stored = {**raw, SNAPSHOTS.name: snapshot_keys(headcounts, companies, sectors)}
     rows_read = row_counts(raw).withColumnRenamed("row_count", "rows_read")
     return rows_read.join(row_counts(stored), "table_name")
 

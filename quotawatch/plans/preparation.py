@@ -8,9 +8,8 @@ from quotawatch import database
 from quotawatch.functions.quota import PLATINUM_FLOOR
 from quotawatch.operators import snapshots
 from quotawatch.operators.snapshots import HEADCOUNTS, SNAPSHOT_KEY
-from quotawatch.plans.common import read_snapshots
 from quotawatch.sources.inputs import read_core, read_input
-from quotawatch.sources.scratch import materialize
+from quotawatch.sources.scratch import materialize, scratch_scope
 from quotawatch.sources.store import Store
 from quotawatch.sources.tables import SNAPSHOTS
 
@@ -31,7 +30,7 @@ def classify_bands(
 
 def assign_snapshot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that a full load gives each company and month."""
-    keys = materialize(read_snapshots(spark, data_dir).select(SNAPSHOT_KEY))
+    keys = materialize(snapshots.snapshot_keys(*read_core(spark, data_dir)))
     return snapshots.assign_snapshot_ids(keys)
 
 
@@ -43,7 +42,7 @@ def ingest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace the three stored tables without checking the inputs, and count their rows."""
     store = Store(spark, store_dir)
-    database.refresh_tables(database.ingest_tables(*read_core(spark, data_dir)), store)
+    _load(store, data_dir)
     return database.row_counts(database.read_tables(store).tables)
 
 
@@ -51,8 +50,13 @@ def read_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None
     """The stored snapshots joined to company and sector. An empty store is loaded first."""
     store = Store(spark, store_dir)
     if SNAPSHOTS not in store:
-        database.refresh_tables(database.ingest_tables(*read_core(spark, data_dir)), store)
+        _load(store, data_dir)
     employer = ["company_name", "city", "size_cat", "sector_id", "sector_name", "sector_code"]
     return database.read_tables(store).snapshots.select(
         "snapshot_id", *SNAPSHOT_KEY, *employer, *HEADCOUNTS, "saudi_pct", "band"
     )
+
+
+def _load(store: Store, data_dir: str) -> None:
+    with scratch_scope():
+        database.refresh_tables(database.ingest_tables(*read_core(store.spark, data_dir)), store)

@@ -68,6 +68,7 @@ class Store:
     """The tables under ``root`` as of the latest release, plus this object's unpublished writes.
 
     Without a ``root`` the store lies in scratch space and lasts as long as the application.
+    Different tables may be written from different threads.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):

@@ -14,16 +14,20 @@ from quotawatch.statements import with_common_relations
 
 JAN, JUN, SEP, OCT, NOV, DEC = (date(2023, month, 1) for month in (1, 6, 9, 10, 11, 12))
 
-# Made-up sectors: id, name, code and the floors of Yellow, Green and High Green.
-BUILDING, FACTORIES, SHOPS, CLINICS, BANKS, NARROW, PAVING = range(1, 8)
+# Sector id, name, code and the floors of Yellow, Green and High Green: the seven standard sectors,
+# then two that exist only to reach edge cases.
+CONSTRUCTION, MANUFACTURING, RETAIL, TECHNOLOGY, HEALTHCARE, LOGISTICS, FINANCE = range(1, 8)
+NARROW, PAVING = 8, 9
 SECTORS = [
-    (BUILDING, "Building", "BU", 0.06, 0.10, 0.18),
-    (FACTORIES, "Factories", "FA", 0.05, 0.10, 0.18),
-    (SHOPS, "Shops", "SH", 0.20, 0.30, 0.40),
-    (CLINICS, "Clinics", "CL", 0.10, 0.15, 0.25),
-    (BANKS, "Banks", "BA", 0.25, 0.35, 0.45),
-    (NARROW, "Narrow", "NA", 0.09, 0.10, 0.18),
-    (PAVING, "Paving", "PA", 0.04, 0.07, 0.16),
+    (CONSTRUCTION, "Construction", "C", 0.06, 0.10, 0.18),
+    (MANUFACTURING, "Manufacturing", "M", 0.05, 0.10, 0.18),
+    (RETAIL, "Retail", "R", 0.20, 0.30, 0.40),
+    (TECHNOLOGY, "Information Technology", "IT", 0.15, 0.20, 0.30),
+    (HEALTHCARE, "Healthcare", "H", 0.10, 0.15, 0.25),
+    (LOGISTICS, "Logistics & Transport", "L", 0.08, 0.12, 0.20),
+    (FINANCE, "Finance & Insurance", "F", 0.25, 0.35, 0.45),
+    (NARROW, "Narrow", "N", 0.09, 0.10, 0.18),
+    (PAVING, "Paving", "P", 0.04, 0.07, 0.16),
 ]
 
 _ARROW_TYPES = {
@@ -36,7 +40,7 @@ _ARROW_TYPES = {
 _filing_ids = count(1_000_000)
 
 
-def company(company_id, sector_id=BUILDING, name=None, city="Harbour", size="Small"):
+def company(company_id, sector_id=CONSTRUCTION, name=None, city="Harbour", size="Small"):
     return company_id, name or f"Firm {company_id}", city, sector_id, size
 
 
@@ -62,7 +66,7 @@ def write_table(path, name, rows):
 
 
 def write_inputs(folder, **tables):
-    """Write all input tables. Those not given are empty, except for the made-up sectors."""
+    """Write all input tables. Those not given are empty, except for the sectors."""
     tables.setdefault("sectors", SECTORS)
     for name in SCHEMAS:
         if (rows := tables.get(name, [])) is not None:

@@ -89,7 +89,7 @@ def test_tables_can_be_ingested_from_untyped_text(spark, tmp_path):
         "filed_at,x\n1,5,2023-12-01,22,1,2024-01-02 10:00,more\n2,5,2023-11-01,many,1,2023-12-02,",
         "companies": "size_cat,company_id,company_name,city,sector_id\nSmall,5,Firm,Harbour,1",
         "sectors": "sector_id,sector_name,sector_code,yellow_threshold,green_threshold,"
-        "high_green_threshold\n1,Building,BU,0.04,0.1,0.18",
+        "high_green_threshold\n1,Paving,P,0.04,0.1,0.18",
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text)

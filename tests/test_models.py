@@ -14,12 +14,12 @@ from quotawatch.plans import audits, modelling, rules
 from quotawatch.plans.common import read_snapshots
 from quotawatch.sources.store import Store, Table
 from tests.support import (
-    BUILDING,
-    CLINICS,
+    CONSTRUCTION,
     DEC,
-    FACTORIES,
+    HEALTHCARE,
     JAN,
     JUN,
+    MANUFACTURING,
     NOV,
     SEP,
     ask,
@@ -242,22 +242,22 @@ def test_gamers_rank_above_honest_companies(spark, tmp_path):
 def test_a_planted_revision_effect_is_found(spark, tmp_path):
     rng, companies, filings = random.Random(8), [], []
     for company_id in range(360):
-        sector = (BUILDING, FACTORIES, CLINICS)[company_id % 3]
+        sector = (CONSTRUCTION, MANUFACTURING, HEALTHCARE)[company_id % 3]
         size = ("Large", None)[company_id % 2]
         companies.append(company(company_id, sector, size=size))
         level = rng.randint(100, 300)
         for number, month in enumerate(YEAR):
             # All companies drift upwards, the large ones faster. That is no effect of a revision.
             drift = number * (9 if size else 3)
-            effect = {BUILDING: 20 if size else 0, FACTORIES: 50}.get(sector, 0) * (month >= JUN)
-            saudi = level + drift + effect + rng.randint(-5, 5)
+            effect = {CONSTRUCTION: 20 if size else 0, MANUFACTURING: 50}.get(sector, 0)
+            saudi = level + drift + effect * (month >= JUN) + rng.randint(-5, 5)
             filings.append(filing(company_id, month, 1000, saudi))
     revisions = [
-        (1, BUILDING, "Large", JUN, 0.06, 0.11, 0.18),
-        (2, BUILDING, "Large", JUN, 0.06, 0.125, 0.18),
-        (3, FACTORIES, None, JUN, 0.05, 0.15, 0.18),
-        (4, FACTORIES, None, date(2023, 8, 1), 0.05, 0.14, 0.18),
-        (5, CLINICS, None, date(2030, 1, 1), 0.1, 0.2, 0.3),
+        (1, CONSTRUCTION, "Large", JUN, 0.06, 0.11, 0.18),
+        (2, CONSTRUCTION, "Large", JUN, 0.06, 0.125, 0.18),
+        (3, MANUFACTURING, None, JUN, 0.05, 0.15, 0.18),
+        (4, MANUFACTURING, None, date(2023, 8, 1), 0.05, 0.14, 0.18),
+        (5, HEALTHCARE, None, date(2030, 1, 1), 0.1, 0.2, 0.3),
     ]
     data = write_inputs(
         tmp_path, companies=companies, headcounts=filings, threshold_revisions=revisions

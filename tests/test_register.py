@@ -80,9 +80,11 @@ def test_history_of_companies_that_span_many_stretches(
 
 def employers(spark, folder, companies, updates=()):
     data = write_inputs(folder, companies=companies, company_updates=updates)
-    matched = sorted_rows(register.match_duplicate_employers(spark, data))
-    assert all(is_duplicate == (entry != employer) for entry, employer, is_duplicate in matched)
-    return {entry: employer for entry, employer, _ in matched}
+    matched = register.match_duplicate_employers(spark, data).toPandas()
+    assert matched.company_id.is_unique
+    assert (matched.is_duplicate == (matched.company_id != matched.employer_id)).all()
+    assert (matched.matched_by.notna() == matched.employer_id.duplicated(keep=False)).all()
+    return matched.set_index("company_id").to_dict()
 
 
 def test_what_counts_as_the_same_employer(spark, tmp_path):
@@ -112,7 +114,8 @@ def test_what_counts_as_the_same_employer(spark, tmp_path):
     companies = [
         company(i, sector, name, city) for i, (name, city, sector, _) in enumerate(entries)
     ]
-    assert employers(spark, tmp_path, companies) == {i: e[3] for i, e in enumerate(entries)}
+    matched = employers(spark, tmp_path, companies)
+    assert matched["employer_id"] == {i: entry[3] for i, entry in enumerate(entries)}
 
 
 def test_a_renaming_links_the_holders_of_both_names(spark, tmp_path):
@@ -123,7 +126,9 @@ def test_a_renaming_links_the_holders_of_both_names(spark, tmp_path):
         (3, *company(4, name="New Dawn Makers"), "draft", day(3)),
         delete(4, 5, day(4)),
     ]
-    assert employers(spark, tmp_path, companies, updates) == {1: 1, 2: 1, 3: 1, 4: 4}
+    matched = employers(spark, tmp_path, companies, updates)
+    assert matched["employer_id"] == {1: 1, 2: 1, 3: 1, 4: 4}
+    assert matched["matched_by"] == {1: "typo", 2: "same name", 3: "same name", 4: None}
 
 
 def test_the_entry_that_filed_last_speaks_for_its_employer(spark, tmp_path):
@@ -168,4 +173,4 @@ def test_matching_equals_comparing_all_pairs(spark, tmp_path):
     links = [(a[0], b[0]) for a, b in combinations(companies, 2) if alike(a, b)]
     expected = groups_by_walking(range(len(names)), links)
     assert 300 < len(set(expected.values())) < 680
-    assert employers(spark, tmp_path, companies) == expected
+    assert employers(spark, tmp_path, companies)["employer_id"] == expected

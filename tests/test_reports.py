@@ -7,18 +7,18 @@ import pytest
 from quotawatch.functions.quota import BANDS
 from quotawatch.plans import preparation, reports
 from tests.support import (
-    BANKS,
-    BUILDING,
-    CLINICS,
+    CONSTRUCTION,
     DEC,
-    FACTORIES,
+    FINANCE,
+    HEALTHCARE,
     JAN,
     JUN,
+    MANUFACTURING,
     NARROW,
     NOV,
     OCT,
     PAVING,
-    SHOPS,
+    RETAIL,
     company,
     filing,
     rows_of,
@@ -28,37 +28,37 @@ from tests.support import (
 
 # Sector, total and Saudi staff; then the stored share, shown percentage, band and hire gap.
 ONE_MONTH = [
-    (BUILDING, 100, 40, 0.4, 40.0, "Platinum", None),
-    (BUILDING, 100, 18, 0.18, 18.0, "High Green", None),
-    (BUILDING, 100, 10, 0.1, 10.0, "Green", None),
-    (BUILDING, 100, 6, 0.06, 6.0, "Yellow", 4),
-    (BUILDING, 100, 0, 0.0, 0.0, "Red", 10),
+    (CONSTRUCTION, 100, 40, 0.4, 40.0, "Platinum", None),
+    (CONSTRUCTION, 100, 18, 0.18, 18.0, "High Green", None),
+    (CONSTRUCTION, 100, 10, 0.1, 10.0, "Green", None),
+    (CONSTRUCTION, 100, 6, 0.06, 6.0, "Yellow", 4),
+    (CONSTRUCTION, 100, 0, 0.0, 0.0, "Red", 10),
     # Platinum comes first, so High Green cannot be reached in these two sectors.
-    (BANKS, 100, 42, 0.42, 42.0, "Platinum", None),
-    (SHOPS, 100, 39, 0.39, 39.0, "Green", None),
+    (FINANCE, 100, 42, 0.42, 42.0, "Platinum", None),
+    (RETAIL, 100, 39, 0.39, 39.0, "Green", None),
     # Shows the Green floor but lies just under it.
-    (BUILDING, 25001, 2500, 0.1, 10.0, "Yellow", 1),
+    (CONSTRUCTION, 25001, 2500, 0.1, 10.0, "Yellow", 1),
     # Ties at four places and at one place, and a share that is rounded up twice.
-    (BUILDING, 800, 57, 0.0713, 7.1, "Yellow", 23),
-    (BUILDING, 2000, 143, 0.0715, 7.2, "Yellow", 57),
-    (BUILDING, 22, 1, 0.0455, 4.6, "Red", 2),
+    (CONSTRUCTION, 800, 57, 0.0713, 7.1, "Yellow", 23),
+    (CONSTRUCTION, 2000, 143, 0.0715, 7.2, "Yellow", 57),
+    (CONSTRUCTION, 22, 1, 0.0455, 4.6, "Red", 2),
     # In binary floating point, 100 * 0.07 is above 7.
     (PAVING, 100, 5, 0.05, 5.0, "Yellow", 2),
-    (BUILDING, 758, 48, 0.0633, 6.3, "Yellow", 28),
-    (BUILDING, 1042, 85, 0.0816, 8.2, "Yellow", 20),
-    (FACTORIES, 1169, 98, 0.0838, 8.4, "Yellow", 19),
-    (CLINICS, 50, 3, 0.06, 6.0, "Red", 5),
+    (CONSTRUCTION, 758, 48, 0.0633, 6.3, "Yellow", 28),
+    (CONSTRUCTION, 1042, 85, 0.0816, 8.2, "Yellow", 20),
+    (MANUFACTURING, 1169, 98, 0.0838, 8.4, "Yellow", 19),
+    (HEALTHCARE, 50, 3, 0.06, 6.0, "Red", 5),
 ]
 
 # Sector and Saudi staff of 1,000 in November and December; then band, change and flag.
 TWO_MONTHS = [
-    (BUILDING, 80, 65, "Yellow", -1.5, "At risk: near Red"),
-    (BUILDING, 120, 101, "Green", -1.9, "Stable"),
+    (CONSTRUCTION, 80, 65, "Yellow", -1.5, "At risk: near Red"),
+    (CONSTRUCTION, 120, 101, "Green", -1.9, "Stable"),
     (NARROW, 120, 105, "Green", -1.5, "At risk: near Yellow"),
     # Both lie exactly one point above the floor, where binary arithmetic decides.
-    (FACTORIES, 80, 60, "Yellow", -2.0, "At risk: near Red"),
-    (BUILDING, 80, 70, "Yellow", -1.0, "Stable"),
-    (BUILDING, 50, 40, "Red", -1.0, "Stable"),
+    (MANUFACTURING, 80, 60, "Yellow", -2.0, "At risk: near Red"),
+    (CONSTRUCTION, 80, 70, "Yellow", -1.0, "Stable"),
+    (CONSTRUCTION, 50, 40, "Red", -1.0, "Stable"),
 ]
 
 
@@ -81,13 +81,13 @@ def test_share_band_and_gap(spark, tmp_path):
 
 
 def test_the_platinum_floor_can_be_moved(spark, tmp_path):
-    data = one_month(tmp_path, [(BANKS, 100, 42), (BANKS, 100, 47), (BANKS, 100, 50)])
+    data = one_month(tmp_path, [(FINANCE, 100, 42), (FINANCE, 100, 47), (FINANCE, 100, 50)])
     banded = preparation.classify_bands(spark, data, platinum=0.5).orderBy("company_id")
     assert rows_of(banded, "band") == [("Green",), ("High Green",), ("Platinum",)]
 
 
 def test_downgrade_flags(spark, tmp_path):
-    cases = [*TWO_MONTHS, (BUILDING, 65, 65), (BUILDING, 61, 62)]
+    cases = [*TWO_MONTHS, (CONSTRUCTION, 65, 65), (CONSTRUCTION, 61, 62)]
     data = write_inputs(
         tmp_path,
         companies=[company(i, case[0]) for i, case in enumerate(cases)],
@@ -105,7 +105,7 @@ def test_downgrade_flags(spark, tmp_path):
 
 def test_percentages_need_not_add_up_to_100(spark, tmp_path):
     saudi = [40] * 4 + [18] * 3 + [10] * 5 + [6] * 5 + [0]
-    data = one_month(tmp_path, [(BUILDING, 100, count) for count in saudi])
+    data = one_month(tmp_path, [(CONSTRUCTION, 100, count) for count in saudi])
     assert rows_of(reports.band_distribution(spark, data)) == list(
         zip(BANDS, [4, 3, 5, 5, 1], [22.2, 16.7, 27.8, 27.8, 5.6])
     )
@@ -116,15 +116,16 @@ def test_percentages_need_not_add_up_to_100(spark, tmp_path):
 
 
 def test_mean_of_shares_differs_from_share_of_sums(spark, tmp_path):
-    data = one_month(tmp_path, [(BUILDING, 10, 5), (BUILDING, 1000, 100)])
-    assert rows_of(reports.sector_benchmark(spark, data)) == [("Building", 2, 30.0, 10.0, 50.0)]
-    assert rows_of(reports.workforce_by_sector(spark, data)) == [("Building", 1010, 105, 905, 10.4)]
+    data = one_month(tmp_path, [(CONSTRUCTION, 10, 5), (CONSTRUCTION, 1000, 100)])
+    assert rows_of(reports.sector_benchmark(spark, data)) == [("Construction", 2, 30.0, 10.0, 50.0)]
+    workforce = reports.workforce_by_sector(spark, data)
+    assert rows_of(workforce) == [("Construction", 1010, 105, 905, 10.4)]
     assert rows_of(reports.sector_noncompliance(spark, data)) == []
-    assert rows_of(reports.sector_compliance_rate(spark, data)) == [("Building", 2, 2, 100.0)]
+    assert rows_of(reports.sector_compliance_rate(spark, data)) == [("Construction", 2, 2, 100.0)]
 
 
 def test_a_tie_for_last_place_goes_to_the_lower_id(spark, tmp_path):
-    data = one_month(tmp_path, [(BUILDING, total, 0) for total in (5, 5, 9, 8, 7, 6)])
+    data = one_month(tmp_path, [(CONSTRUCTION, total, 0) for total in (5, 5, 9, 8, 7, 6)])
     assert rows_of(reports.largest_employers(spark, data), "company_id") == [
         (i,) for i in (2, 3, 4, 5, 0)
     ]

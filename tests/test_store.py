@@ -1,5 +1,6 @@
 """Releases, upserts and the files they leave."""
 
+import tempfile
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -147,7 +148,21 @@ def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
     assert outside.count() == 3
 
 
+def session_without_checkpoint_dir(master):
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
 def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session_without_checkpoint_dir("yarn"))
+
+
+def test_a_local_session_gets_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    session = session_without_checkpoint_dir("local[2]")
+    assert Path(shared_folder(session)).parent == tmp_path
+    assert shared_folder(session) == shared_folder(session)

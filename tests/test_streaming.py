@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from pathlib import Path
+from threading import current_thread, main_thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -63,21 +64,21 @@ def test_a_job_survives_stops_before_and_after_publishing(
     spark, awkward_dir, store_dir, monkeypatch, job
 ):
     publish = Store.publish
-
-    def stop_before(store):
-        if store.release == 1:
+    # The first batch goes through. The second is stopped unpublished, and its retry is stopped
+    # after publishing but before Spark records it, so that it is delivered a third time.
+    fates = iter([["publish"], ["stop"], ["publish", "stop"]])
+
+    def publish_or_stop(store):
+        fate = ["publish"] if current_thread() is main_thread() else next(fates, ["publish"])
+        if "publish" in fate:
+            publish(store)
+        if "stop" in fate:
             raise RuntimeError("stopped")
-        publish(store)
-
-    def stop_after(store):
-        publish(store)
-        raise RuntimeError("stopped")
 
-    for stopping in (stop_before, stop_after):
-        monkeypatch.setattr(Store, "publish", stopping)
+    monkeypatch.setattr(Store, "publish", publish_or_stop)
+    for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped"):
             job(spark, awkward_dir, store_dir, batches=2)
-    monkeypatch.undo()
     result = job(spark, awkward_dir, store_dir, batches=2)
     assert_same_table(result.toArrow(), run_sql(awkward_dir, statement_of(job)))
 

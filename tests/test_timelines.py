@@ -6,10 +6,10 @@ import pytest
 
 from quotawatch.plans import audits, rules, trends
 from tests.support import (
-    BUILDING,
+    CONSTRUCTION,
     DEC,
     JAN,
-    SHOPS,
+    RETAIL,
     company,
     filing,
     rows_of,
@@ -42,8 +42,8 @@ def test_a_skipped_month_ends_a_spell_without_a_recovery(spark, ups_and_downs):
         (1, month(8), month(8), 1, 0, False, False),
     ]
     assert sorted_rows(trends.recovery_curve(spark, ups_and_downs)) == [
-        (BUILDING, 1, 3, 0, 1.0),
-        (BUILDING, 2, 1, 1, 0.0),
+        (CONSTRUCTION, 1, 3, 0, 1.0),
+        (CONSTRUCTION, 2, 1, 1, 0.0),
     ]
 
 
@@ -112,7 +112,7 @@ def test_what_moved_a_band(spark, tmp_path):
     data = write_inputs(tmp_path, companies=map(company, later), headcounts=filings)
     causes = sorted_rows(trends.band_change_causes(spark, data), "company_id", "cause")
     assert causes == [(1, "saudi"), (2, "expat"), (3, "either"), (4, "both")]
-    assert rows_of(trends.job_flows(spark, data)) == [(BUILDING, month(2), 5, 3, 5, 28, 2, 2)]
+    assert rows_of(trends.job_flows(spark, data)) == [(CONSTRUCTION, month(2), 5, 3, 5, 28, 2, 2)]
 
 
 def test_the_revision_in_force_is_the_latest_that_applies(spark, tmp_path):
@@ -122,11 +122,11 @@ def test_the_revision_in_force_is_the_latest_that_applies(spark, tmp_path):
         companies=[company(1, size="Small")],
         headcounts=history(1, *[12] * 5),
         threshold_revisions=[
-            (9, BUILDING, "Small", month(2), *strict),
-            (2, BUILDING, None, month(3), *strict),
-            (3, BUILDING, "Large", month(4), *strict),
-            (4, BUILDING, "Small", month(5), *strict),
-            (5, BUILDING, None, month(5), *strict),
+            (9, CONSTRUCTION, "Small", month(2), *strict),
+            (2, CONSTRUCTION, None, month(3), *strict),
+            (3, CONSTRUCTION, "Large", month(4), *strict),
+            (4, CONSTRUCTION, "Small", month(5), *strict),
+            (5, CONSTRUCTION, None, month(5), *strict),
         ],
     )
     changed = rules.reband_under_revisions(spark, data)
@@ -147,11 +147,11 @@ def test_a_sector_change_counts_from_its_own_month(spark, tmp_path):
         companies=[company(1)],
         headcounts=history(1, *[12] * 4),
         company_updates=[
-            move(1, SHOPS, datetime(2023, 2, 28, 23, 59, 59)),
+            move(1, RETAIL, datetime(2023, 2, 28, 23, 59, 59)),
             move(2, 99, datetime(2023, 3, 5)),
-            move(3, BUILDING, datetime(2023, 4, 1)),
+            move(3, CONSTRUCTION, datetime(2023, 4, 1)),
         ],
     )
     assert sorted_rows(rules.reband_by_sector_history(spark, data)) == [
-        (1, month(n), BUILDING, SHOPS, "Green", "Red") for n in (2, 3)
+        (1, month(n), CONSTRUCTION, RETAIL, "Green", "Red") for n in (2, 3)
     ]
