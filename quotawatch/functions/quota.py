@@ -63,8 +63,8 @@ def band_of(ratio: Column, rules: Column | None = None, platinum: float = PLATIN
 
 def band_rank(band: Column | str = "band") -> Column:
     """1 for Platinum down to 5 for Red; null for any other label."""
-    rank = F.array_position(F.lit(list(BANDS)), _column(band))
-    return F.nullif(rank, F.lit(0))
+    ranks = F.sequence(F.lit(1), F.lit(len(BANDS)).cast("bigint"))
+    return F.map_from_arrays(F.lit(list(BANDS)), ranks)[_column(band)]
 
 
 def band_named(rank: Column) -> Column:

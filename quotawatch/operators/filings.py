@@ -49,25 +49,26 @@ def look_up_register(
 
 def screen_filings(headcounts: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each distinct filing, whole, with the first ``reason`` to reject it; null if it is valid."""
-    return _with_reason(headcounts, companies, sectors).distinct()
+    hot = hot_keys(headcounts, "company_id")
+    looked_up = look_up_register(headcounts.distinct(), companies, sectors, hot)
+    return looked_up.select(*headcounts.columns, _reason())
 
 
 def rejected_filings(headcounts: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
     """The rows of ``screen_filings`` that have a reason."""
-    screened = _with_reason(headcounts, companies, sectors)
-    return screened.where(F.col("reason").isNotNull()).distinct()
+    looked_up = look_up_register(headcounts, companies, sectors)
+    return looked_up.select(*headcounts.columns, _reason()).dropna(subset="reason").distinct()
 
 
-def _with_reason(headcounts: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
+def _reason() -> Column:
     lacks_value = F.greatest(*[F.col(name).isNull() for name in SNAPSHOT_KEY + HEADCOUNTS])
-    reason = (
+    return (
         F.when(lacks_value, "missing_value")
         .when(~is_first_of_month(), "bad_month")
         .when(~counts_make_sense(), "bad_counts")
         .otherwise(F.col("register_fault"))
+        .alias("reason")
     )
-    looked_up = look_up_register(headcounts, companies, sectors)
-    return looked_up.select(*headcounts.columns, reason.alias("reason"))
 
 
 def classify_filings(headcounts: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:

@@ -65,12 +65,13 @@ def band_change_causes(snapshots: DataFrame) -> DataFrame:
         ratio = F.try_divide(saudi, F.col(saudi).cast("double") + F.col(expat))
         return (previous_rank - band_rank(band_of(ratio))) * bands_gained > 0
 
-    by_saudi = would_move("now.saudi", "before.expat")
-    by_expat = would_move("before.saudi", "now.expat")
+    by_saudi, by_expat = F.col("by_saudi"), F.col("by_expat")
     cause = F.when(by_saudi & by_expat, "either").when(by_saudi, "saudi").when(by_expat, "expat")
     return (
         _monthly_steps(snapshots)
         .where(F.col("band") != F.col("before.band"))
+        .withColumn("by_saudi", would_move("now.saudi", "before.expat"))
+        .withColumn("by_expat", would_move("before.saudi", "now.expat"))
         .select(
             *SNAPSHOT_KEY,
             F.col("before.band").alias("prev_band"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotawatch.database import pending_replacements, storable
 from quotawatch.functions.aggregates import weighted_percent
-from quotawatch.functions.quota import band_rank, is_below_green, is_compliant
+from quotawatch.functions.quota import band_named, band_rank, is_below_green, is_compliant
 from quotawatch.operators.filings import look_up_register, rejected_filings
 from quotawatch.operators.latest import latest_per
 from quotawatch.operators.snapshots import (
@@ -173,30 +173,36 @@ class DowngradeAlerts(RegisterJob):
 
 def _alert_events(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The alerts that differ once ``incoming`` is laid over the ``stored`` months around it."""
-    both = stored.withColumn("stored_band", F.col("band")).unionByName(
+    both = stored.withColumn("stored_rank", band_rank()).unionByName(
         incoming, allowMissingColumns=True
     )
     # A company has two rows per month at most, so one shuffle serves the grouping and the window.
-    bands = (
-        both.repartition("company_id")
+    ranks = (
+        both.withColumn("rank", band_rank())
+        .repartition("company_id")
         .groupBy(SNAPSHOT_KEY)
         .agg(
-            F.max("stored_band").alias("before"),
-            F.max_by("band", F.struct(FILING_ORDER)).alias("after"),
+            F.max("stored_rank").alias("old"),
+            F.max_by("rank", F.struct(FILING_ORDER)).alias("new"),
         )
+        .withColumns({f"{side}_before": in_adjacent_month(side, -1) for side in ("old", "new")})
     )
 
-    def alert(band: str) -> Column:
-        previous = in_adjacent_month(band, -1)
-        fell = band_rank(band) > band_rank(previous)
-        return F.when(fell, F.struct(previous.alias("prev_band"), F.col(band).alias("band")))
+    def fall(side: str) -> Column:
+        before, after = F.col(f"{side}_before"), F.col(side)
+        return F.when(after > before, F.struct(before.alias("before"), after.alias("after")))
 
-    before, after = F.col("alert_before"), F.col("alert_after")
-    event = F.when(before.isNull(), "raised").when(after.isNull(), "withdrawn").otherwise("changed")
+    old, new = fall("old"), fall("new")
+    event = F.when(old.isNull(), "raised").when(new.isNull(), "withdrawn").otherwise("changed")
     return (
-        bands.withColumns({"alert_before": alert("before"), "alert_after": alert("after")})
-        .where(~before.eqNullSafe(after))
-        .select(event.alias("event"), *SNAPSHOT_KEY, F.inline(F.array(F.coalesce(after, before))))
-        .withColumn("bands_lost", band_rank("band") - band_rank("prev_band"))
+        ranks.where(~old.eqNullSafe(new))
+        .withColumns({"event": event, "fall": F.coalesce(new, old)})
+        .select(
+            "event",
+            *SNAPSHOT_KEY,
+            band_named(F.col("fall.before")).alias("prev_band"),
+            band_named(F.col("fall.after")).alias("band"),
+            (F.col("fall.after") - F.col("fall.before")).alias("bands_lost"),
+        )
         .withColumn("lost_compliance", is_compliant("prev_band") & is_below_green("band"))
     )

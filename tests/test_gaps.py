@@ -1,7 +1,5 @@
 """The closed formulas for margins and routes, against trying one person at a time."""
 
-from fractions import Fraction
-
 import pytest
 
 from quotawatch.functions.quota import BANDS
@@ -9,8 +7,9 @@ from quotawatch.plans import gaps
 from tests.awkward import SECTORS
 from tests.support import DEC, company, filing, rows_of, sorted_rows, write_inputs
 
+# In ten-thousandths, best band first.
 FLOORS = {
-    sector_id: [Fraction(str(floor)) for floor in (0.4, high_green, green, yellow, 0)]
+    sector_id: [round(floor * 10_000) for floor in (0.4, high_green, green, yellow, 0)]
     for sector_id, _, _, yellow, green, high_green in SECTORS
 }
 CASES = [
@@ -32,8 +31,12 @@ def every_case(tmp_path_factory):
     )
 
 
+def reaches(floor, total, saudi):
+    return saudi * 10_000 >= floor * total
+
+
 def band(sector_id, total, saudi):
-    return next(b for b, floor in zip(BANDS, FLOORS[sector_id]) if saudi >= floor * total)
+    return next(b for b, floor in zip(BANDS, FLOORS[sector_id]) if reaches(floor, total, saudi))
 
 
 def fewest(works, below=FAR_ENOUGH):
@@ -51,9 +54,9 @@ def margins(sector_id, total, saudi):
 def routes(sector_id, total, saudi):
     green = FLOORS[sector_id][2]
     return (
-        fewest(lambda k: saudi + k >= green * total),
-        fewest(lambda k: saudi + k >= green * (total + k)),
-        fewest(lambda k: saudi >= green * (total - k), below=min(total, total - saudi + 1)),
+        fewest(lambda k: reaches(green, total, saudi + k)),
+        fewest(lambda k: reaches(green, total + k, saudi + k)),
+        fewest(lambda k: reaches(green, total - k, saudi), below=min(total, total - saudi + 1)),
     )
 
 

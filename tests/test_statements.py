@@ -1,10 +1,12 @@
 """Every job gives what its plain SQL statement gives."""
 
+from functools import partial
 from inspect import signature
 
 import pytest
 
 from quotawatch.cli import all_jobs
+from quotawatch.session import concurrently
 from quotawatch.statements import statement_of
 from tests.support import assert_same_table, run_sql
 
@@ -17,13 +19,31 @@ UNSTATED = [
 ]
 
 
-@pytest.mark.parametrize("inputs", ["small_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, request, name, inputs):
-    data_dir = request.getfixturevalue(inputs)
-    expected = run_sql(data_dir, statement_of(JOBS[name]))
-    assert expected.num_rows or inputs == "empty_dir"
-    assert_same_table(JOBS[name](spark, data_dir).toArrow(), expected)
+@pytest.fixture(scope="module")
+def inputs(small_dir, awkward_dir, empty_dir):
+    return {"sample": small_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module", params=STATED)
+def job(request):
+    return JOBS[request.param]
+
+
+@pytest.fixture(scope="module")
+def results(spark, inputs, job):
+    """A job's result on each set of inputs. The runs are small, so they go side by side."""
+
+    def run(data_dir):
+        return job(spark, data_dir).toArrow()
+
+    return dict(zip(inputs, concurrently(spark, *[partial(run, path) for path in inputs.values()])))
+
+
+@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
+def test_job_matches_its_statement(inputs, job, results, kind):
+    expected = run_sql(inputs[kind], statement_of(job))
+    assert expected.num_rows or kind == "empty"
+    assert_same_table(results[kind], expected)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
