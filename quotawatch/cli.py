@@ -16,7 +16,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from quotawatch import plans
-from quotawatch.session import build_session
+from quotawatch.session import build_session, size_shuffles
+from quotawatch.sources.files import Location
 from quotawatch.streaming import jobs as live_jobs
 
 Job = Callable[..., DataFrame]
@@ -75,7 +76,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, master, show, save = map(options.pop, ("job", "master", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quotawatch").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
+    spark = build_session(master)
+    size_shuffles(spark, Location(spark, options.get("data_dir") or options["store_dir"]).size())
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
     else:

@@ -55,7 +55,7 @@ def screen_filings(headcounts: DataFrame, companies: DataFrame, sectors: DataFra
 
 
 def rejected_filings(headcounts: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
-    """The rows of ``screen_filings`` that have a reason."""
+    """The rows of ``screen_filings`` that have a reason. Only these are searched for copies."""
     looked_up = look_up_register(headcounts, companies, sectors)
     return looked_up.select(*headcounts.columns, _reason()).dropna(subset="reason").distinct()
 

@@ -29,6 +29,10 @@ SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 6
 
+# Filings take three to four times as much room in memory as in Parquet.
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +44,18 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions for inputs of some size, unless the user has.
+
+    Spark's default of 200 is too many for a laptop, and far too few for terabytes. Where a job
+    needs fewer than this gives, adaptive execution merges them.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        wanted = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(setting, max(wanted, spark.sparkContext.defaultParallelism))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

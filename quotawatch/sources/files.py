@@ -25,6 +25,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._handle).isDirectory()
 
+    def size(self) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def stamp(self) -> str:
         """A label that changes whenever the file is rewritten."""
         status = self._system.getFileStatus(self._handle)

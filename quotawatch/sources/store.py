@@ -74,13 +74,17 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, root or scratch_folder(spark, "store"))
-        self.release = 0
         self._releases = self.root / "releases"
-        self._folders: dict[str, list[str]] = {}
         self._last_listed: dict[OwnFolder, int] = {}
+        self.reopen()
+
+    def reopen(self) -> None:
+        """Move to the latest release, and forget any writes that were not published."""
+        latest = {"release": 0, "tables": {}}
         if published := self._releases.names():
             latest = json.loads((self._releases / published[-1]).read_text())
-            self.release, self._folders = latest["release"], latest["tables"]
+        self.release: int = latest["release"]
+        self._folders: dict[str, list[str]] = latest["tables"]
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._folders

@@ -2,34 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotawatch.functions.arithmetic import div
+from quotawatch.functions.months import month_of
+from quotawatch.operators.bursts import grown_bursts, standing_bursts
 from quotawatch.operators.filings import intake_by_day
 from quotawatch.operators.snapshots import FILING_ORDER, HEADCOUNTS, SNAPSHOT_KEY
 from quotawatch.session import concurrently
 from quotawatch.sources.scratch import materialize
 from quotawatch.sources.store import Table
 from quotawatch.streaming.runner import LiveJob, RegisterJob
-from quotawatch.streaming.state import add_up, seen_filings, unseen_filings
+from quotawatch.streaming.state import add_up, unseen_filings
 
 DAILY_INTAKE = Table(
     "daily_intake",
     "filing_day DATE, num_filings BIGINT, num_valid BIGINT, num_rejected BIGINT, num_late BIGINT",
 )
 
-FILING_RUNS = Table(
-    "filing_runs",
-    "company_id BIGINT, filed_month DATE, first_filed_at TIMESTAMP_NTZ, "
-    "last_filed_at TIMESTAMP_NTZ, num_filings BIGINT, min_saudi BIGINT, max_saudi BIGINT",
+COUNTED_FILINGS = Table(
+    "counted_filings", "filing_id BIGINT, filed_month DATE", partition_by="filed_month"
+)
+
+TIMED_FILINGS = Table(
+    "timed_filings",
+    "filing_id BIGINT, company_id BIGINT, saudi_headcount BIGINT, filed_at TIMESTAMP_NTZ, "
+    "filed_month DATE",
     partition_by="filed_month",
 )
 
+BURST_LOG = Table(
+    "burst_log",
+    "company_id BIGINT, first_filed_at TIMESTAMP_NTZ, last_filed_at TIMESTAMP_NTZ, "
+    "num_filings BIGINT, min_saudi BIGINT, max_saudi BIGINT",
+)
+
 
 class FilingIntake(RegisterJob):
     """Keeps the number of filings per day: all, valid, rejected and late. Copies count once."""
@@ -37,14 +47,14 @@ class FilingIntake(RegisterJob):
     name = "filing_intake"
 
     def absorb(self, batch: DataFrame) -> None:
-        store, seen = self.store, seen_filings(self.name)
+        store = self.store
         filings = batch.select(*SNAPSHOT_KEY, *HEADCOUNTS, *FILING_ORDER)
-        unseen = materialize(unseen_filings(store, seen, filings))
+        unseen = materialize(unseen_filings(store, COUNTED_FILINGS, filings))
         counts = intake_by_day(unseen, self.companies, self.sectors)
         totals = add_up("filing_day", counts, store.read(DAILY_INTAKE))
         concurrently(
             store.spark,
-            lambda: store.append(seen, unseen),
+            lambda: store.append(COUNTED_FILINGS, unseen),
             lambda: store.replace(DAILY_INTAKE, totals),
         )
 
@@ -56,9 +66,8 @@ class FilingIntake(RegisterJob):
 class RefilingBursts(LiveJob):
     """Finds runs of two or more filings by one company with at most ``gap`` between neighbours.
 
-    Filings in the same ``gap``-long slot of the clock always share a burst, so each batch is
-    stored as one summary per company and slot. A company that files all day thus leaves a few
-    dozen rows a day. Summaries are chained when read, which lets a late filing join two bursts.
+    Each batch logs the bursts that it started, extended or joined, so other systems can follow the
+    log as it grows. The result leaves out the entries that a later, longer one took in.
     """
 
     gap: timedelta = timedelta(minutes=30)
@@ -66,47 +75,19 @@ class RefilingBursts(LiveJob):
     name = "refiling_bursts"
 
     def absorb(self, batch: DataFrame) -> None:
-        store, seen = self.store, seen_filings(self.name)
-        filings = batch.dropna(subset="company_id").select(
-            "company_id", "saudi_headcount", *FILING_ORDER
-        )
-        unseen = materialize(unseen_filings(store, seen, filings))
-        single = unseen.select(
-            "company_id",
-            "filed_month",
-            F.col("filed_at").alias("first_filed_at"),
-            F.col("filed_at").alias("last_filed_at"),
-            F.lit(1).alias("num_filings"),
-            F.col("saudi_headcount").alias("min_saudi"),
-            F.col("saudi_headcount").alias("max_saudi"),
-        )
+        store = self.store
+        attributed = batch.dropna(subset="company_id")
+        filings = attributed.select("company_id", "saudi_headcount", *FILING_ORDER)
+        unseen = materialize(unseen_filings(store, TIMED_FILINGS, filings))
+        reach = F.array([month_of(F.col("filed_at") + F.lit(way * self.gap)) for way in (-1, 0, 1)])
+        months = unseen.select(F.explode(reach).alias("filed_month"))
+        earlier = store.read(TIMED_FILINGS, store.partitions_touched(TIMED_FILINGS, months))
+        grown = grown_bursts(unseen, earlier, store.read(BURST_LOG), self.gap)
         concurrently(
             store.spark,
-            lambda: store.append(seen, unseen),
-            lambda: store.append(FILING_RUNS, self._per_slot(single)),
+            lambda: store.append(TIMED_FILINGS, unseen),
+            lambda: store.append(BURST_LOG, grown),
         )
 
     def result(self) -> DataFrame:
-        slots = self._per_slot(self.store.read(FILING_RUNS))
-        timeline = Window.partitionBy("company_id").orderBy("first_filed_at")
-        pause = F.col("first_filed_at") - F.lag("last_filed_at").over(timeline)
-        chained = slots.withColumn("after_pause", pause > F.lit(self.gap)).withColumn(
-            "burst", F.count_if("after_pause").over(timeline)
-        )
-        bursts = _merge_runs(chained, ["company_id", "burst"])
-        return bursts.where(F.col("num_filings") >= 2).drop("burst")
-
-    def _per_slot(self, runs: DataFrame) -> DataFrame:
-        into_month = F.col("first_filed_at") - F.col("filed_month").cast("timestamp_ntz")
-        slotted = runs.withColumn("slot", div(into_month, F.lit(self.gap)))
-        return _merge_runs(slotted, ["company_id", "filed_month", "slot"])
-
-
-def _merge_runs(runs: DataFrame, key: Sequence[str]) -> DataFrame:
-    return runs.groupBy(*key).agg(
-        F.min("first_filed_at").alias("first_filed_at"),
-        F.max("last_filed_at").alias("last_filed_at"),
-        F.sum("num_filings").alias("num_filings"),
-        F.min("min_saudi").alias("min_saudi"),
-        F.max("max_saudi").alias("max_saudi"),
-    )
+        return standing_bursts(self.store.read(BURST_LOG))

@@ -61,6 +61,8 @@ def start(job: LiveJob, stream: DataFrame, every: str | None = None) -> Streamin
             job.absorb(batch)
         job.store.publish()
 
+    # An earlier run of the same job object may have failed with half a batch written.
+    job.store.reopen()
     writer = (
         job.open(stream)
         .writeStream.outputMode("update")

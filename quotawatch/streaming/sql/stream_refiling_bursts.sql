@@ -5,8 +5,7 @@ WITH filings AS (
 )
 SELECT company_id, min(filed_at) AS first_filed_at, max(filed_at) AS last_filed_at,
        count(*) AS num_filings, min(saudi_headcount) AS min_saudi, max(saudi_headcount) AS max_saudi
-FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY company_id ORDER BY filed_at)
-                    AS burst
+FROM (SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY company_id ORDER BY filed_at) AS burst
       FROM filings)
 GROUP BY company_id, burst
 HAVING count(*) >= 2

@@ -18,12 +18,6 @@ def add_up(key: str, amounts: DataFrame, *earlier_totals: DataFrame) -> DataFram
     return rows.groupBy(key).agg(*sums)
 
 
-def seen_filings(job_name: str) -> Table:
-    """The ids of the filings that a job has counted, by the month in which they were filed."""
-    schema = "filing_id BIGINT, filed_month DATE"
-    return Table(f"{job_name}_seen_filings", schema, partition_by="filed_month")
-
-
 def unseen_filings(store: Store, seen: Table, batch: DataFrame) -> DataFrame:
     """One row, with its ``filed_month``, per filing of the batch that is not in ``seen``.
 

@@ -12,6 +12,7 @@ from quotawatch.database import read_tables
 from quotawatch.operators import reports, skew
 from quotawatch.operators.ordering import running_totals
 from quotawatch.plans import preparation
+from quotawatch.session import size_shuffles
 from quotawatch.sources.store import Store
 from quotawatch.statements import statement_of
 from tests.support import DEC, assert_same_table, executed_plan, frame, run_sql, sorted_rows
@@ -104,3 +105,12 @@ def test_running_totals_equal_a_plain_window(spark, as_if_large, within):
         F.sum("amount").over(group),
     )
     assert sorted_rows(found, "id", "rank", "total", "total_final") == sorted_rows(expected)
+
+
+def test_shuffles_are_sized_to_the_input_unless_the_user_did(spark):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    size_shuffles(session, 2**40)
+    assert session.conf.get(setting) == "8"
+    session.conf.unset(setting)
+    size_shuffles(session, 2**40)
+    assert session.conf.get(setting) == "16384"

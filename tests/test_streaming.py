@@ -1,5 +1,6 @@
 """Live jobs, one delivery at a time, with stops in between and in the middle of a batch."""
 
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 from threading import current_thread, main_thread
@@ -15,6 +16,7 @@ from quotawatch.sources.tables import QUARANTINED_FILINGS, QUARANTINED_LINES
 from quotawatch.statements import statement_of
 from quotawatch.streaming import jobs, runner
 from quotawatch.streaming.boards import HireGapBoard
+from quotawatch.streaming.monitors import FilingIntake
 from quotawatch.streaming.snapshots import ALERT_EVENTS
 from tests.support import (
     DEC,
@@ -89,6 +91,30 @@ def test_a_job_survives_stops_before_and_after_publishing(
         assert_same_table(quarantined.toArrow(), faulty)
 
 
+def test_a_restarted_job_forgets_the_half_of_a_batch_that_it_wrote(
+    spark, feed, store_dir, monkeypatch
+):
+    data = feed.deliver(filing(1, DEC, 10, 1))
+    job = FilingIntake(Store(spark, store_dir), *read_register(spark, data))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(Store, "replace")
+        runner.catch_up(job, data, batches=1)
+    assert rows_of(runner.catch_up(job, data, batches=1), "num_filings") == [(1,)]
+
+
+def test_bursts_are_the_same_in_however_many_pieces_they_arrive(spark, feed, store_dir):
+    rng = random.Random(10)
+    filings = [
+        filing(rng.choice([1, 1, 2, 3]), DEC, 9, number, in_march(1) + timedelta(minutes=minutes))
+        for number, minutes in enumerate(rng.choices(range(-1500, 1500, 5), k=400))
+    ]
+    for _ in range(6):
+        feed.deliver(*rng.sample(filings, 110))
+    job = jobs.stream_refiling_bursts
+    result = job(spark, feed.data_dir, store_dir, batches=6)
+    assert_same_table(result.toArrow(), run_sql(feed.data_dir, statement_of(job)))
+
+
 def test_a_single_file_is_read_in_several_batches_and_only_once(spark, tmp_path, store_dir):
     filings = [filing(1, DEC, 10, 1, in_march(day)) for day in range(1, 25)]
     data = write_inputs(tmp_path, companies=[company(1)], headcounts=filings)
