@@ -22,7 +22,7 @@ def estimate_effects(snapshots: DataFrame, revisions: DataFrame, months: int) ->
     treats companies as independent, so it leaves out shocks to a whole sector. ``overlaps`` warns
     that another revision reached the governed companies within the same months.
 
-    The figures are null, with no companies, for a revision that cannot be judged: it was replaced
+    The figures are null, with no companies, for a revision that cannot be assessed: it was replaced
     before it applied, or has no snapshots on both sides, or nothing to be compared with.
     """
     cells = materialize(_with_exposure(_changes_by_cell(snapshots, months), revisions, months))

@@ -1,11 +1,10 @@
-"""Judging filings one by one, superseded and faulty ones included."""
+"""Checking filings one by one, superseded and faulty ones included."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotawatch.functions.aggregates import sum_or_zero
 from quotawatch.functions.months import month_number, month_of
 from quotawatch.functions.quota import (
     band_of,
@@ -167,7 +166,7 @@ def restatement_audit(restated: DataFrame) -> DataFrame:
         F.count_if(bands_gained > 0).alias("num_band_raised"),
         F.count_if(bands_gained < 0).alias("num_band_lowered"),
         F.count_if(became_compliant).alias("num_became_compliant"),
-        sum_or_zero(F.col("saudi_headcount") - F.col("original_saudi")).alias("net_saudi_change"),
+        F.sum(F.col("saudi_headcount") - F.col("original_saudi")).alias("net_saudi_change"),
     )
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -33,6 +34,8 @@ MAX_CONCURRENT_ACTIONS = 6
 INPUT_BYTES_PER_PARTITION = 64 * 2**20
 MAX_SHUFFLE_PARTITIONS = 200_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,10 +53,26 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     Spark's default of 200 is too many for a laptop, and far too few for terabytes. Where a job
     needs fewer than this gives, adaptive execution merges them.
     """
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is None:
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         wanted = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
-        spark.conf.set(setting, max(wanted, spark.sparkContext.defaultParallelism))
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Give streams started in the block a shuffle partition per core, unless the user chose.
+
+    Adaptive execution cannot merge the partitions of streaming state, and every batch commits
+    each of them.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

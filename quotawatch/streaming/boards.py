@@ -20,14 +20,14 @@ from quotawatch.operators.snapshots import (
 )
 from quotawatch.sources.scratch import materialize
 from quotawatch.sources.store import Table
-from quotawatch.streaming.runner import RegisterJob
+from quotawatch.streaming.runner import JobWithRegister
 
 HIRE_GAP_BOARD = Table(
     "hire_gap_board", "company_id BIGINT, snapshot_month DATE, band STRING, hire_gap BIGINT"
 )
 
 
-class HireGapBoard(RegisterJob):
+class HireGapBoard(JobWithRegister):
     """Lists the companies whose newest snapshot is below Green, with the hires each needs.
 
     Spark's state store holds the newest filing of each company, and hands on just the companies
@@ -57,7 +57,7 @@ class HireGapBoard(RegisterJob):
 
 
 @dataclass
-class OverdueFilers(RegisterJob):
+class OverdueFilers(JobWithRegister):
     """Lists the registered companies that have not filed validly for ``month``.
 
     The list starts with every company of a known sector. ``last_month`` is the latest earlier

@@ -15,7 +15,7 @@ from quotawatch.operators.snapshots import FILING_ORDER, HEADCOUNTS, SNAPSHOT_KE
 from quotawatch.session import concurrently
 from quotawatch.sources.scratch import materialize
 from quotawatch.sources.store import Table
-from quotawatch.streaming.runner import LiveJob, RegisterJob
+from quotawatch.streaming.runner import JobWithRegister, LiveJob
 from quotawatch.streaming.state import add_up, unseen_filings
 
 DAILY_INTAKE = Table(
@@ -41,7 +41,7 @@ BURST_LOG = Table(
 )
 
 
-class FilingIntake(RegisterJob):
+class FilingIntake(JobWithRegister):
     """Keeps the number of filings per day: all, valid, rejected and late. Copies count once."""
 
     name = "filing_intake"

@@ -10,6 +10,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotawatch.session import partition_per_core
 from quotawatch.sources.files import Location
 from quotawatch.sources.inputs import SCHEMAS, input_path, read_input
 from quotawatch.sources.scratch import scratch_scope
@@ -42,7 +43,7 @@ class LiveJob(ABC):
 
 
 @dataclass
-class RegisterJob(LiveJob, ABC):
+class JobWithRegister(LiveJob, ABC):
     """A live job that checks its stream against a register that does not change."""
 
     companies: DataFrame
@@ -69,9 +70,9 @@ def start(job: LiveJob, stream: DataFrame, every: str | None = None) -> Streamin
         .option("checkpointLocation", (job.store.root / "checkpoints" / job.name).path)
         .foreachBatch(absorb_and_publish)
     )
-    if every:
-        return writer.trigger(processingTime=every).start()
-    return writer.trigger(availableNow=True).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with partition_per_core(stream.sparkSession):
+        return writer.trigger(**trigger).start()
 
 
 def catch_up(job: LiveJob, data_dir: str, batches: int) -> DataFrame:

@@ -24,7 +24,7 @@ from quotawatch.sources.inputs import COUNTS
 from quotawatch.sources.scratch import materialize
 from quotawatch.sources.store import Table
 from quotawatch.sources.tables import QUARANTINED_FILINGS, QUARANTINED_LINES, SNAPSHOTS
-from quotawatch.streaming.runner import RegisterJob
+from quotawatch.streaming.runner import JobWithRegister
 from quotawatch.streaming.state import add_up
 
 UPLOAD_SNAPSHOTS = Table(
@@ -48,7 +48,7 @@ ALERT_EVENTS = Table(
 )
 
 
-class SnapshotUpsert(RegisterJob):
+class SnapshotUpsert(JobWithRegister):
     """Keeps the stored snapshots current, and quarantines the filings that are not valid."""
 
     name = "snapshot_upsert"
@@ -66,7 +66,7 @@ class SnapshotUpsert(RegisterJob):
         return snapshots.select(*SNAPSHOT_KEY, "filing_id", *HEADCOUNTS, "saudi_pct", "band")
 
 
-class UploadBands(RegisterJob):
+class UploadBands(JobWithRegister):
     """Bands uploaded lines, of which the last received stands, and quarantines the others raw."""
 
     name = "upload_bands"
@@ -94,7 +94,7 @@ class UploadBands(RegisterJob):
         return snapshots.select(*SNAPSHOT_KEY, "line_id", *HEADCOUNTS, "band")
 
 
-class MonthlyTrend(RegisterJob):
+class MonthlyTrend(JobWithRegister):
     """Keeps each month's totals. A correction takes back what the replaced snapshot added."""
 
     name = "monthly_trend"
@@ -143,7 +143,7 @@ def _contributions(snapshots: DataFrame, replacing: Column | None = None) -> Dat
     return snapshots.select("snapshot_month", *net)
 
 
-class DowngradeAlerts(RegisterJob):
+class DowngradeAlerts(JobWithRegister):
     """Logs an alert when a band is worse than the month before, and whenever that changes.
 
     A late filing for either month can raise, change or withdraw an alert. The log is only

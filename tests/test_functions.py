@@ -55,8 +55,8 @@ def test_scaling_is_exact_and_does_not_overflow(spark):
 
 def test_an_unknown_label_has_no_rank_and_is_not_compliant(spark):
     labels = frame(spark, [(band,) for band in (*quota.BANDS, "Purple", None)], "band STRING")
-    judged = labels.select(quota.band_rank(), quota.compliance_status(), quota.is_below_green())
-    assert rows_of(judged) == [
+    ranked = labels.select(quota.band_rank(), quota.compliance_status(), quota.is_below_green())
+    assert rows_of(ranked) == [
         (1, "Compliant", False),
         (2, "Compliant", False),
         (3, "Compliant", False),

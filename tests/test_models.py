@@ -273,8 +273,8 @@ def test_a_planted_revision_effect_is_found(spark, tmp_path):
     assert (overlapping.num_governed, overlapping.num_controls) == (120, 180)
     assert overlapping.overlaps and overlapping.effect_pp == pytest.approx(5.0, abs=0.15)
     assert idle.overlaps and idle.floor_change_pp == pytest.approx(-1.0)
-    for unjudged in (replaced, future):
-        assert (unjudged.num_governed, unjudged.effect_pp) == (0, None)
+    for unassessed in (replaced, future):
+        assert (unassessed.num_governed, unassessed.effect_pp) == (0, None)
 
 
 def test_open_ended_models_cope_with_awkward_rows(spark, awkward_dir):

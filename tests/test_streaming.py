@@ -189,6 +189,15 @@ def test_a_running_board_follows_each_company_s_newest_month(spark, feed, store_
         query.stop()
 
 
+def test_state_gets_a_partition_per_core_and_the_session_is_left_as_it_was(spark, feed, store_dir):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(setting)
+    jobs.stream_hire_gap_board(session, feed.deliver(filing(1, DEC, 100, 2)), store_dir)
+    partitions = list(Path(store_dir).glob("checkpoints/hire_gap_board/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert session.conf.get(setting, None) is None
+
+
 def test_live_jobs_carry_on_from_a_full_load(spark, feed, store_dir):
     data = feed.deliver(filing(1, DEC, 100, 5), filing(2, DEC, 100, 20))
     loading.build_database(spark, data, store_dir)
