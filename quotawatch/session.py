@@ -58,6 +58,19 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(_SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the user has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 @contextmanager
 def partition_per_core(spark: SparkSession) -> Iterator[None]:
     """Give streams started in the block a shuffle partition per core, unless the user chose.

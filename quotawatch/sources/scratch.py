@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -49,7 +49,17 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def step_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts as long as the enclosing scope, or else the application."""
+    folder = Location(spark, shared_folder(spark)).add_folder("step")
+    if (made := _made_in_scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
+    return folder.path
+
+
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a DataFrame once, into a scratch table, and read it from there.
 
     This cuts the lineage and survives the loss of any executor. Spark also learns the true size,
@@ -57,16 +67,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     enclosing ``scratch_scope``, or else the application.
     """
     spark = frame.sparkSession
-    folder = Location(spark, shared_folder(spark)).add_folder("step")
-    if (made := _made_in_scope.get()) is None:
-        folder.remove_at_exit()
-    else:
-        made.append(folder)
-    path = f"{folder.path}/rows"
-    frame.write.parquet(path)
+    path = f"{step_folder(spark)}/rows"
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables it needed on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, compute())
+
+
 def materialize_counting(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """``materialize``, with the number of written rows, or of those that meet ``where``."""
     # An Observation would save the second job, but in Spark 4.1 it leaves the session, and with
