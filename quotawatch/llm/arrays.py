@@ -133,10 +133,11 @@ class Words(NamedTuple):
         bounds = np.append(np.stack([self.begins, self.ends], axis=1), len(self.data))
         return pack_bytes(self.data, bounds).take(np.arange(0, len(bounds) - 1, 2))
 
-    def hashes(self, seed: int = 0) -> np.ndarray:
+    def coded(self, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number among the distinct ones, and a 64-bit hash for each number."""
         coded = self.spellings().dictionary_encode()
-        distinct = [xxhash.xxh3_64_intdigest(word, seed) for word in as_objects(coded.dictionary)]
-        return np.array(distinct, np.uint64)[coded.indices.to_numpy()]
+        hashes = [xxhash.xxh3_64_intdigest(word, seed) for word in as_objects(coded.dictionary)]
+        return coded.indices.to_numpy(), np.array(hashes, np.uint64)
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:

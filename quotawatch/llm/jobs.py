@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quotawatch.llm import exact_dedup, language_id, mtree, packing, piece_codec
 from quotawatch.llm.inputs import read_table, text_or_empty
+from quotawatch.llm.jaccard_join import JaccardJoin
+from quotawatch.llm.substring_dedup import remove_repeated_words
+from quotawatch.llm.suffix_dedup import remove_repeated_bytes
 from quotawatch.llm.tokens import tokenizer_file
 
 SEQUENCE_TOKENS = 1024
@@ -20,6 +23,41 @@ def exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = Non
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"), index_dir)
 
 
+def near_copies(
+    spark: SparkSession, data_dir: str, threshold: float = 0.75, shingle_words: int = 5
+) -> DataFrame:
+    """Every document with the smallest id in its group of near copies."""
+    docs = read_table(spark, data_dir, "documents")
+    grouped = JaccardJoin(threshold, shingle_words).components(docs)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_words(spark: SparkSession, data_dir: str, min_words: int = 20) -> DataFrame:
+    """How many words of every document repeat earlier text, and a digest of the others."""
+    cleaned = remove_repeated_words(read_table(spark, data_dir, "documents"), min_words)
+    irregular_space = r"[\x09-\x0D][\x09-\x0D ]*| [\x09-\x0D ]+"
+    joined = F.trim(F.regexp_replace(text_or_empty(), irregular_space, " "))
+    spaces = F.octet_length("kept") - F.octet_length(F.replace("kept", F.lit(" ")))
+    num_kept = F.when(F.col("kept") == "", 0).otherwise(spaces + 1)
+    return cleaned.withColumn("kept", joined).select(
+        "doc_id",
+        (F.col("n_removed") + num_kept).alias("n_words"),
+        "n_removed",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
+    """How many bytes of every document repeat earlier text, and a digest of the others."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
