@@ -1,14 +1,13 @@
 """Encoding and decoding with a SentencePiece vocabulary, by batched Viterbi search.
 
-A text is encoded as the pieces with the highest total score. That is how unigram models are
-defined. A BPE model ranks its pieces instead of scoring them, so they are given the
-log-probabilities that Zipf's law implies for their ranks. Its ids then decode to the same text, but
-are not always the ones that merging would choose.
+A unigram model encodes a text as the pieces with the highest total score. A BPE model is searched
+in the same lattice, where its merge order forbids all steps but those that merging would take. In
+both cases the ids are those of the SentencePiece library, but for a literal U+2581, which is spelt
+out in bytes so that it does not come back as a space. User-defined symbols get no special standing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from quotawatch.llm import arrays
 from quotawatch.llm.inputs import text_or_empty
+from quotawatch.llm.merge_order import MergeOrder
 from quotawatch.llm.runtime import MEGABYTE, use_small_batches
 
 _SPACE_MARK = "▁"
@@ -38,7 +38,7 @@ class Vocabulary:
         self._normalizes = self._normalized(_PROBE) != " " * self.adds_space + _PROBE
         self.unknown_id = model.unk_id()
         self.fallback_ids = np.full(256, self.unknown_id, np.int32)
-        surfaces, ordinary = [], []
+        surfaces, ordinary = [], {}
         for number in range(model.get_piece_size()):
             piece = model.id_to_piece(number)
             if model.is_byte(number):
@@ -49,17 +49,21 @@ class Vocabulary:
             else:
                 surfaces.append(piece.replace(_SPACE_MARK, " ").encode())
                 if not model.is_unused(number):
-                    ordinary.append(number)
+                    ordinary[piece] = number
         self.surfaces = pa.array(surfaces, pa.large_binary())
-        self._index(np.array(ordinary, np.int32), np.array(model.get_score(ordinary)))
+        scores, self._merges = np.array(model.get_score(list(range(len(surfaces))))), None
+        # Whole numbers are the ranks of merges, not log-probabilities.
+        if (scores == scores.round()).all():
+            self._merges = MergeOrder(ordinary, scores)
+            ids, scores = np.flatnonzero(self._merges.can_form), np.zeros_like(scores)
+        else:
+            ids = np.array(list(ordinary.values()))
+        self._index(ids, scores[ids])
 
     def _normalized(self, text: str) -> str:
         return self._model.normalize(text).replace(_SPACE_MARK, " ")
 
     def _index(self, ids: np.ndarray, scores: np.ndarray) -> None:
-        if (scores == scores.round()).all():
-            rank = np.argsort(np.argsort(-scores, kind="stable")) + 1
-            scores = -np.log(rank * (1 / rank).sum())
         data, offsets = arrays.unpack_bytes(self.surfaces.take(ids))
         lengths, keys = np.diff(offsets), np.ones(len(ids), np.uint64)
         self.longest = int(lengths.max())
@@ -119,6 +123,8 @@ class Vocabulary:
             starts = slice(max(0, end + 1 - self.longest), end + 1)
             hashes[:, starts] = _extended(hashes[:, starts], words[:, end, None])
             found = arrays.find(self.keys, hashes[:, starts])
+            if self._merges:
+                self._forbid_steps(found, last_piece, starts.start)
             scores = self.scores[found]
             scores[:, -1] = np.maximum(scores[:, -1], self.fallback_score)
             scores += best[:, starts]
@@ -134,6 +140,13 @@ class Vocabulary:
             rows, ends = rows[ends >= 0], ends[ends >= 0]
         return chosen
 
+    def _forbid_steps(self, found: np.ndarray, last_piece: np.ndarray, first_start: int) -> None:
+        """Strike out the found pieces that merging would not leave after the piece before them."""
+        rows, columns = np.nonzero((found >= 0) & (first_start + np.arange(found.shape[1]) > 0))
+        before, pieces = last_piece[rows, first_start + columns - 1], self.ids[found[rows, columns]]
+        is_forbidden = ~self._merges.stay_apart(before, pieces)
+        found[rows[is_forbidden], columns[is_forbidden]] = -1
+
     def decode(self, sequences: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         ids = sequences.flatten().fill_null(self.unknown_id).to_numpy()
@@ -159,18 +172,16 @@ def encode(docs: DataFrame, model_path: str, output: str = "ids") -> DataFrame:
     """Add the piece ids of each whole ``text`` as ``output``, replacing any column of that name.
 
     A null or empty text has no ids. Bytes that no piece covers become byte pieces or, in a model
-    without those, the unknown id. Of equal scores, the longer last piece wins. Rows are encoded
-    each on its own, so other columns and repeated rows pass through.
+    without those, one unknown id each. Of equal scores, the longer last piece wins. Rows are
+    encoded each on its own, so other columns and repeated rows pass through.
     """
     use_small_batches(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    vocabulary = Vocabulary(Path(model_path).read_bytes())
 
     @F.arrow_udf("ARRAY<INT>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(model.value)
-        for texts in batches:
-            parts = arrays.bounded_slices(arrays.unpack_bytes(texts)[1], 4 * MEGABYTE)
-            yield pa.concat_arrays([vocabulary.encode(texts[rows]) for rows in parts])
+    def encoded(texts: pa.Array) -> pa.Array:
+        parts = arrays.bounded_slices(arrays.unpack_bytes(texts)[1], 4 * MEGABYTE)
+        return pa.concat_arrays([vocabulary.encode(texts[rows]) for rows in parts])
 
     return docs.withColumn(output, encoded(text_or_empty()))
 
@@ -185,10 +196,10 @@ def decode(
     and bytes that form no character become U+FFFD.
     """
     use_small_batches(rows.sparkSession)
-    model = rows.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    vocabulary = Vocabulary(Path(model_path).read_bytes())
 
     @F.arrow_udf("STRING")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(Vocabulary(model.value).decode, batches)
+    def decoded(sequences: pa.Array) -> pa.Array:
+        return vocabulary.decode(sequences)
 
     return rows.withColumn(output, decoded(ids))
