@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotawatch.llm import exact_dedup, language_id, mtree, packing, piece_codec
+from quotawatch.llm import chat_template, exact_dedup, language_id, mtree, packing, piece_codec
 from quotawatch.llm.inputs import read_table, text_or_empty
 from quotawatch.llm.jaccard_join import JaccardJoin
+from quotawatch.llm.reply_trees import best_branches, link_turns
 from quotawatch.llm.substring_dedup import remove_repeated_words
 from quotawatch.llm.suffix_dedup import remove_repeated_bytes
 from quotawatch.llm.tokens import tokenizer_file
@@ -18,6 +19,18 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans of its loss mask."""
+    branches = best_branches(link_turns(read_table(spark, data_dir, "conversations")))
+    return chat_template.format_chats(branches.select("conv_id", "turns"))
+
+
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every conversation as read back from its training text."""
+    audit = chat_template.audit_chats(training_chats(spark, data_dir))
+    return audit.drop("formatted", "loss_spans")
+
+
 def exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Every document with its group of equal texts, and whether it is the one that stays."""
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"), index_dir)
