@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, keep one row: that with the largest id."""
+    """Of texts that are equal but for the case of A to Z, keep one row, with the largest id."""
     return exact_dedup.drop_copies(docs)
 
 

@@ -26,7 +26,7 @@ from quotawatch.llm import arrays
 from quotawatch.llm.census import BLOCK_BYTES, Answers, Census, take_census
 from quotawatch.llm.inputs import IDENTITY, attach, identity, spare_name, text_or_empty
 from quotawatch.llm.prefix_filter import PrefixFilter
-from quotawatch.llm.runtime import parts_needed, spread, stage, total
+from quotawatch.llm.runtime import each_part, parts_needed, spread, stage, total
 from quotawatch.operators.graph import connected_groups
 from quotawatch.sources.scratch import materialize_result
 
@@ -225,8 +225,9 @@ class JaccardJoin:
             self._chunks(F.when(is_outsider, F.col("load"))).alias("outer"),
             self._chunks(F.when(~is_outsider, F.col("load"))).alias("inner"),
         )
-        own = F.when(is_outsider, spread(outer, "set_id")).otherwise(outer + spread(inner, "set_id"))
-        met = F.explode(F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1))
+        as_outsider, as_insider = spread(outer, "set_id"), outer + spread(inner, "set_id")
+        own = F.when(is_outsider, as_outsider).otherwise(as_insider)
+        met = each_part(F.when(is_outsider, outer + inner).otherwise(outer))
         chunked = visits.join(stage(counts.where(outer > 0)), "home").withColumn("own", own)
         tile = F.array("home", F.least("own", "met"), F.greatest("own", "met"))
         side = F.when(F.col("own") == F.col("met"), F.col("set_id")).otherwise(F.col("own"))
@@ -239,11 +240,14 @@ class JaccardJoin:
         def link(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("set_id")
             ids, sizes, sides = (tile[name].to_numpy() for name in ("set_id", "n_shingles", "side"))
-            groups = tile["group"].to_numpy() if "group" in tile.column_names else None
             search = PrefixFilter(*arrays.unpack_lists(tile["tokens"]), sizes, threshold)
+            if "group" in tile.column_names:
+                found = search.joining_links(sides, tile["group"].to_numpy())
+            else:
+                found = search.links(sides)
             rows = [
                 {"one": ids[one], "other": ids[other], "similarity": similarity}
-                for one, other, similarity in search.links(sides, groups)
+                for one, other, similarity in found
             ]
             return pa.Table.from_pylist(rows, _LINKS)
 

@@ -32,7 +32,8 @@ class MergeOrder:
         self.can_form = np.zeros(len(scores), bool)
         self.can_form[[number for text, number in pieces.items() if len(text) == 1]] = True
         for length in np.unique(lengths):
-            rows = np.flatnonzero((lengths == length) & self.can_form[lefts] & self.can_form[rights])
+            halves_can_form = self.can_form[lefts] & self.can_form[rights]
+            rows = np.flatnonzero((lengths == length) & halves_can_form)
             rows = rows[self._both_form(lefts[rows], rights[rows])]
             made = merged[rows]
             self._left[made], self._right[made] = lefts[rows], rights[rows]

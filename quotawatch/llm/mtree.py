@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotawatch.llm import arrays
-from quotawatch.llm.runtime import parts_needed, spread, stage, total
+from quotawatch.llm.runtime import each_part, parts_needed, spread, stage, total
 from quotawatch.sources.scratch import materialize_result
 
 SHARD_VALUES = 2**20
@@ -81,7 +81,8 @@ def build_index(
     """
 
     def build(shard: pa.Table) -> pa.Table:
-        pages, sphere = bulk_load(shard["vec_id"].to_numpy(), _matrix(shard["vector"]), page_entries)
+        ids, matrix = shard["vec_id"].to_numpy(), _matrix(shard["vector"])
+        pages, sphere = bulk_load(ids, matrix, page_entries)
         flat = [page._replace(vectors=page.vectors.ravel())._asdict() for page in pages]
         header = {"shard": shard["shard"][0].as_py(), "sphere": sphere}
         return pa.Table.from_pylist([{**header, "page": n, **page} for n, page in enumerate(flat)])
@@ -231,14 +232,10 @@ def search(
 
     rows, num_values = _usable(queries)
     num_blocks = parts_needed(num_values, block_values)
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    pages = index.withColumn("block", _each_up_to(num_blocks - 1))
-    blocks = rows.withColumns({"shard": _each_up_to(last_shard), "block": spread(num_blocks, "row")})
+    num_shards = index.agg(F.max("shard") + 1).first()[0] or 1
+    pages = index.withColumn("block", each_part(num_blocks))
+    blocks = rows.withColumns({"shard": each_part(num_shards), "block": spread(num_blocks, "row")})
     paired = pages.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     hits = paired.applyInArrow(answer, _HITS).withColumn("rank", rank)
     return hits.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _each_up_to(last: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(last).cast("bigint")))

@@ -15,6 +15,8 @@ import numpy as np
 
 from quotawatch.llm import arrays
 
+Link = tuple[int, int, float]
+
 
 class PrefixFilter:
     """Sets of ``sizes`` tokens, of which ``tokens`` lists the shared ones, rarest first.
@@ -42,30 +44,31 @@ class PrefixFilter:
         self._first_posting = np.searchsorted(by_rarity[postings], by_rarity[prefix])
         self._earlier_postings = np.argsort(by_token) - self._first_posting
 
-    def links(
-        self, sides: np.ndarray, groups: np.ndarray | None = None
-    ) -> Iterator[tuple[int, int, float]]:
-        """The similar pairs of sets on different sides, with their similarity.
+    def links(self, sides: np.ndarray) -> Iterator[Link]:
+        """The similar pairs of sets on different sides, with their similarity."""
+        for one in range(1, len(sides)):
+            for other, similarity in zip(*self._verified(one, self._candidates(one, sides))):
+                yield one, other, similarity
+
+    def joining_links(self, sides: np.ndarray, groups: np.ndarray) -> Iterator[Link]:
+        """Just those ``links`` that connect two of the ``groups`` for the first time.
 
-        Given ``groups`` that are known to be connected, only pairs that join two groups are looked
-        for. A crowd of near copies then takes one verification per member.
+        A crowd of near copies then takes about one verification per member.
         """
-        groups = None if groups is None else groups.copy()
+        groups = groups.copy()
         for one in range(1, len(sides)):
-            others, step = self._candidates(one), 1
-            others = others[sides[others] != sides[one]]
-            while len(others := others if groups is None else others[groups[others] != groups[one]]):
+            others, step = self._candidates(one, sides), 1
+            while len(others := others[groups[others] != groups[one]]):
                 for other, similarity in zip(*self._verified(one, others[:step])):
-                    if groups is None or groups[other] != groups[one]:
-                        yield one, other, similarity
-                    if groups is not None:
+                    if groups[other] != groups[one]:
                         groups[groups == groups[one]] = groups[other]
+                        yield one, other, similarity
                 others, step = others[step:], 8 * step
 
     def _needed(self, one: int, others: np.ndarray | slice) -> np.ndarray:
         return _rounded_up(self._sizes[one] + self._sizes[others], self._overlap_share)
 
-    def _candidates(self, one: int) -> np.ndarray:
+    def _candidates(self, one: int, sides: np.ndarray) -> np.ndarray:
         """The earlier sets that pass the first order, those with most tokens in common first."""
         entries = slice(*self._prefix_offsets[one : one + 2])
         counts = self._earlier_postings[entries]
@@ -74,7 +77,7 @@ class PrefixFilter:
         own_to_end = np.repeat(self._listed[one] - np.arange(len(counts)), counts)
         reach = np.minimum(self._posted_to_end[postings], own_to_end)
         votes = np.bincount(others[reach >= self._needed(one, slice(one))[others]])
-        others = np.flatnonzero(votes)
+        others = np.flatnonzero(votes * (sides[: len(votes)] != sides[one]))
         return others[np.argsort(-votes[others], kind="stable")]
 
     def _verified(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -42,3 +42,8 @@ def parts_needed(amount: int, capacity: int) -> int:
 def spread(parts: int | Column, *keys: Column | str) -> Column:
     """A part from 0 up to ``parts`` that depends only on the keys, so retried tasks agree."""
     return F.pmod(F.xxhash64(*keys), F.lit(parts))
+
+
+def each_part(parts: int | Column) -> Column:
+    """A copy of the row for every part from 0 up to ``parts``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(parts).cast("bigint") - 1))

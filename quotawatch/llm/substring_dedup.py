@@ -33,7 +33,7 @@ from quotawatch.llm.passages import (
     repeated_spans,
     verdicts,
 )
-from quotawatch.llm.runtime import MEGABYTE, parts_needed, spread, stage, total
+from quotawatch.llm.runtime import MEGABYTE, each_part, parts_needed, spread, stage, total
 from quotawatch.llm.suffix_automaton import Automaton, build_automaton
 
 SHARD_BYTES = MEGABYTE // 2
@@ -95,7 +95,7 @@ def _judge(candidates: DataFrame, router: Router, shard_bytes: int) -> DataFrame
     dealt = dealt.join(stage(dealt.groupBy("shard").agg(parts)), "shard")
 
     automata = dealt.where(is_reference).groupBy("shard").applyInArrow(build, _AUTOMATA)
-    copies = automata.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    copies = automata.withColumn("part", each_part(F.col("parts")))
     streams = dealt.where(~is_reference).withColumn("part", spread(F.col("parts"), *PLACE))
     paired = copies.groupBy("shard", "part").cogroup(streams.groupBy("shard", "part"))
     return paired.applyInArrow(stream, VERDICTS)

@@ -39,7 +39,7 @@ class LyndonGroups:
         # Each node's neighbours among those whose group has not been processed yet.
         self._left = np.arange(-1, count, dtype=np.int32)
         self._right = np.arange(1, count + 2, dtype=np.int32)
-        # A suffix is its Lyndon prefix, that prefix so many more times, and a rest in a lower group.
+        # A suffix is its Lyndon prefix, that again so many times, and a rest in a lower group.
         self._again, self._rest = np.zeros((2, count), np.int32)
 
     def refine(self) -> None:

@@ -43,7 +43,7 @@ class UrlFeatures:
     """Which n-grams describe a URL, and into how many features they are hashed."""
 
     gram_sizes: tuple[int, ...] = (3, 4, 5)
-    num_features: int = 2**16
+    num_features: int = 2**18
 
     def add(self, urls: DataFrame, output: str) -> DataFrame:
         name = spare_name(urls, "grams")

@@ -75,7 +75,7 @@ def repetitive_corpus(seed):
     texts += [edited(rng, text, rng.randint(1, 4)) for text in rng.choices(originals, k=30)]
     texts += [f"{prose(rng, 12)} {passage} {prose(rng, rng.randint(0, 12))}" for _ in range(50)]
     texts += [f"{prose(rng, 15)}\n{line}\n{prose(rng, 15)}" for _ in range(20)]
-    texts += [passage.replace(" ", " \t\n", 9), passage.upper(), f"{line} x {line} y {line} x {line}"]
+    texts += [passage.replace(" ", " \t\n", 9), passage.upper(), f"{line} x {line} y " * 2]
     texts += ["z" * 99, "y" * 100, "x" * 101, "q " * 20, "r " * 21, "ab c " * 300, "é" * 333]
     texts += [None, "", " \n\x0b\x0c\r\t", "\x00" * 150, "no break here"]
     rng.shuffle(texts)

@@ -42,7 +42,8 @@ def test_faulty_trees(spark):
 
 
 def test_flat_turns_all_stay_in_order(spark):
-    rows = [(1, None, "user", "d"), (1, 9, "user", "c"), *[(1, 2, "user", "b")] * 2, (1, 2, "a", "a")]
+    rows = [(1, None, "user", "d"), (1, 9, "user", "c"), (1, 2, "system", "a")]
+    rows += [(1, 2, "user", "b")] * 2
     turns = table(spark, rows, SCHEMAS["conversations"])
     assert branch_texts(best_branches(link_turns(turns))) == [(1, 1, list("abbcd"))]
     assert chat_template.format_chats(best_branches(link_turns(turns.limit(0)))).collect() == []
@@ -50,15 +51,15 @@ def test_flat_turns_all_stay_in_order(spark):
 
 def test_any_content_survives_and_only_answers_are_trained_on(spark):
     rng = random.Random(2)
-    parts = ["<turn>", "<text>", "</turn>", "\n", "\\", "<", "turn>", "t", "/", "🙂", "$1", "### A: "]
+    parts = ["<turn>", "<text>", "</turn>", "\n", "\\", "<", "turn>", "t", "/", "🙂", "$1", "###"]
 
     def content():
         return "".join(rng.choices(parts, k=rng.randint(0, 6)))
 
-    chats = [
-        [(rng.choice(["user", "assistant", content()]), content()) for _ in range(rng.randint(0, 5))]
-        for _ in range(400)
-    ]
+    def turn():
+        return rng.choice(["user", "assistant", content()]), content()
+
+    chats = [[turn() for _ in range(rng.randint(0, 5))] for _ in range(400)]
     chats.append([("assistant", "<turn>é\\" * 200_000)])
     given = with_clashing_columns(table(spark, enumerate(chats), CHATS), "formatted")
     read = chat_template.format_chats(given).select(

@@ -66,7 +66,7 @@ def test_the_filters_lose_no_pair(sets, threshold):
     search = PrefixFilter(tokens, arrays.offsets_of(sizes), sizes, threshold)
     expected, numbers = similar_pairs(dict(enumerate(sets)), threshold), np.arange(len(sets))
     assert sorted((other, one) for one, other, _ in search.links(numbers)) == expected
-    spanning = [(one, other) for one, other, _ in search.links(numbers, numbers)]
+    spanning = [(one, other) for one, other, _ in search.joining_links(numbers, numbers)]
     groups = groups_by_walking(numbers, expected)
     assert groups_by_walking(numbers, spanning) == groups
     assert len(spanning) == len(sets) - len(set(groups.values()))
@@ -89,17 +89,18 @@ def test_links_are_all_pairs_of_different_sets(spark):
     pairs = similar_pairs({doc_id: shingles(text) for doc_id, text in rows})
     links, members = JaccardJoin(tile_tokens=4_000).links(documents(spark, rows))
     set_of = dict(sorted_rows(members, "doc_id", "set_id"))
-    between_sets = {tuple(sorted([set_of[a], set_of[b]])) for a, b in pairs if set_of[a] != set_of[b]}
-    assert sorted_rows(links, "one", "other") == sorted(between_sets)
+    of_sets = {tuple(sorted(map(set_of.get, pair))) for pair in pairs}
+    assert sorted_rows(links, "one", "other") == sorted((a, b) for a, b in of_sets if a != b)
     partners = Counter(doc_id for pair in pairs for doc_id in pair)
     assert sorted_rows(members, "doc_id", "n_links") == [(n, partners[n]) for n in sorted(set_of)]
 
 
 def test_the_threshold_is_inclusive_and_odd_rows_are_defined(spark):
     long = prose(random.Random(6), 100_000)
-    rows = [(1, "a b c d e f g"), (2, "A b c d e f g h"), (3, "a b c d e f"), (4, "É x"), (5, "é x")]
-    rows += [(6, "é\n X"), (6, "é\n X"), (None, "é x"), (7, None), (8, " "), (9, long)]
-    docs = with_clashing_columns(documents(spark, [*rows, (10, long + " more")]), "component_id")
+    rows = [(1, "a b c d e f g"), (2, "A b c d e f g h"), (3, "a b c d e f")]
+    rows += [(4, "É x"), (5, "é x"), (6, "é\n X"), (6, "é\n X"), (None, "é x")]
+    rows += [(7, None), (8, " "), (9, long), (10, long + " more")]
+    docs = with_clashing_columns(documents(spark, rows), "component_id")
     grouped = JaccardJoin().components(docs)
     expected = [None, 1, 1, 3, 4, 5, 5, 5, 7, 8, 9, 9]
     found = sorted_rows(grouped, "doc_id", "component_id", "group")

@@ -36,7 +36,7 @@ def model(spark):
 
 def test_the_kernel_counts_shared_grams_of_all_lengths():
     def grams(text):
-        return {f" {text} "[n : n + size] for size in (1, 2, 3) for n in range(len(text) + 3 - size)}
+        return {f" {text} "[n : n + size] for size in (1, 2, 3) for n in range(len(text) + 2)}
 
     texts = ["banana", "ananas", "été"]
     bits = np.packbits(language_id.presence([text.upper() for text in texts], 3), axis=1)

@@ -48,7 +48,7 @@ def test_most_vectors_of_other_clusters_are_never_scored():
 def test_faulty_vectors_take_no_part_and_odd_ones_do(spark, tmp_path):
     usable = [(0, [0.5, -0.25]), (-100, [2**-11, -(2**-11)]), (1, [1.0]), (2, []), (3, [1, 1, 9])]
     usable += [usable[2], usable[0]]
-    faulty = [(100, None), (200, [None, 1]), (4, [math.nan, 1]), (5, [-math.inf, 1]), (None, [1, 1])]
+    faulty = [(100, None), (200, [None, 1]), (4, [math.nan, 1]), (5, [-math.inf, 1]), (None, [1])]
     found = jobs.nearest_vectors(spark, data_folder(spark, tmp_path, embeddings=usable + faulty))
     rows = [(n, [math.floor(1024 * x) for x in vector]) for n, vector in usable]
     assert sorted_rows(found) == by_brute_force(rows, [r for r in rows if r[0] % 100 == 0], 10)

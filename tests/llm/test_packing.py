@@ -17,8 +17,8 @@ from tests.llm.corpora import documents, stored_rows, table, with_clashing_colum
 from tests.support import sorted_rows
 
 # Made-up fragments that are hard on cutting a text into words.
-FRAGMENTS = [" ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\0", "<|endoftext|>"]
-FRAGMENTS += ["a", "The", "'s", "'", "12", ".", "<", "é", "я", "語", "«", "🙂"]
+FRAGMENTS = [" ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\0"]
+FRAGMENTS += ["a", "The", "'s", "'", "12", ".", "<", "é", "я", "語", "«", "🙂", "<|endoftext|>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 

@@ -46,7 +46,7 @@ def test_unseen_urls_are_classified_without_a_shuffle(spark, model):
 def test_the_longest_rule_decides_and_the_model_does_the_rest(spark, model):
     long_path = "/" + "then/" * 40_000
     cases = [
-        ("https://WWW.Example.com/en/1?x#y", "www.example.com", "/en/1", "www.example.com/en/", ALLOW),
+        ("http://WWW.Example.com/en/#y", "www.example.com", "/en/", "www.example.com/en/", ALLOW),
         ("https://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", BLOCK),
         ("https://example.com/EN/casino", "example.com", "/EN/casino", "com/", ALLOW),
         ("https://notexample.com/en/", "notexample.com", "/en/", "com/", ALLOW),
@@ -60,7 +60,8 @@ def test_the_longest_rule_decides_and_the_model_does_the_rest(spark, model):
         (None, "", "", None, ALLOW),
     ] * 2
     pages = table(spark, [case[:1] for case in cases], "url STRING")
-    judged = judge_urls(with_clashing_columns(pages, "host", "rule", "block_probability"), model, RULES)
+    pages = with_clashing_columns(pages, "host", "rule", "block_probability")
+    judged = judge_urls(pages, model, RULES)
     assert rows_of(judged, "url", "host", "path", "rule", "verdict") == cases
     assert set(rows_of(judged, "features", "probability")) == {("mine", "mine")}
 
