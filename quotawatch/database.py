@@ -16,14 +16,15 @@ from quotawatch.operators.snapshots import (
     SNAPSHOT_KEY,
     assign_snapshot_ids,
     banded_snapshots,
-    newer_than_stored,
     with_register,
 )
 from quotawatch.session import concurrently
 from quotawatch.sources.inputs import COUNTS, conform
 from quotawatch.sources.scratch import materialize
 from quotawatch.sources.store import Store
-from quotawatch.sources.tables import COMPANIES, SECTORS, SNAPSHOTS
+from quotawatch.sources.tables import APPLIED_UPDATES, COMPANIES, SECTORS, SNAPSHOTS
+
+LAST_SNAPSHOT_ID = "last_snapshot_id"
 
 _TABLES = (SECTORS, COMPANIES, SNAPSHOTS)
 _FILING = f"filing_id BIGINT, {COUNTS}, filed_at TIMESTAMP_NTZ"
@@ -80,18 +81,11 @@ def refresh_tables(database: Database, store: Store) -> None:
     """Replace the three stored tables. Readers get all three new ones, or else the old ones."""
     writes = [partial(store.replace, table, database.tables[table.name]) for table in _TABLES]
     concurrently(store.spark, *writes)
+    store.counters.pop(LAST_SNAPSHOT_ID, None)
+    store.withdraw(APPLIED_UPDATES)
     store.publish()
 
 
-def pending_replacements(store: Store, incoming: DataFrame) -> DataFrame:
-    """The incoming snapshots that an upsert would let stand, with what they replace in ``old``.
-
-    Only the months that they fall into are scanned.
-    """
-    stored = store.read(SNAPSHOTS, store.partitions_touched(SNAPSHOTS, incoming), keys=incoming)
-    return newer_than_stored(incoming, stored)
-
-
 def read_tables(store: Store) -> Database:
     """The stored tables, all from the same release."""
     if missing := [table.name for table in _TABLES if table not in store]:

@@ -1,140 +1,82 @@
 """The share to expect of a company from its sector, city and size together.
 
 The model is one additive effect per sector, per city and per size label, fitted by ordinary least
-squares. Companies with the same profile get the same value, so the fit runs on one weighted cell
-per profile.
+squares. Cities and labels are free text and may be any number, so the normal equations are kept as
+a table and solved by conjugate gradients, with every vector a column of a table of levels.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotawatch.functions.aggregates import sum_or_zero
 from quotawatch.functions.quota import exact_percent
-from quotawatch.functions.vectors import dot
 from quotawatch.operators.benchmarks import PROFILE
-from quotawatch.operators.skew import HotKeys, hot_keys, salted_lookup
+from quotawatch.operators.skew import hot_keys, salted_lookup
 from quotawatch.operators.snapshots import in_months
-from quotawatch.sources.scratch import materialize
+from quotawatch.sources.scratch import Succession, materialize, materialize_result
 
-# Up to this many sectors and size labels together are solved for in one pass.
-MAX_DIRECT_LEVELS = 256
+MAX_PASSES = 500
 
-_RELATIVE_TOLERANCE = 1e-12
+# The fit is done when, in every level, the fitted mean is within so many points of the real one.
+_TOLERANCE = 1e-9
 
 
-def expected_share(
-    snapshots: DataFrame, month: date, max_direct_levels: int = MAX_DIRECT_LEVELS
-) -> DataFrame:
+def expected_share(snapshots: DataFrame, month: date, max_passes: int = MAX_PASSES) -> DataFrame:
     """``company_id, saudi_pct, expected_pct`` for every snapshot of ``month``.
 
-    Text is compared exactly, and a missing city or size is a value of its own.
+    Text is compared exactly, and a missing city or size is a value of its own. Raises
+    ``ArithmeticError`` rather than return a fit that ``max_passes`` could not finish.
     """
-    companies = materialize(
-        in_months(snapshots, month).select(
-            "company_id", exact_percent().alias("saudi_pct"), F.struct(PROFILE).alias("profile")
-        )
-    )
-    cells = companies.groupBy("profile").agg(
-        F.count("*").alias("members"), F.avg("saudi_pct").alias("mean")
-    )
-    level_sizes = companies.select(F.explode(_own_levels()).alias("level")).groupBy("level").count()
-    levels = dict(sorted(level_sizes.take(max_direct_levels + 1)))
-    if not levels:
-        fitted = cells.withColumn("fitted", F.col("mean"))
-    elif len(levels) <= max_direct_levels:
-        fitted = _fit_directly(cells, levels)
-    else:
-        fitted = _fit_iteratively(materialize(cells))
-    return salted_lookup(companies, fitted.select("profile", "fitted"), "profile").select(
-        "company_id", "saudi_pct", F.round("fitted", 4).alias("expected_pct")
-    )
-
-
-def _level(factor: str) -> Column:
-    """A cell's value of a factor, wrapped so that null joins with null."""
-    return F.struct(f"profile.{factor}")
-
-
-def _own_levels() -> Column:
-    return F.array(F.to_json(_level("sector_id")), F.to_json(_level("size_cat")))
 
-
-def _fit_directly(cells: DataFrame, levels: dict[str, int]) -> DataFrame:
-    """Solve the normal equations for sector and size, given the companies in each level.
-
-    Cities are free text and may be any number. Subtracting each city's means takes them out of
-    the equations without changing the fit (the Frisch-Waugh-Lovell theorem).
-    """
-    indicators = F.transform(
-        F.lit(list(levels)), lambda level: F.array_contains("own", level).cast("double")
-    )
-    rows = cells.withColumns({"own": _own_levels(), "city": _level("city")}).withColumn(
-        "row", F.array_append(indicators, F.col("mean"))
-    )
-    mean_row = Summarizer.mean(array_to_vector(F.col("row")), F.col("members"))
-    cities = rows.groupBy("city").agg(vector_to_array(mean_row).alias("city_row"))
-    centred = rows.join(cities, "city").withColumn(
-        "row", F.zip_with("row", "city_row", lambda value, mean: value - mean)
-    )
-
-    weighted = array_to_vector(F.transform("row", lambda value: value * F.sqrt("members")))
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(centred.select(weighted.alias("row"))))
-    products = matrix.computeGramianMatrix().toArray()
-    # Effects are not unique, so the equations are singular. Scaling them to the size of each
-    # level keeps a rare level from being mistaken for that.
-    scale = 1 / np.sqrt(list(levels.values()))
-    left, right = products[:-1, :-1] * np.outer(scale, scale), products[:-1, -1] * scale
-    effects = scale * np.linalg.lstsq(left, right, rcond=_RELATIVE_TOLERANCE)[0]
-
-    residual = dot(F.col("row"), F.lit([*(-effects).tolist(), 1.0]))
-    return centred.withColumn("fitted", F.col("mean") - residual)
-
-
-def _fit_iteratively(cells: DataFrame) -> DataFrame:
-    """Fit any number of levels by conjugate gradients, with every vector a column of ``cells``.
-
-    The fit is the additive value whose means per sector, city and size equal those of the data.
-    """
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-
-    def inner(frame: DataFrame, left: Column, right: Column) -> float:
-        return frame.agg(F.sum(F.col("members") * left * right)).first()[0]
-
-    hot = {f: hot_keys(cells.select(_level(f).alias("level")), "level") for f in PROFILE}
-    state = _with_summed_means(cells, F.col("mean"), hot).withColumns(
-        {"fitted": F.lit(0.0), "residual": image, "direction": image}
-    )
-    misfit = inner(state, residual, residual)
-    small_enough = misfit * _RELATIVE_TOLERANCE**2
-    while misfit > small_enough:
-        state = _with_summed_means(state, direction, hot)
-        step = misfit / inner(state, direction, image)
-        state = state.withColumns(
-            {"fitted": F.col("fitted") + step * direction, "residual": residual - step * image}
+    def fit() -> DataFrame:
+        companies = materialize(
+            in_months(snapshots, month).select(
+                "company_id", exact_percent().alias("saudi_pct"), _levels().alias("profile")
+            )
         )
-        previous, misfit = misfit, inner(state, residual, residual)
-        state = state.withColumn("direction", residual + misfit / previous * direction)
-    return state
-
-
-def _with_summed_means(cells: DataFrame, value: Column, hot: dict[str, HotKeys]) -> DataFrame:
-    """Set ``image`` to the sum of the means of ``value`` in the cell's sector, city and size."""
-    mean = F.sum(F.col("members") * value) / F.sum("members")
-    result = cells.withColumn("image", F.lit(0.0))
-    for factor in PROFILE:
-        means = cells.groupBy(_level(factor).alias("level")).agg(mean.alias("level_mean"))
-        result = (
-            result.withColumn("level", _level(factor))
-            .transform(salted_lookup, means, "level", hot=hot[factor])
-            .withColumn("image", F.col("image") + F.col("level_mean"))
-            .drop("level", "level_mean")
+        cells = companies.groupBy("profile").agg(
+            F.count("*").alias("members"), F.sum("saudi_pct").alias("total")
         )
-    return materialize(result)
+        cells = materialize(cells).withColumn("level", F.explode("profile"))
+        effects = salted_lookup(cells, _solve(cells, max_passes), "level")
+        fitted = effects.groupBy("profile").agg(F.round(F.sum("effect"), 4).alias("expected_pct"))
+        return salted_lookup(companies, fitted, "profile").drop("profile")
+
+    return materialize_result(fit)
+
+
+def _levels() -> Column:
+    """A company's sector, city and size, each as text that also tells the factor and null apart."""
+    return F.array([F.concat_ws("=", F.lit(factor), factor) for factor in PROFILE])
+
+
+def _solve(cells: DataFrame, max_passes: int) -> DataFrame:
+    """The ``effect`` of each level. A pass is one join and one sum over the pairs of levels."""
+    pairs = cells.withColumn("row", F.explode("profile")).groupBy("row", "level")
+    pairs = materialize(pairs.agg(F.sum("members").alias("together")))
+    hot, states = hot_keys(pairs, "level"), Succession(cells.sparkSession)
+    vectors = ["weight", "effect", "gap", "direction"]
+    weight, effect, gap, direction, image = map(F.col, [*vectors, "image"])
+
+    mean = F.sum("total") / F.sum("members")
+    state = cells.groupBy("level").agg(F.sum("members"), F.lit(0.0), mean, mean)
+    state = state.toDF("level", *vectors)
+    own = [F.max(F.when(F.col("row") == F.col("level"), F.col(name))) for name in vectors]
+    product = F.sum(F.col("together") * direction) / own[0]
+    inner = [(gap, gap), (direction, image), (gap, image), (image, image)]
+    measures = [F.max(F.abs(gap)), *[sum_or_zero(weight * left * right) for left, right in inner]]
+    for _ in range(max_passes):
+        rows = salted_lookup(pairs, state, "level", "inner", hot).groupBy("row")
+        state = states.advance(rows.agg(*own, product).toDF("level", *vectors, "image"))
+        widest_gap, misfit, curvature, overlap, reach = state.agg(*measures).first()
+        if widest_gap is None or widest_gap <= _TOLERANCE:
+            return state.select("level", "effect")
+        step = misfit / curvature
+        turn = max(0.0, 1 - (2 * overlap - step * reach) / curvature)
+        state = state.withColumns({"effect": effect + step * direction, "gap": gap - step * image})
+        state = state.withColumn("direction", gap + turn * direction)
+    raise ArithmeticError(f"the fit is unfinished after {max_passes} passes")

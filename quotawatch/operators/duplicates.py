@@ -19,9 +19,6 @@ from quotawatch.operators.skew import salted_lookup
 from quotawatch.operators.snapshots import FILING_ORDER, HEADCOUNTS, in_months
 from quotawatch.sources.scratch import materialize
 
-# In a shorter name, one letter is too much of the name to pass for a typo.
-MIN_TYPO_LENGTH = 8
-
 
 def namesake_companies(companies: DataFrame) -> DataFrame:
     """Companies that share name and city, apart from case, spacing and Unicode form."""
@@ -34,7 +31,9 @@ def namesake_companies(companies: DataFrame) -> DataFrame:
     return salted_lookup(entries, groups, "label", "inner").drop("label")
 
 
-def match_duplicate_employers(companies: DataFrame, updates: DataFrame) -> DataFrame:
+def match_duplicate_employers(
+    companies: DataFrame, updates: DataFrame, min_score: float = 0.0
+) -> DataFrame:
     """Map every register entry to one ``employer_id``, the lowest id among its duplicates.
 
     An entry is known by every name and city that it has had, in the register or in an amendment,
@@ -48,8 +47,12 @@ def match_duplicate_employers(companies: DataFrame, updates: DataFrame) -> DataF
 
     Digits are never typos: "Branch 2" and "Branch 3" stay apart. Links are transitive.
 
-    Returns ``company_id, employer_id, is_duplicate, matched_by``. The last is ``same name`` or
-    ``typo``, whichever is the entry's strongest link, so that the weaker ones can be checked.
+    A link's score is the part of the longer name that the typo leaves intact, and 1 for the same
+    name. One letter says little against a long name and much against a short one, so links under
+    ``min_score`` can be left out.
+
+    Returns ``company_id, employer_id, is_duplicate, matched_by, match_score``. The last two are the
+    kind, ``same name`` or ``typo``, and the score of the entry's strongest link.
     """
     columns = ["company_id", "company_name", "city", "sector_id"]
     entries = companies.select(columns).union(
@@ -61,14 +64,15 @@ def match_duplicate_employers(companies: DataFrame, updates: DataFrame) -> DataF
     repeats = salted_lookup(aliases, labelled_names, "label", "inner")
     links = materialize(
         _typo_links(names)
-        .union(repeats.select("one", "company_id", F.lit(True)))
-        .where(F.col("one") != F.col("other"))
+        .union(repeats.select("one", "company_id", F.lit(1.0)))
+        .where((F.col("one") != F.col("other")) & (F.col("score") >= min_score))
     )
 
     evidence = (
-        links.select(F.explode(F.array("one", "other")).alias("company_id"), "same_name")
+        links.select(F.explode(F.array("one", "other")).alias("company_id"), "score")
         .groupBy("company_id")
-        .agg(F.when(F.bool_or("same_name"), "same name").otherwise("typo").alias("matched_by"))
+        .agg(F.max("score").alias("match_score"))
+        .withColumn("matched_by", F.when(F.col("match_score") == 1, "same name").otherwise("typo"))
     )
     duplicates = connected_groups(links).toDF("company_id", "employer_id")
     return (
@@ -81,31 +85,39 @@ def match_duplicate_employers(companies: DataFrame, updates: DataFrame) -> DataF
             F.coalesce("employer_id", "company_id").alias("employer_id"),
             F.col("employer_id").isNotNull().alias("is_duplicate"),
             "matched_by",
+            "match_score",
         )
     )
 
 
-def consolidate_employers(snapshots: DataFrame, employers: DataFrame, month: date) -> DataFrame:
-    """One row per employer in ``match_duplicate_employers`` that has a snapshot of ``month``.
+def consolidate_employers(
+    snapshots: DataFrame, employers: DataFrame, month: date, tolerance: float = 0.05
+) -> DataFrame:
+    """The snapshots of ``month``, less those that repeat their employer's largest entry.
 
-    Of an employer's entries, the one that filed last speaks for it, as a correction would.
-    ``double_counted_staff`` is what its other entries add to the standard reports.
+    ``employers`` comes from ``match_duplicate_employers``. An entry repeats the largest if it is in
+    the same band, and both its counts differ by at most ``tolerance`` of the larger total. It is
+    then counted in that one's ``num_entries`` and ``double_counted_staff``. Any other entry may be
+    other people: it keeps its row, and all rows of its employer get ``has_conflict``.
     """
-    filing = F.struct(*FILING_ORDER, "company_id", *HEADCOUNTS, "band")
+    entry = F.struct("total_headcount", *FILING_ORDER, "company_id", "saudi_headcount", "band")
+    matched = in_months(snapshots, month).join(employers, "company_id")
+    entries = materialize(matched.select("employer_id", entry.alias("own")))
+    own, largest, kept = F.col("own"), F.col("largest"), F.col("kept")
+    difference = F.greatest(*[F.abs(largest[name] - own[name]) for name in HEADCOUNTS])
+    is_close = difference / largest["total_headcount"] <= tolerance
+    agrees = is_close & (own["band"] == largest["band"])
+    leaders = entries.groupBy("employer_id").agg(F.max(own).alias("largest"), F.count("*"))
     return (
-        in_months(snapshots, month)
-        .join(employers, "company_id")
-        .groupBy("employer_id")
-        .agg(
-            F.count("*").alias("num_entries"),
-            F.max(filing).alias("last"),
-            F.sum("total_headcount").alias("staff_filed"),
-        )
+        salted_lookup(entries, leaders.toDF("employer_id", "largest", "all_entries"), "employer_id")
+        .groupBy("employer_id", "all_entries", F.when(agrees, largest).otherwise(own).alias("kept"))
+        .agg(F.count("*").alias("num_entries"), F.sum(own["total_headcount"]).alias("staff_filed"))
         .select(
             "employer_id",
             "num_entries",
-            *[f"last.{name}" for name in ("company_id", *HEADCOUNTS, "band")],
-            (F.col("staff_filed") - F.col("last.total_headcount")).alias("double_counted_staff"),
+            *[kept[name].alias(name) for name in ("company_id", *HEADCOUNTS, "band")],
+            (F.col("staff_filed") - kept["total_headcount"]).alias("double_counted_staff"),
+            (F.col("num_entries") < F.col("all_entries")).alias("has_conflict"),
         )
     )
 
@@ -126,22 +138,22 @@ def _label(*more: str) -> Column:
 
 
 def _typo_links(names: DataFrame) -> DataFrame:
-    """Link the names of a city that are equal or one typo apart: ``one, other, same_name``.
+    """Link the names of a city that are equal or one typo apart: ``one, other, score``.
 
     Each name is written out whole (position 0) and once without each of its letters. Names one
     typo apart then have a spelling in common, and the positions tell which typo it is. Only so
     many names can lead to one spelling, so the alphabet bounds these windows.
     """
     position, one = F.col("position"), F.col("one")
-    last_position = F.when(F.length("name") >= MIN_TYPO_LENGTH, F.length("name")).otherwise(0)
+    score = F.when(position > 0, 1 - 1 / F.length("name")).otherwise(1.0)
     letter = F.when(position > 0, F.substr("name", position, F.lit(1))).otherwise("")
     remainder = F.concat(F.left("name", position - 1), F.substr("name", position + 1))
     # A 128-bit digest stands in for the spelling, so a long name costs no more to shuffle.
     digest = [F.xxhash64(F.lit(half), "city", "remainder").alias(half) for half in ("high", "low")]
     shared = (
-        names.withColumn("position", F.explode(F.sequence(F.lit(0), last_position)))
+        names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("name"))))
         .withColumns({"letter": letter, "remainder": remainder})
-        .select("one", "sector_id", "position", "letter", *digest)
+        .select("one", "sector_id", "position", "letter", score.alias("score"), *digest)
         .withColumn("sharers", F.count("*").over(Window.partitionBy("high")))
         .where((F.col("sharers") > 1) & ~F.col("letter").rlike(r"\p{N}"))
     )
@@ -154,5 +166,5 @@ def _typo_links(names: DataFrame) -> DataFrame:
     replaced = F.min(one).over(alike_in("position", "sector_id"))
     others = F.array(equal_or_shorter, swapped, F.when(F.col("sector_id").isNotNull(), replaced))
     return shared.withColumn("others", others).select(
-        "one", F.explode("others").alias("other"), (position == 0).alias("same_name")
+        "one", F.explode("others").alias("other"), "score"
     )

@@ -53,9 +53,11 @@ def screen_filings(headcounts: DataFrame, companies: DataFrame, sectors: DataFra
     return looked_up.select(*headcounts.columns, _reason())
 
 
-def rejected_filings(headcounts: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
+def rejected_filings(
+    headcounts: DataFrame, companies: DataFrame, sectors: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """The rows of ``screen_filings`` that have a reason. Only these are searched for copies."""
-    looked_up = look_up_register(headcounts, companies, sectors)
+    looked_up = look_up_register(headcounts, companies, sectors, hot)
     return looked_up.select(*headcounts.columns, _reason()).dropna(subset="reason").distinct()
 
 

@@ -33,10 +33,15 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
     return updates.withColumn("reason", _update_fault()).dropna(subset="reason").distinct()
 
 
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """The amendment that decides about each company."""
+    return latest_per(counting_updates(updates), ["company_id"], ["changed_at", "update_id"])
+
+
 def apply_updates(companies: DataFrame, updates: DataFrame) -> DataFrame:
     """The register after its amendments. Each company's latest one decides, so repeats are safe."""
-    latest = latest_per(counting_updates(updates), ["company_id"], ["changed_at", "update_id"])
-    decisions = latest.select("company_id", F.struct("change_type", *ATTRIBUTES).alias("update"))
+    decision = F.struct("change_type", *ATTRIBUTES).alias("update")
+    decisions = latest_updates(updates).select("company_id", decision)
     update = F.col("update")
     return (
         companies.join(decisions, "company_id", "full")

@@ -51,8 +51,17 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     skew is left to Spark's adaptive skew join.
     """
     frequent = frequent_values(rows, F.xxhash64(key), _HOT_KEY_SHARE)
-    hot = frequent.where(F.col("approx_rows") >= HOT_KEY_ROWS).collect()
-    return {row.value: row.approx_rows // HOT_KEY_ROWS + 1 for row in hot}
+    return _slices(frequent.where(F.col("approx_rows") >= HOT_KEY_ROWS))
+
+
+def hot_keys_among(counts: DataFrame, key: str) -> HotKeys:
+    """``hot_keys`` where each key's ``count`` of rows is already known."""
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS).select(F.xxhash64(key), "count")
+    return _slices(hot.orderBy(F.desc("count")).limit(round(1 / _HOT_KEY_SHARE)))
+
+
+def _slices(hot: DataFrame) -> HotKeys:
+    return {key_hash: num_rows // HOT_KEY_ROWS + 1 for key_hash, num_rows in hot.collect()}
 
 
 def salted_lookup(

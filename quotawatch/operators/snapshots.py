@@ -36,10 +36,15 @@ def is_well_formed() -> Column:
     return F.col("company_id").isNotNull() & is_first_of_month() & counts_make_sense()
 
 
-def latest_filings(headcounts: DataFrame) -> DataFrame:
-    """The latest well-formed filing of each company and month."""
+def latest_filings(headcounts: DataFrame, month: date | None = None) -> DataFrame:
+    """The latest well-formed filing of each company and month, or only of ``month``.
+
+    A single month is shuffled by company alone, which a join with the register can then reuse.
+    """
     filings = headcounts.where(is_well_formed()).select(*SNAPSHOT_KEY, *HEADCOUNTS, *FILING_ORDER)
-    return latest_per(filings, SNAPSHOT_KEY, FILING_ORDER)
+    if month is None:
+        return latest_per(filings, SNAPSHOT_KEY, FILING_ORDER)
+    return latest_per(in_months(filings, month), ["company_id"], FILING_ORDER)
 
 
 def with_register(rows: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -71,14 +76,15 @@ def banded_snapshots(
     companies: DataFrame,
     sectors: DataFrame,
     platinum: float = PLATINUM_FLOOR,
+    month: date | None = None,
 ) -> DataFrame:
-    """Every snapshot with its share, band, company and sector.
+    """Every snapshot, or those of ``month``, with its share, band, company and sector.
 
     Whether a company is known does not depend on the filing, so filings are reduced before the
     register is joined. From there on a company has at most one row per month however often it
     files, which makes joins and windows by company safe from skew.
     """
-    latest = latest_filings(headcounts)
+    latest = latest_filings(headcounts, month)
     return derive_saudi_pct(classify_bands(latest, companies, sectors, platinum))
 
 
@@ -132,14 +138,14 @@ def compare_months(snapshots: DataFrame, earlier: date, later: date) -> DataFram
 def newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming snapshots that are new, or come from a later filing than the stored one.
 
-    Each carries the snapshot that it replaces in ``old``, which is null if there is none.
+    Each has the id of the snapshot that it replaces, and carries that in ``old``; both are null if
+    there is none.
     """
-    recency = F.struct(FILING_ORDER)
-    standing = stored.select(
-        *SNAPSHOT_KEY, recency.alias("old_recency"), F.struct(*HEADCOUNTS, "band").alias("old")
-    )
+    recency, old = F.struct(FILING_ORDER), F.struct(*HEADCOUNTS, "band").alias("old")
+    standing = stored.select(*SNAPSHOT_KEY, "snapshot_id", recency.alias("old_recency"), old)
     return (
-        incoming.join(standing, SNAPSHOT_KEY, "left")
+        incoming.drop("snapshot_id")
+        .join(standing, SNAPSHOT_KEY, "left")
         .where(F.col("old").isNull() | (recency > F.col("old_recency")))
         .drop("old_recency")
     )

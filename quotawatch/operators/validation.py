@@ -33,10 +33,10 @@ def check_rows(table: DataFrame, broken_when: Mapping[str, Column]) -> DataFrame
     return counts.unpivot([], list(broken_when), "rule", "violations")
 
 
-def unique_key(table: DataFrame, columns: Sequence[str], rule: str | None = None) -> DataFrame:
+def unique_key(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the rows beyond the first of each key."""
     surplus = F.col("count") - 1
-    return _total(_rows_per_key(table, columns), rule or f"unique:{','.join(columns)}", surplus)
+    return _total(_rows_per_key(table, columns), f"unique:{','.join(columns)}", surplus)
 
 
 def foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -45,15 +45,41 @@ def foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return _total(orphans, f"foreign_key:{key}", F.col("count"))
 
 
-def validate_tables(headcounts: DataFrame, companies: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Check the three raw tables: ``table_name, rule, violations``, zero counts included."""
+def tally_filings(headcounts: DataFrame) -> DataFrame:
+    """Per company, the ``count`` of its filings and their violations of each rule, in one scan."""
     total, saudi = map(F.col, HEADCOUNTS)
-    filing_rules = {
+    rules = {
         **not_null(SNAPSHOT_KEY + HEADCOUNTS),
         "first_of_month": ~is_first_of_month(),
         "total_positive": total <= 0,
         "saudi_range": total.isNotNull() & ~saudi.between(0, total),
     }
+    broken = [F.count_if(is_broken).alias(rule) for rule, is_broken in rules.items()]
+    per_month = headcounts.groupBy(SNAPSHOT_KEY).agg(F.count("*").alias("count"), *broken)
+    has_key = F.col("company_id").isNotNull() & F.col("snapshot_month").isNotNull()
+    return per_month.groupBy("company_id").agg(
+        *[F.sum(name).alias(name) for name in ("count", *rules)],
+        F.sum(F.when(has_key, F.col("count") - 1)).alias("unique_grain"),
+    )
+
+
+def _check_tally(tally: DataFrame, companies: DataFrame) -> DataFrame:
+    registered = companies.select("company_id").distinct().withColumn("known", F.lit(True))
+    orphans = F.when(F.col("known").isNull() & F.col("company_id").isNotNull(), F.col("count"))
+    looked_up = tally.join(registered, "company_id", "left")
+    rules = looked_up.withColumn("foreign_key:company_id", orphans)
+    names = rules.drop("company_id", "count", "known").columns
+    counts = rules.agg(*[sum_or_zero(F.col(name)).alias(name) for name in names])
+    return counts.unpivot([], names, "rule", "violations")
+
+
+def validate_tables(
+    headcounts: DataFrame, companies: DataFrame, sectors: DataFrame, tally: DataFrame | None = None
+) -> DataFrame:
+    """Check the three raw tables: ``table_name, rule, violations``, zero counts included.
+
+    Pass ``tally_filings`` if it is at hand.
+    """
     checks = {
         "sectors": [
             check_rows(sectors, not_null(sectors.columns)),
@@ -65,10 +91,8 @@ def validate_tables(headcounts: DataFrame, companies: DataFrame, sectors: DataFr
             foreign_key(companies, sectors, "sector_id"),
         ],
         "headcounts": [
-            check_rows(headcounts, filing_rules),
+            _check_tally(tally_filings(headcounts) if tally is None else tally, companies),
             unique_key(headcounts, ["filing_id"]),
-            unique_key(headcounts, SNAPSHOT_KEY, rule="unique_grain"),
-            foreign_key(headcounts, companies, "company_id"),
         ],
     }
     labelled = [

@@ -39,7 +39,8 @@ def audit_sample(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, one_in: int = 20, seed: int = 1
 ) -> DataFrame:
     """A repeatable random sample of companies that covers every sector and band."""
-    return audits.audit_sample(read_snapshots(spark, data_dir), month, one_in, seed)
+    snapshots = read_snapshots(spark, data_dir, month=month)
+    return audits.audit_sample(snapshots, month, one_in, seed)
 
 
 def score_quota_gaming(spark: SparkSession, data_dir: str) -> DataFrame:

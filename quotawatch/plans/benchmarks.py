@@ -23,21 +23,24 @@ def employer_extremes_by_sector(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, places: int = 5
 ) -> DataFrame:
     """The largest and the smallest employers of every sector."""
-    return benchmarks.employer_extremes_by_sector(read_snapshots(spark, data_dir), month, places)
+    snapshots = read_snapshots(spark, data_dir, month=month)
+    return benchmarks.employer_extremes_by_sector(snapshots, month, places)
 
 
 def sector_vs_size_effect(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
 ) -> DataFrame:
     """How much of the variance in company shares each of sector, size and city explains."""
-    return benchmarks.sector_vs_size_effect(read_snapshots(spark, data_dir), month)
+    snapshots = read_snapshots(spark, data_dir, month=month)
+    return benchmarks.sector_vs_size_effect(snapshots, month)
 
 
 def size_share_correlation(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
 ) -> DataFrame:
     """Per sector, whether larger employers have lower Saudi shares."""
-    return benchmarks.size_share_correlation(read_snapshots(spark, data_dir), month)
+    snapshots = read_snapshots(spark, data_dir, month=month)
+    return benchmarks.size_share_correlation(snapshots, month)
 
 
 def compliance_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotawatch.operators.snapshots import banded_snapshots
+from quotawatch.database import read_tables
+from quotawatch.operators.snapshots import banded_snapshots, in_months
 from quotawatch.session import concurrently
 from quotawatch.sources.inputs import read_core
 from quotawatch.sources.store import Store, Table
@@ -15,9 +17,17 @@ from quotawatch.sources.store import Store, Table
 log = logging.getLogger(__name__)
 
 
-def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The banded snapshots, with company and sector, derived lazily from the raw inputs."""
-    return banded_snapshots(*read_core(spark, data_dir))
+def read_snapshots(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, month: date | None = None
+) -> DataFrame:
+    """The banded snapshots, or those of ``month``, with company and sector.
+
+    They are read from the store if one is named, and else derived lazily from the raw inputs.
+    """
+    if store_dir is None:
+        return banded_snapshots(*read_core(spark, data_dir), month=month)
+    stored = read_tables(Store(spark, store_dir)).snapshots
+    return stored if month is None else in_months(stored, month)
 
 
 def publish(

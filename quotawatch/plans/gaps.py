@@ -14,24 +14,28 @@ from quotawatch.sources.inputs import read_input
 
 def routes_to_green(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
     """The replacements, added hires or expatriate exits that would take a company to Green."""
-    return gaps.routes_to_green(read_snapshots(spark, data_dir), month)
+    snapshots = read_snapshots(spark, data_dir, month=month)
+    return gaps.routes_to_green(snapshots, month)
 
 
 def band_margins(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
     """Each company's distance to a better band and its room in its own, in people."""
-    return gaps.band_margins(read_snapshots(spark, data_dir), month)
+    snapshots = read_snapshots(spark, data_dir, month=month)
+    return gaps.band_margins(snapshots, month)
 
 
 def gap_concentration(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
     """Companies by falling hire gap, with the running share of the whole gap."""
-    return gaps.gap_concentration(read_snapshots(spark, data_dir), month)
+    snapshots = read_snapshots(spark, data_dir, month=month)
+    return gaps.gap_concentration(snapshots, month)
 
 
 def hire_budget_plan(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, budget_share: float = 0.25
 ) -> DataFrame:
     """The companies to fund so that each sector's budget brings the most of them to Green."""
-    return gaps.hire_budget_plan(read_snapshots(spark, data_dir), month, budget_share)
+    snapshots = read_snapshots(spark, data_dir, month=month)
+    return gaps.hire_budget_plan(snapshots, month, budget_share)
 
 
 def downgrade_watchlist(
@@ -51,7 +55,8 @@ def threshold_sensitivity(
 ) -> DataFrame:
     """Non-compliance and hire gap per sector if the Green floor moved up or down."""
     shifts = range(-max_shift_pp, max_shift_pp + 1)
-    return gaps.threshold_sensitivity(read_snapshots(spark, data_dir), month, shifts)
+    snapshots = read_snapshots(spark, data_dir, month=month)
+    return gaps.threshold_sensitivity(snapshots, month, shifts)
 
 
 def group_hire_gap(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:

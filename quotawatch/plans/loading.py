@@ -5,31 +5,24 @@ from __future__ import annotations
 import logging
 import math
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotawatch.database import (
-    Database,
-    ingest_tables,
-    pending_replacements,
-    read_tables,
-    refresh_tables,
-    row_counts,
-    storable,
-)
+from quotawatch.database import ingest_tables, read_tables, refresh_tables, row_counts
 from quotawatch.defaults import LATE_FROM, REPORT_MONTH
 from quotawatch.functions.aggregates import staff_totals
 from quotawatch.functions.months import midnight, month_literal, month_of, shift_month
+from quotawatch.incremental import adopt_register, merge_snapshots, replace_months
 from quotawatch.operators.filings import outcomes_by_month, rejected_filings
+from quotawatch.operators.skew import hot_keys_among
 from quotawatch.operators.snapshots import (
     FILING_ORDER,
     banded_snapshots,
     changed_counts,
     snapshot_keys,
 )
-from quotawatch.operators.validation import validate_tables
+from quotawatch.operators.validation import tally_filings, validate_tables
 from quotawatch.session import concurrently
 from quotawatch.sources.inputs import read_core
 from quotawatch.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -57,11 +50,8 @@ def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = N
     inputs = read_core(spark, data_dir)
     store = Store(spark, store_dir)
     with scratch_scope():
-        database, *_ = concurrently(
-            spark,
-            lambda: ingest_tables(*inputs),
-            lambda: store.replace(VIOLATIONS, validate_tables(*inputs).hint("rebalance")),
-            lambda: store.replace(QUARANTINED_FILINGS, rejected_filings(*inputs)),
+        database, _ = concurrently(
+            spark, lambda: ingest_tables(*inputs), lambda: _check(store, *inputs)
         )
         for broken in store.read(VIOLATIONS).where(F.col("violations") > 0).collect():
             log.info("%s: %s is violated by %d rows", *broken)
@@ -71,6 +61,17 @@ def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return store.read(SNAPSHOTS).drop(*FILING_ORDER)
 
 
+def _check(store: Store, headcounts: DataFrame, companies: DataFrame, sectors: DataFrame) -> None:
+    """Store the violations and the faulty filings. One tally serves both."""
+    inputs, tally = (headcounts, companies, sectors), materialize(tally_filings(headcounts))
+    hot = hot_keys_among(tally, "company_id")
+    concurrently(
+        store.spark,
+        lambda: store.replace(VIOLATIONS, validate_tables(*inputs, tally).hint("rebalance")),
+        lambda: store.replace(QUARANTINED_FILINGS, rejected_filings(*inputs, hot)),
+    )
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load reads and the rows that it stores, per table. Nothing is written."""
     headcounts, companies, sectors = read_core(spark, data_dir)
@@ -87,11 +88,12 @@ def close_month(
     month: date = REPORT_MONTH,
     provisional_days: int = 4,
 ) -> DataFrame:
-    """Replace one month's stored snapshots with those of all its filings; touch no other month.
+    """Replace one month's stored snapshots with those of all its filings.
 
     A store without snapshots is first opened with the earlier months, and with provisional
     snapshots from what was filed within ``provisional_days`` of the month's end. Closing again
-    changes nothing. Returns companies and staff per month and band in the store.
+    changes nothing. Only a change in the register reaches other months, for the companies that it
+    concerns. Returns companies and staff per month and band in the store.
     """
     headcounts, companies, sectors = read_core(spark, data_dir)
     store = Store(spark, store_dir)
@@ -99,16 +101,13 @@ def close_month(
     is_earlier = reported < month_literal(month)
     is_closing = ~is_earlier & (reported < month_literal(next_month))
 
-    if SNAPSHOTS not in store:
-        came_early = F.col("filed_at") < midnight(next_month + timedelta(provisional_days))
-        _open(store, headcounts.where(is_earlier | (is_closing & came_early)), companies, sectors)
-
-    closing = (headcounts.where(is_closing), companies, sectors)
-    concurrently(
-        spark,
-        lambda: store.upsert(QUARANTINED_FILINGS, rejected_filings(*closing)),
-        lambda: store.replace(SNAPSHOTS, storable(banded_snapshots(*closing)), [str(month)]),
-    )
+    with scratch_scope():
+        register = adopt_register(store, companies, sectors)
+        if SNAPSHOTS not in store:
+            came_early = F.col("filed_at") < midnight(next_month + timedelta(provisional_days))
+            _load(store, None, headcounts.where(is_earlier | (is_closing & came_early)), *register)
+            store.publish()
+        _load(store, [str(month)], headcounts.where(is_closing), *register)
     store.publish()
     return (
         store.read(SNAPSHOTS)
@@ -130,19 +129,18 @@ def upsert_late_filings(
     headcounts, companies, sectors = read_core(spark, data_dir)
     store = Store(spark, store_dir)
     is_late = F.col("filed_at") >= midnight(since)
-    if SNAPSHOTS not in store:
-        _open(store, headcounts.where(~is_late), companies, sectors)
-
-    late = (headcounts.where(is_late), companies, sectors)
     with scratch_scope():
-        incoming = materialize(storable(banded_snapshots(*late)))
-        replacements = materialize(pending_replacements(store, incoming))
-        concurrently(
+        register = adopt_register(store, companies, sectors)
+        if SNAPSHOTS not in store:
+            _load(store, None, headcounts.where(~is_late), *register)
+            store.publish()
+        late = (headcounts.where(is_late), *register)
+        replacements, _ = concurrently(
             spark,
+            lambda: merge_snapshots(store, banded_snapshots(*late)),
             lambda: store.upsert(QUARANTINED_FILINGS, rejected_filings(*late)),
-            lambda: store.upsert(SNAPSHOTS, replacements),
-            lambda: store.replace(SNAPSHOT_CHANGES, changed_counts(replacements)),
         )
+        store.replace(SNAPSHOT_CHANGES, changed_counts(replacements))
     store.publish()
     return store.read(SNAPSHOT_CHANGES)
 
@@ -159,10 +157,13 @@ def compact_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.createDataFrame([(path,) for path in store.unused_paths()], "folder STRING")
 
 
-def _open(store: Store, headcounts: DataFrame, companies: DataFrame, sectors: DataFrame) -> None:
-    """Publish a store's first tables, for incremental jobs to build on."""
-    snapshots = storable(banded_snapshots(headcounts, companies, sectors))
-    refresh_tables(Database(sectors, companies, snapshots), store)
+def _load(store: Store, months: list[str] | None, *filings: DataFrame) -> None:
+    """Replace some months, or all, from filings and their register; quarantine the faulty ones."""
+    concurrently(
+        store.spark,
+        lambda: replace_months(store, banded_snapshots(*filings), months),
+        lambda: store.upsert(QUARANTINED_FILINGS, rejected_filings(*filings)),
+    )
 
 
 def backfill(
@@ -184,10 +185,12 @@ def backfill(
     months = _months_in(headcounts, "snapshot_month")
     finished = set(_months_in(store.read(LOAD_LEDGER), "load_month"))
     due = [month for month in months[: math.ceil(len(months) * stop_at)] if month not in finished]
+    with scratch_scope():
+        register = adopt_register(store, companies, sectors) if due else ()
     for first in range(0, len(due), months_per_release):
         batch = due[first : first + months_per_release]
         with scratch_scope():
-            _load_months(store, batch, headcounts, companies, sectors)
+            _load_months(store, batch, headcounts, *register)
         store.publish()
         log.info("loaded %s to %s", batch[0], batch[-1])
     return store.read(LOAD_LEDGER)
@@ -212,20 +215,15 @@ def _months_in(rows: DataFrame, column: str) -> list[str]:
 def _load_months(
     store: Store, months: list[str], headcounts: DataFrame, companies: DataFrame, sectors: DataFrame
 ) -> None:
-    """Write the snapshots and ledger rows of whole months, and the register they were banded by."""
+    """Write the snapshots and ledger rows of whole months."""
     reported, firsts = F.col("snapshot_month"), [F.lit(month).cast("date") for month in months]
     # The range lets the scan skip files; the list leaves out finished months within it.
     in_range = reported.between(firsts[0], F.last_day(firsts[-1]))
     filings = (headcounts.where(in_range & month_of(reported).isin(*firsts)), companies, sectors)
-    outcomes, *_ = concurrently(
+    outcomes, _ = concurrently(
         store.spark,
         lambda: materialize(outcomes_by_month(*filings)),
-        lambda: store.replace(SNAPSHOTS, storable(banded_snapshots(*filings)), months),
-        *[
-            partial(store.replace, table, rows)
-            for table, rows in [(COMPANIES, companies), (SECTORS, sectors)]
-            if table not in store
-        ],
+        lambda: _load(store, months, *filings),
     )
     stored = (
         store.read(SNAPSHOTS, months)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotawatch.defaults import FORECAST_ORIGIN, PREVIOUS_MONTH, REPORT_MONTH, REPORT_YEAR
 from quotawatch.models import downgrades, expected_share, forecast, peers, trajectories
 from quotawatch.plans.common import read_snapshots
-from quotawatch.sources.scratch import scratch_scope
+from quotawatch.sources.scratch import materialize_result, scratch_scope
 from quotawatch.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -66,14 +66,14 @@ def approx_closest_peers(
 ) -> DataFrame:
     """For each company, the sector peers whose share took the most similar course in a year."""
     courses = trajectories.year_courses(read_snapshots(spark, data_dir), year)
-    return peers.closest_peers(courses, count, tolerance)
+    return materialize_result(lambda: peers.closest_peers(courses, count, tolerance))
 
 
 def expected_share_by_profile(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
 ) -> DataFrame:
     """The share to expect of each company given its sector, city and size together."""
-    return expected_share.expected_share(read_snapshots(spark, data_dir), month)
+    return expected_share.expected_share(read_snapshots(spark, data_dir, month=month), month)
 
 
 def _publish_with_summary(

@@ -1,4 +1,4 @@
-"""Publishing reports and exports. A new release replaces the earlier one as a whole."""
+"""Publishing reports and exports. Each has a folder of its own, which a rerun replaces."""
 
 from __future__ import annotations
 
@@ -12,9 +12,9 @@ from quotawatch.database import read_tables, row_counts
 from quotawatch.defaults import PREVIOUS_MONTH, REPORT_MONTH, START_MONTH
 from quotawatch.operators import reports
 from quotawatch.operators.documents import company_documents
-from quotawatch.operators.snapshots import in_months
-from quotawatch.plans.common import publish, read_snapshots
+from quotawatch.plans.common import read_snapshots
 from quotawatch.plans.loading import build_database
+from quotawatch.sources.exports import export
 from quotawatch.sources.inputs import read_core
 from quotawatch.sources.scratch import scratch_folder
 from quotawatch.sources.store import Store, Table
@@ -55,7 +55,7 @@ def publish_reports(
     }
     names = [report.func.__name__ for report in pack.values()]
     results = [report() for report in pack.values()]
-    written = publish(spark, out_dir, *zip(map(Table.shaped_like, names, results), results))
+    written = export(spark, out_dir, *zip(map(Table.shaped_like, names, results), results))
     report_ids = F.map_from_arrays(F.lit(names), F.lit(list(pack)))
     return row_counts(dict(zip(names, written))).select(
         report_ids[F.col("table_name")].alias("report_id"),
@@ -89,8 +89,8 @@ def export_band_rosters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, month: date = REPORT_MONTH
 ) -> DataFrame:
     """Write the companies of each band as CSV, one folder per band, and return them read back."""
-    snapshots = in_months(read_snapshots(spark, data_dir), month)
-    [rosters] = publish(spark, out_dir, (BAND_ROSTERS, snapshots))
+    snapshots = read_snapshots(spark, data_dir, month=month)
+    [rosters] = export(spark, out_dir, (BAND_ROSTERS, snapshots))
     return rosters
 
 
@@ -99,5 +99,5 @@ def export_company_histories(
 ) -> DataFrame:
     """Write a line of JSON per company with its whole history, and return the lines read back."""
     documents = company_documents(*read_core(spark, data_dir))
-    [written] = publish(spark, out_dir, (COMPANY_DOCUMENTS, documents))
+    [written] = export(spark, out_dir, (COMPANY_DOCUMENTS, documents))
     return written

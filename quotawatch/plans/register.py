@@ -7,13 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotawatch.defaults import REPORT_MONTH
+from quotawatch.incremental import change_register
 from quotawatch.operators import duplicates, ownership, register
 from quotawatch.plans.common import publish, read_snapshots
 from quotawatch.session import concurrently
 from quotawatch.sources.inputs import read_input
 from quotawatch.sources.scratch import scratch_scope
 from quotawatch.sources.store import Store
-from quotawatch.sources.tables import COMPANIES, COMPANY_HISTORY, QUARANTINED_UPDATES
+from quotawatch.sources.tables import (
+    APPLIED_UPDATES,
+    COMPANIES,
+    COMPANY_HISTORY,
+    QUARANTINED_UPDATES,
+)
 
 
 def merge_company_updates(
@@ -21,7 +27,8 @@ def merge_company_updates(
 ) -> DataFrame:
     """Apply the amendments to the stored register, and quarantine those that make no sense.
 
-    A store without a register starts from the raw one. Applying the same amendments again
+    A store without a register starts from the raw one. Stored snapshots are restated in the same
+    release, and later loads keep to the amendments until the next full one. Applying them again
     changes nothing. Returns the new register, with what the merge did to each company.
     """
     updates = read_input(spark, data_dir, "company_updates")
@@ -30,11 +37,15 @@ def merge_company_updates(
         store.replace(COMPANIES, read_input(spark, data_dir, "companies"))
         store.publish()
     before = store.read(COMPANIES)
+    applied = register.latest_updates(store.read(APPLIED_UPDATES).unionByName(updates))
     concurrently(
         spark,
-        lambda: store.replace(COMPANIES, register.apply_updates(before, updates)),
+        lambda: store.replace(APPLIED_UPDATES, applied),
         lambda: store.upsert(QUARANTINED_UPDATES, register.rejected_updates(updates)),
     )
+    with scratch_scope():
+        after = register.apply_updates(before, store.read(APPLIED_UPDATES))
+        change_register(store, (COMPANIES, after))
     store.publish()
     return register.with_merge_action(store.read(COMPANIES), before)
 
@@ -54,17 +65,20 @@ def namesake_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.namesake_companies(read_input(spark, data_dir, "companies"))
 
 
-def match_duplicate_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_duplicate_employers(
+    spark: SparkSession, data_dir: str, min_score: float = 0.0
+) -> DataFrame:
     """One employer id for all entries that are the same employer despite typos or renaming."""
-    return duplicates.match_duplicate_employers(*_register_and_updates(spark, data_dir))
+    return duplicates.match_duplicate_employers(*_register_and_updates(spark, data_dir), min_score)
 
 
 def consolidate_employers(
-    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
+    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, tolerance: float = 0.05
 ) -> DataFrame:
-    """Each employer's staff and band counted once, and the staff that its duplicates also filed."""
+    """Each employer's staff counted once where its entries agree, and flagged where they do not."""
+    snapshots = read_snapshots(spark, data_dir, month=month)
     employers = match_duplicate_employers(spark, data_dir)
-    return duplicates.consolidate_employers(read_snapshots(spark, data_dir), employers, month)
+    return duplicates.consolidate_employers(snapshots, employers, month, tolerance)
 
 
 def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:

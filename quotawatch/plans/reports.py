@@ -1,4 +1,7 @@
-"""The sixteen standard reports, straight from the raw inputs."""
+"""The sixteen standard reports.
+
+Each runs straight from the raw inputs or, given a ``store_dir``, from the tables loaded there.
+"""
 
 from __future__ import annotations
 
@@ -11,41 +14,58 @@ from quotawatch.operators import reports
 from quotawatch.plans.common import read_snapshots
 
 
-def headcount_snapshot(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
+def headcount_snapshot(
+    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, store_dir: str | None = None
+) -> DataFrame:
     """Total, Saudi and expatriate staff of every company."""
-    return reports.headcount_snapshot(read_snapshots(spark, data_dir), month)
+    return reports.headcount_snapshot(read_snapshots(spark, data_dir, store_dir, month), month)
 
 
-def workforce_by_city(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
+def workforce_by_city(
+    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, store_dir: str | None = None
+) -> DataFrame:
     """Companies, staff and weighted Saudi share per city."""
-    return reports.workforce_by_city(read_snapshots(spark, data_dir), month)
+    return reports.workforce_by_city(read_snapshots(spark, data_dir, store_dir, month), month)
 
 
 def largest_employers(
-    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, limit: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    month: date = REPORT_MONTH,
+    limit: int = 5,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The companies with the most staff."""
-    return reports.largest_employers(read_snapshots(spark, data_dir), month, limit)
+    snapshots = read_snapshots(spark, data_dir, store_dir, month)
+    return reports.largest_employers(snapshots, month, limit)
 
 
-def company_bands(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
+def company_bands(
+    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, store_dir: str | None = None
+) -> DataFrame:
     """Every company's Saudi share and band."""
-    return reports.company_bands(read_snapshots(spark, data_dir), month)
+    return reports.company_bands(read_snapshots(spark, data_dir, store_dir, month), month)
 
 
-def band_distribution(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
+def band_distribution(
+    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, store_dir: str | None = None
+) -> DataFrame:
     """Companies per band and their percentage of all."""
-    return reports.band_distribution(read_snapshots(spark, data_dir), month)
+    return reports.band_distribution(read_snapshots(spark, data_dir, store_dir, month), month)
 
 
-def sector_benchmark(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
+def sector_benchmark(
+    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, store_dir: str | None = None
+) -> DataFrame:
     """Mean, lowest and highest company share per sector."""
-    return reports.sector_benchmark(read_snapshots(spark, data_dir), month)
+    return reports.sector_benchmark(read_snapshots(spark, data_dir, store_dir, month), month)
 
 
-def hire_gap(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
+def hire_gap(
+    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, store_dir: str | None = None
+) -> DataFrame:
     """The Saudi hires that take each Yellow or Red company to Green."""
-    return reports.hire_gap(read_snapshots(spark, data_dir), month)
+    return reports.hire_gap(read_snapshots(spark, data_dir, store_dir, month), month)
 
 
 def downgrade_risk(
@@ -53,41 +73,50 @@ def downgrade_risk(
     data_dir: str,
     month: date = REPORT_MONTH,
     previous_month: date = PREVIOUS_MONTH,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Companies whose share fell since the previous month, flagged if near the Yellow floor."""
-    return reports.downgrade_risk(read_snapshots(spark, data_dir), month, previous_month)
+    return reports.downgrade_risk(read_snapshots(spark, data_dir, store_dir), month, previous_month)
 
 
-def compliance_summary(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
+def compliance_summary(
+    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, store_dir: str | None = None
+) -> DataFrame:
     """Number and percentage of compliant and non-compliant companies."""
-    return reports.compliance_summary(read_snapshots(spark, data_dir), month)
+    return reports.compliance_summary(read_snapshots(spark, data_dir, store_dir, month), month)
 
 
 def workforce_by_sector(
-    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
+    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH, store_dir: str | None = None
 ) -> DataFrame:
     """Total, Saudi and expatriate staff and weighted Saudi share per sector."""
-    return reports.workforce_by_sector(read_snapshots(spark, data_dir), month)
+    return reports.workforce_by_sector(read_snapshots(spark, data_dir, store_dir, month), month)
 
 
-def sector_noncompliance(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_noncompliance(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Company-months below Green, and the companies affected, per sector over all history."""
-    return reports.sector_noncompliance(read_snapshots(spark, data_dir))
+    return reports.sector_noncompliance(read_snapshots(spark, data_dir, store_dir))
 
 
-def sector_compliance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_compliance_rate(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The percentage of compliant company-months per sector over all history."""
-    return reports.sector_compliance_rate(read_snapshots(spark, data_dir))
+    return reports.sector_compliance_rate(read_snapshots(spark, data_dir, store_dir))
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Overall staff and weighted Saudi share for every month."""
-    return reports.monthly_trend(read_snapshots(spark, data_dir))
+    return reports.monthly_trend(read_snapshots(spark, data_dir, store_dir))
 
 
-def company_mom_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_mom_change(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each snapshot's change in share from the company's previous one."""
-    return reports.company_mom_change(read_snapshots(spark, data_dir))
+    return reports.company_mom_change(read_snapshots(spark, data_dir, store_dir))
 
 
 def band_movement(
@@ -95,11 +124,12 @@ def band_movement(
     data_dir: str,
     start_month: date = START_MONTH,
     end_month: date = REPORT_MONTH,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Whether each company's band improved, declined or held between two months."""
-    return reports.band_movement(read_snapshots(spark, data_dir), start_month, end_month)
+    return reports.band_movement(read_snapshots(spark, data_dir, store_dir), start_month, end_month)
 
 
-def best_worst_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_worst_month(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Month and value of each company's highest and lowest share."""
-    return reports.best_worst_month(read_snapshots(spark, data_dir))
+    return reports.best_worst_month(read_snapshots(spark, data_dir, store_dir))

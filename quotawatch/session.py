@@ -34,7 +34,7 @@ MAX_CONCURRENT_ACTIONS = 6
 INPUT_BYTES_PER_PARTITION = 64 * 2**20
 MAX_SHUFFLE_PARTITIONS = 200_000
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -53,9 +53,14 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     Spark's default of 200 is too many for a laptop, and far too few for terabytes. Where a job
     needs fewer than this gives, adaptive execution merges them.
     """
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        wanted = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions_for(spark, input_bytes))
+
+
+def partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """Enough partitions for inputs of some size, and at least one per core."""
+    wanted = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    return max(wanted, spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
@@ -71,23 +76,6 @@ def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterato
         spark.conf.unset(name)
 
 
-@contextmanager
-def partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Give streams started in the block a shuffle partition per core, unless the user chose.
-
-    Adaptive execution cannot merge the partitions of streaming state, and every batch commits
-    each of them.
-    """
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -41,6 +41,14 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def any_name(self) -> str | None:
+        """One visible entry of a folder, without listing them all."""
+        entries = self._system.listStatusIterator(self._handle) if self.exists() else None
+        while entries is not None and entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                return name
+        return None
+
     def read_text(self) -> str:
         stream = self._system.open(self._handle)
         try:
@@ -56,7 +64,11 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._system.rename(draft._handle, target._handle):
+        draft.move_to(target)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder another name, which nothing may have yet."""
+        if target.exists() or not self._system.rename(self._handle, target._handle):
             raise FileExistsError(target.path)
 
     def add_folder(self, prefix: str) -> OwnFolder:

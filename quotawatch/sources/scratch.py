@@ -66,10 +66,12 @@ def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     and so broadcasts the result exactly when it is small. The table lasts as long as the
     enclosing ``scratch_scope``, or else the application.
     """
-    spark = frame.sparkSession
-    path = f"{step_folder(spark)}/rows"
-    frame.write.parquet(path, compression=compression)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, step_folder(frame.sparkSession), compression)
+
+
+def _write_and_read(frame: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows", compression=compression)
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
@@ -79,6 +81,21 @@ def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
         return outside.run(materialize, compute())
 
 
+class Succession:
+    """The states of a loop. Each is materialized, and then the one before it is removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._root = Location(spark, step_folder(spark))
+        self._current: OwnFolder | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        previous, self._current = self._current, self._root.add_folder("state")
+        written = _write_and_read(frame, self._current.path)
+        if previous:
+            previous.remove()
+        return written
+
+
 def materialize_counting(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """``materialize``, with the number of written rows, or of those that meet ``where``."""
     # An Observation would save the second job, but in Spark 4.1 it leaves the session, and with

@@ -15,6 +15,7 @@ one fails when it tries to publish.
 from __future__ import annotations
 
 import json
+import time
 from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
@@ -27,11 +28,11 @@ from quotawatch.operators.latest import latest_per
 from quotawatch.sources.files import Location, OwnFolder
 from quotawatch.sources.scratch import scratch_folder
 
-# A partition that has been appended to this often is rewritten as one folder.
+# When a partition has been appended to this often, its newest folders are rewritten as one.
 MAX_LAYERS = 16
 
-# How many releases a superseded write is kept for, so that readers can finish with it.
-GRACE_RELEASES = 8
+# How long a superseded write is kept, so that readers can finish with it.
+GRACE_SECONDS = 3600
 
 
 @dataclass(frozen=True)
@@ -63,28 +64,66 @@ class Table:
         """A plain Parquet table with the columns of ``frame``."""
         return cls(name, frame.schema.toNullable().toDDL())
 
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write the table's columns of ``rows`` into an empty folder."""
+        rows = rows.select(StructType.fromDDL(self.schema).names)
+        if self.partition_by:
+            # Gives few, evenly sized files: Spark merges small partitions and splits large ones.
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.options(**self.file_format.write_options)
+        writer.save(folder, self.file_format.name, "append", self.partition_by)
+
+    def scan(self, spark: SparkSession, base: str, folders: list[str]) -> DataFrame:
+        """Read some folders below ``base`` with the table's schema."""
+        schema = StructType.fromDDL(self.schema)
+        if not folders:
+            columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+            return spark.range(0).select(columns).limit(0)
+        reader = spark.read.format(self.file_format.name).schema(schema)
+        reader = reader.options(basePath=base, **self.file_format.read_options)
+        return reader.load(folders).select(schema.names)
+
 
 class Store:
     """The tables under ``root`` as of the latest release, plus this object's unpublished writes.
 
     Without a ``root`` the store lies in scratch space and lasts as long as the application.
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. ``counters`` are published with them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, root or scratch_folder(spark, "store"))
         self._releases = self.root / "releases"
-        self._last_listed: dict[OwnFolder, int] = {}
+        self._superseded_at: dict[OwnFolder, float | None] = {}
         self.reopen()
 
     def reopen(self) -> None:
         """Move to the latest release, and forget any writes that were not published."""
-        latest = {"release": 0, "tables": {}}
-        if published := self._releases.names():
-            latest = json.loads((self._releases / published[-1]).read_text())
-        self.release: int = latest["release"]
-        self._folders: dict[str, list[str]] = latest["tables"]
+        self.release = self._latest_release()
+        latest = json.loads(self._release_file(self.release).read_text()) if self.release else {}
+        self._folders: dict[str, list[str]] = latest.get("tables", {})
+        self._published = dict(self._folders)
+        self.counters: dict[str, int] = latest.get("counters", {})
+
+    def _release_file(self, release: int) -> Location:
+        return self._releases / f"{release:08d}.json"
+
+    def _latest_release(self) -> int:
+        """Releases are numbered without gaps, so a few probes lead from any of them to the last."""
+        name = self._releases.any_name()
+        release, step = int(name.removesuffix(".json")) if name else 0, 1
+        while step:
+            if self._release_file(release + step).exists():
+                release, step = release + step, 2 * step
+            else:
+                step //= 2
+        return release
+
+    @property
+    def has_changes(self) -> bool:
+        """Whether any table differs from the release."""
+        return self._folders != self._published
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._folders
@@ -145,10 +184,27 @@ class Store:
         kept = [folder for folder in self._listed(table) if folder not in replaced]
         self._folders[table.name] = kept + self._write(table, rows)
 
+    def withdraw(self, table: Table) -> None:
+        """Leave a table out of the next release."""
+        self._folders.pop(table.name, None)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, writing only those rows."""
         self._folders[table.name] = self._listed(table) + self._write(table, rows)
-        self.compact(table, from_layers=MAX_LAYERS)
+        for partition in self._partitions_with(table, MAX_LAYERS):
+            self._merge_newest(table, self._listed(table, [partition]))
+
+    def _merge_newest(self, table: Table, layers: list[str]) -> None:
+        """Rewrite layers as one, except for old ones that outweigh all that came after them.
+
+        A row is thus rewritten a logarithmic number of times, however long a job keeps appending.
+        """
+        sizes = [Location(self.spark, self._path(table, layer)).size() for layer in layers]
+        while len(layers) > 2 and sizes[0] > sum(sizes[1:]):
+            layers, sizes = layers[1:], sizes[1:]
+        rows = self._scan(table, layers)
+        merged = self._write(table, latest_per(rows, table.key, table.order) if table.key else rows)
+        self._folders[table.name] = [f for f in self._listed(table) if f not in layers] + merged
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or update rows, which must be unique in the table's key. Older rows never win.
@@ -160,28 +216,28 @@ class Store:
             raise ValueError(f"{table.name} has no key to update rows by")
         self.append(table, rows)
 
-    def compact(self, table: Table, from_layers: int = 2) -> None:
-        """Rewrite each partition that is spread over ``from_layers`` or more writes as one."""
-        if partitions := self._partitions_with(table, from_layers):
+    def compact(self, table: Table) -> None:
+        """Rewrite each partition that is spread over several writes as one."""
+        if partitions := self._partitions_with(table, layers=2):
             self.replace(table, self.read(table, partitions), partitions)
 
     def publish(self) -> None:
         """Make all writes since the last release visible at once."""
         release = self.release + 1
-        listing = json.dumps({"release": release, "tables": self._folders}, indent=1)
-        self._releases.add_file(f"{release:08d}.json", listing)
-        self.release = release
+        listing = {"release": release, "tables": self._folders, "counters": self.counters}
+        self._releases.add_file(f"{release:08d}.json", json.dumps(listing, indent=1))
+        self.release, self._published = release, dict(self._folders)
         self._remove_own_superseded_writes()
 
     def _remove_own_superseded_writes(self) -> None:
         """Keep a long-running job from piling up files. Other runs' writes are never touched."""
-        in_use = self._writes_in_use()
-        for write, last_listed in list(self._last_listed.items()):
-            if write.name in in_use:
-                self._last_listed[write] = self.release
-            elif self.release - last_listed > GRACE_RELEASES:
+        in_use, now = self._writes_in_use(), time.monotonic()
+        for write, since in list(self._superseded_at.items()):
+            if since is None:
+                self._superseded_at[write] = None if write.name in in_use else now
+            elif now - since >= GRACE_SECONDS:
                 write.remove()
-                del self._last_listed[write]
+                del self._superseded_at[write]
 
     def _writes_in_use(self) -> set[str]:
         return {folder.split("/")[0] for folders in self._folders.values() for folder in folders}
@@ -198,23 +254,12 @@ class Store:
         return f"{self.root.path}/{table.name}/{folder}"
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = StructType.fromDDL(table.schema)
-        if not folders:
-            columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
-            return self.spark.range(0).select(columns).limit(0)
-        reader = self.spark.read.format(table.file_format.name).schema(schema)
-        reader = reader.options(basePath=self._path(table), **table.file_format.read_options)
-        return reader.load([self._path(table, folder) for folder in folders]).select(schema.names)
+        return table.scan(self.spark, self._path(table), [self._path(table, f) for f in folders])
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write = (self.root / table.name).add_folder(f"write={self.release + 1:08d}")
-        self._last_listed[write] = self.release
-        rows = rows.select(StructType.fromDDL(table.schema).names)
-        if table.partition_by:
-            # Gives few, evenly sized files: Spark merges small partitions and splits large ones.
-            rows = rows.hint("rebalance", table.partition_by)
-        writer = rows.write.options(**table.file_format.write_options)
-        writer.save(write.path, table.file_format.name, "append", table.partition_by)
+        self._superseded_at[write] = None
+        table.write(rows, write.path)
         if table.partition_by:
             return [f"{write.name}/{partition}" for partition in write.names()]
         return [write.name]

@@ -11,7 +11,7 @@ SECTORS = Table("sectors", SCHEMAS["sectors"])
 
 COMPANIES = Table("companies", SCHEMAS["companies"])
 
-# snapshot_id is assigned by a full load. Rows added or corrected since have none until the next.
+# A full load numbers the snapshots from 1. Until the next, each keeps its id when it is corrected.
 SNAPSHOTS = Table(
     "monthly_snapshots",
     f"snapshot_id BIGINT, {COUNTS}, saudi_pct DOUBLE, band STRING, "
@@ -54,6 +54,9 @@ QUARANTINED_LINES = Table(
     order=("status",),
 )
 
+# The latest amendment of each company that has been merged into the stored register.
+APPLIED_UPDATES = Table("applied_updates", SCHEMAS["company_updates"])
+
 QUARANTINED_UPDATES = Table(
     "quarantined_updates",
     f"{SCHEMAS['company_updates']}, reason STRING",

@@ -19,12 +19,30 @@ from quotawatch.operators.snapshots import (
     up_to_month,
 )
 from quotawatch.sources.scratch import materialize
-from quotawatch.sources.store import Table
+from quotawatch.sources.store import Store, Table
 from quotawatch.streaming.runner import JobWithRegister
 
-HIRE_GAP_BOARD = Table(
-    "hire_gap_board", "company_id BIGINT, snapshot_month DATE, band STRING, hire_gap BIGINT"
-)
+
+@dataclass(frozen=True)
+class Board:
+    """A stored list, changed row by row. A company that leaves gets a last row, not ``listed``."""
+
+    store: Store
+    name: str
+    columns: str
+
+    @property
+    def table(self) -> Table:
+        schema = f"company_id BIGINT, {self.columns}, listed BOOLEAN, release BIGINT"
+        return Table(self.name, schema, key=("company_id",), order=("release",))
+
+    def read(self, companies: DataFrame | None = None) -> DataFrame:
+        """The listed companies: all, or those among the given ones."""
+        return self.store.read(self.table, keys=companies).where("listed").drop("listed", "release")
+
+    def change(self, rows: DataFrame) -> None:
+        release = F.lit(self.store.release + 1).cast("bigint")
+        self.store.upsert(self.table, rows.withColumn("release", release))
 
 
 class HireGapBoard(JobWithRegister):
@@ -36,6 +54,10 @@ class HireGapBoard(JobWithRegister):
 
     name = "hire_gap_board"
 
+    @property
+    def board(self) -> Board:
+        return Board(self.store, self.name, "snapshot_month DATE, band STRING, hire_gap BIGINT")
+
     def open(self, stream: DataFrame) -> DataFrame:
         newest = F.max(F.struct("snapshot_month", *FILING_ORDER, *HEADCOUNTS))
         current = stream.where(is_well_formed()).groupBy("company_id").agg(newest.alias("newest"))
@@ -44,16 +66,17 @@ class HireGapBoard(JobWithRegister):
     def absorb(self, batch: DataFrame) -> None:
         # State is committed as a batch is read, so it has to be read once and in full.
         touched = materialize(batch)
-        others = self.store.read(HIRE_GAP_BOARD).join(touched, "company_id", "left_anti")
-        listed = (
+        entry = F.struct("snapshot_month", "band", "hire_gap")
+        before = self.board.read(touched).select("company_id", entry.alias("before"))
+        self.board.change(
             classify_bands(touched, self.companies, self.sectors)
-            .where(is_below_green())
-            .select("company_id", "snapshot_month", "band", saudi_shortfall().alias("hire_gap"))
+            .withColumns({"hire_gap": saudi_shortfall(), "listed": is_below_green()})
+            .join(before, "company_id", "left")
+            .where(~F.col("before").eqNullSafe(F.when(F.col("listed"), entry)))
         )
-        self.store.replace(HIRE_GAP_BOARD, others.unionByName(listed))
 
     def result(self) -> DataFrame:
-        return self.store.read(HIRE_GAP_BOARD)
+        return self.board.read()
 
 
 @dataclass
@@ -71,28 +94,26 @@ class OverdueFilers(JobWithRegister):
         return f"overdue_filers_{self.month:%Y_%m}"
 
     @property
-    def table(self) -> Table:
-        return Table(self.name, "company_id BIGINT, last_month DATE, months_behind BIGINT")
+    def board(self) -> Board:
+        return Board(self.store, self.name, "last_month DATE, months_behind BIGINT")
 
     def open(self, stream: DataFrame) -> DataFrame:
-        if self.table not in self.store:
+        if self.board.table not in self.store:
             everyone = self.companies.join(self.sectors, "sector_id", "left_semi")
-            self._write(everyone.withColumn("last_month", F.lit(None).cast("date")))
-            self.store.publish()
+            self._record(everyone.withColumn("last_month", F.lit(None).cast("date")))
         return up_to_month(stream, self.month).where(is_well_formed()).select(SNAPSHOT_KEY)
 
     def absorb(self, batch: DataFrame) -> None:
-        filed = batch.groupBy("company_id").agg(F.max("snapshot_month").alias("filed_for"))
-        self._write(
-            self.result()
-            .join(filed, "company_id", "left")
-            .withColumn("last_month", F.greatest("last_month", "filed_for"))
-            .where(~F.col("last_month").eqNullSafe(month_literal(self.month)))
-        )
+        newest = F.max("snapshot_month").alias("filed_for")
+        filed = materialize(batch.groupBy("company_id").agg(newest))
+        is_newer = F.col("last_month").isNull() | (F.col("filed_for") > F.col("last_month"))
+        advanced = self.board.read(filed).join(filed, "company_id").where(is_newer)
+        self._record(advanced.withColumn("last_month", F.col("filed_for")))
 
-    def _write(self, overdue: DataFrame) -> None:
+    def _record(self, companies: DataFrame) -> None:
         behind = month_number(month_literal(self.month)) - month_number("last_month")
-        self.store.replace(self.table, overdue.withColumn("months_behind", behind))
+        standing = {"months_behind": behind, "listed": ~behind.eqNullSafe(0)}
+        self.board.change(companies.withColumns(standing))
 
     def result(self) -> DataFrame:
-        return self.store.read(self.table)
+        return self.board.read()

@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotawatch.functions.months import month_of
+from quotawatch.functions.months import month_number, month_of
 from quotawatch.operators.bursts import grown_bursts, standing_bursts
 from quotawatch.operators.filings import intake_by_day
 from quotawatch.operators.snapshots import FILING_ORDER, HEADCOUNTS, SNAPSHOT_KEY
@@ -27,17 +27,10 @@ COUNTED_FILINGS = Table(
     "counted_filings", "filing_id BIGINT, filed_month DATE", partition_by="filed_month"
 )
 
-TIMED_FILINGS = Table(
-    "timed_filings",
-    "filing_id BIGINT, company_id BIGINT, saudi_headcount BIGINT, filed_at TIMESTAMP_NTZ, "
-    "filed_month DATE",
-    partition_by="filed_month",
-)
-
-BURST_LOG = Table(
-    "burst_log",
+_FILING = "filing_id BIGINT, company_id BIGINT, saudi_headcount BIGINT, filed_at TIMESTAMP_NTZ"
+_BURST = (
     "company_id BIGINT, first_filed_at TIMESTAMP_NTZ, last_filed_at TIMESTAMP_NTZ, "
-    "num_filings BIGINT, min_saudi BIGINT, max_saudi BIGINT",
+    "num_filings BIGINT, min_saudi BIGINT, max_saudi BIGINT"
 )
 
 
@@ -66,28 +59,48 @@ class FilingIntake(JobWithRegister):
 class RefilingBursts(LiveJob):
     """Finds runs of two or more filings by one company with at most ``gap`` between neighbours.
 
-    Each batch logs the bursts that it started, extended or joined, so other systems can follow the
-    log as it grows. The result leaves out the entries that a later, longer one took in.
+    Each batch logs the bursts that it started, extended or joined, under every month they span.
+    So a batch needs only the months around its own filings. The result leaves out the entries that
+    a later, longer one took in. Each gap has tables and a checkpoint of its own.
     """
 
     gap: timedelta = timedelta(minutes=30)
 
-    name = "refiling_bursts"
+    @property
+    def name(self) -> str:
+        return f"refiling_bursts_{self.gap.total_seconds():.15g}s"
+
+    @property
+    def filings(self) -> Table:
+        return Table(f"{self.name}_filings", f"{_FILING}, filed_month DATE", "filed_month")
+
+    @property
+    def log(self) -> Table:
+        key = ("company_id", "first_filed_at", "filed_month")
+        return Table(self.name, f"{_BURST}, filed_month DATE", "filed_month", key, ("num_filings",))
 
     def absorb(self, batch: DataFrame) -> None:
-        store = self.store
+        store, gap = self.store, F.lit(self.gap)
         attributed = batch.dropna(subset="company_id")
         filings = attributed.select("company_id", "saudi_headcount", *FILING_ORDER)
-        unseen = materialize(unseen_filings(store, TIMED_FILINGS, filings))
-        reach = F.array([month_of(F.col("filed_at") + F.lit(way * self.gap)) for way in (-1, 0, 1)])
-        months = unseen.select(F.explode(reach).alias("filed_month"))
-        earlier = store.read(TIMED_FILINGS, store.partitions_touched(TIMED_FILINGS, months))
-        grown = grown_bursts(unseen, earlier, store.read(BURST_LOG), self.gap)
+        unseen = materialize(unseen_filings(store, self.filings, filings))
+        reach = unseen.select(_each_month(F.col("filed_at") - gap, F.col("filed_at") + gap))
+        months = store.partitions_touched(self.filings, reach)
+        known = store.read(self.log, months).drop("filed_month")
+        grown = grown_bursts(unseen, store.read(self.filings, months), known, self.gap)
+        spanned = _each_month(F.col("first_filed_at"), F.col("last_filed_at"))
         concurrently(
             store.spark,
-            lambda: store.append(TIMED_FILINGS, unseen),
-            lambda: store.append(BURST_LOG, grown),
+            lambda: store.append(self.filings, unseen),
+            lambda: store.upsert(self.log, grown.select("*", spanned)),
         )
 
     def result(self) -> DataFrame:
-        return standing_bursts(self.store.read(BURST_LOG))
+        return standing_bursts(self.store.read(self.log).drop("filed_month"))
+
+
+def _each_month(first: Column, last: Column) -> Column:
+    """A row for every ``filed_month`` from that of one time to that of another."""
+    steps = F.sequence(F.lit(0), (month_number(last) - month_number(first)).cast("int"))
+    months = F.transform(steps, lambda step: F.add_months(month_of(first), step))
+    return F.explode(months).alias("filed_month")

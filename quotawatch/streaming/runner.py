@@ -10,12 +10,15 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotawatch.session import partition_per_core
+from quotawatch.session import SHUFFLE_PARTITIONS, default_setting, partitions_for
 from quotawatch.sources.files import Location
 from quotawatch.sources.inputs import SCHEMAS, input_path, read_input
 from quotawatch.sources.scratch import scratch_scope
 from quotawatch.sources.store import Store
 
+# No batch reads more than this, however long the backlog.
+MAX_BATCH_BYTES = 64 * 2**30
+
 _FILES_PER_BATCH = 4
 _MAX_ROWS_PER_FILE = 5_000_000
 
@@ -30,7 +33,7 @@ class LiveJob(ABC):
     feed: ClassVar[str] = "headcounts"
 
     def open(self, stream: DataFrame) -> DataFrame:
-        """Get ready to run, and return the stream whose batches ``absorb`` is to receive."""
+        """Bring the job's tables up to date, and return the stream for ``absorb``."""
         return stream
 
     @abstractmethod
@@ -50,55 +53,67 @@ class JobWithRegister(LiveJob, ABC):
     sectors: DataFrame
 
 
-def start(job: LiveJob, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+def start(
+    job: LiveJob, stream: DataFrame, every: str | None = None, feed_bytes: int = MAX_BATCH_BYTES
+) -> StreamingQuery:
     """Run a job on any stream that has its feed's columns, from where it last stopped.
 
     With ``every``, such as ``"1 minute"``, it keeps running. Without, it ends once it has
-    absorbed what is available.
+    absorbed what is available. Unless the session sets a number of shuffle partitions, that follows
+    ``feed_bytes``, the size that the feed has or is expected to reach. Spark fixes the number at a
+    job's first start.
     """
+    spark = job.store.spark
+    partitions = partitions_for(spark, feed_bytes)
 
     def absorb_and_publish(batch: DataFrame, _: int) -> None:
-        with scratch_scope():
+        # Steps that begin with a stored table run in the store's session, not in the batch's.
+        with scratch_scope(), default_setting(spark, SHUFFLE_PARTITIONS, partitions):
             job.absorb(batch)
         job.store.publish()
 
     # An earlier run of the same job object may have failed with half a batch written.
     job.store.reopen()
+    with scratch_scope():
+        batches = job.open(stream)
+    if job.store.has_changes:
+        job.store.publish()
     writer = (
-        job.open(stream)
-        .writeStream.outputMode("update")
+        batches.writeStream.outputMode("update")
         .option("checkpointLocation", (job.store.root / "checkpoints" / job.name).path)
         .foreachBatch(absorb_and_publish)
     )
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with partition_per_core(stream.sparkSession):
+    with default_setting(spark, SHUFFLE_PARTITIONS, partitions):
         return writer.trigger(**trigger).start()
 
 
 def catch_up(job: LiveJob, data_dir: str, batches: int) -> DataFrame:
     """Absorb the feed's files that the job has not seen yet, and return its result."""
-    start(job, read_feed(job.store, data_dir, job.feed, batches)).awaitTermination()
+    stream, feed_bytes = read_feed(job.store, data_dir, job.feed, batches)
+    start(job, stream, feed_bytes=feed_bytes).awaitTermination()
     return job.result()
 
 
-def read_feed(store: Store, data_dir: str, feed: str, batches: int) -> DataFrame:
-    """An input table as a stream with its fixed schema, its present files in about ``batches``.
+def read_feed(store: Store, data_dir: str, feed: str, batches: int) -> tuple[DataFrame, int]:
+    """An input table as a stream with its fixed schema, and the bytes that it has now.
 
-    A folder is read where it lies. A single file could only make a single batch, so it is first
-    cut into deliveries in the store, once for each version of the file.
+    Those come in about ``batches``, or in as many more as ``MAX_BATCH_BYTES`` calls for. A folder
+    is read where it lies. A single file could only make a single batch, so it is first cut into
+    deliveries in the store, once for each version of the file.
     """
     spark = store.spark
     source = Location(spark, input_path(data_dir, feed))
-    folder = pattern = source.path
+    pattern = source.path
     if not source.is_folder():
         landing = store.root / "deliveries" / feed
-        deliveries = landing / source.stamp()
-        if not (deliveries / "_SUCCESS").exists():
-            _cut_into_deliveries(read_input(spark, data_dir, feed), deliveries.path, batches)
-        folder, pattern = deliveries.path, f"{landing.path}/*"
-    num_files = len(spark.read.schema(SCHEMAS[feed]).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(SCHEMAS[feed])
-    return reader.option("maxFilesPerTrigger", math.ceil(num_files / batches) or 1).parquet(pattern)
+        source, pattern = landing / source.stamp(), f"{landing.path}/*"
+        if not (source / "_SUCCESS").exists():
+            _cut_into_deliveries(read_input(spark, data_dir, feed), source.path, batches)
+    feed_bytes = source.size()
+    batch_bytes = min(feed_bytes // batches + 1, MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(SCHEMAS[feed]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(pattern), feed_bytes
 
 
 def _cut_into_deliveries(rows: DataFrame, folder: str, batches: int) -> None:

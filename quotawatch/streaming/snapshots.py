@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotawatch.database import pending_replacements, storable
 from quotawatch.functions.aggregates import weighted_percent
-from quotawatch.functions.quota import band_named, band_rank, is_below_green, is_compliant
+from quotawatch.functions.quota import band_rank, is_below_green, is_compliant
+from quotawatch.incremental import adopt_register, merge_snapshots
 from quotawatch.operators.filings import look_up_register, rejected_filings
 from quotawatch.operators.latest import latest_per
 from quotawatch.operators.snapshots import (
-    FILING_ORDER,
     HEADCOUNTS,
     SNAPSHOT_KEY,
     banded_snapshots,
@@ -45,6 +44,7 @@ ALERT_EVENTS = Table(
     "alert_events",
     "release BIGINT, event STRING, company_id BIGINT, snapshot_month DATE, "
     "prev_band STRING, band STRING, bands_lost BIGINT, lost_compliance BOOLEAN",
+    partition_by="snapshot_month",
 )
 
 
@@ -53,13 +53,22 @@ class SnapshotUpsert(JobWithRegister):
 
     name = "snapshot_upsert"
 
+    def open(self, stream: DataFrame) -> DataFrame:
+        self.companies, self.sectors = adopt_register(self.store, self.companies, self.sectors)
+        return stream
+
     def absorb(self, batch: DataFrame) -> None:
-        filings = (batch, self.companies, self.sectors)
-        concurrently(
-            self.store.spark,
-            lambda: self.store.upsert(SNAPSHOTS, storable(banded_snapshots(*filings))),
-            lambda: self.store.upsert(QUARANTINED_FILINGS, rejected_filings(*filings)),
+        self._merge(batch)
+
+    def _merge(self, batch: DataFrame) -> DataFrame:
+        """Store a batch, and return the snapshots that it added or replaced."""
+        store, filings = self.store, (batch, self.companies, self.sectors)
+        replacements, _ = concurrently(
+            store.spark,
+            lambda: merge_snapshots(store, banded_snapshots(*filings)),
+            lambda: store.upsert(QUARANTINED_FILINGS, rejected_filings(*filings)),
         )
+        return replacements
 
     def result(self) -> DataFrame:
         snapshots = self.store.read(SNAPSHOTS)
@@ -94,27 +103,21 @@ class UploadBands(JobWithRegister):
         return snapshots.select(*SNAPSHOT_KEY, "line_id", *HEADCOUNTS, "band")
 
 
-class MonthlyTrend(JobWithRegister):
+class MonthlyTrend(SnapshotUpsert):
     """Keeps each month's totals. A correction takes back what the replaced snapshot added."""
 
     name = "monthly_trend"
 
     def open(self, stream: DataFrame) -> DataFrame:
+        super().open(stream)
         if SNAPSHOTS in self.store:
             # A load may have changed the snapshots since this job last ran.
             self._write(add_up("snapshot_month", _contributions(self.store.read(SNAPSHOTS))))
-            self.store.publish()
         return stream
 
     def absorb(self, batch: DataFrame) -> None:
-        incoming = materialize(storable(banded_snapshots(batch, self.companies, self.sectors)))
-        changes = _contributions(pending_replacements(self.store, incoming), F.col("old"))
-        totals = add_up("snapshot_month", changes, self.store.read(MONTHLY_TREND))
-        concurrently(
-            self.store.spark,
-            lambda: self.store.upsert(SNAPSHOTS, incoming),
-            lambda: self._write(totals),
-        )
+        changes = _contributions(self._merge(batch), F.col("old"))
+        self._write(add_up("snapshot_month", changes, self.store.read(MONTHLY_TREND)))
 
     def _write(self, totals: DataFrame) -> None:
         trend = totals.withColumn("monthly_saudi_pct", weighted_percent(2))
@@ -143,7 +146,7 @@ def _contributions(snapshots: DataFrame, replacing: Column | None = None) -> Dat
     return snapshots.select("snapshot_month", *net)
 
 
-class DowngradeAlerts(JobWithRegister):
+class DowngradeAlerts(SnapshotUpsert):
     """Logs an alert when a band is worse than the month before, and whenever that changes.
 
     A late filing for either month can raise, change or withdraw an alert. The log is only
@@ -152,57 +155,51 @@ class DowngradeAlerts(JobWithRegister):
 
     name = "downgrade_alerts"
 
+    def open(self, stream: DataFrame) -> DataFrame:
+        super().open(stream)
+        if SNAPSHOTS in self.store:
+            # A load may have changed the snapshots since this job last ran.
+            self._log(_falls(self.store.read(SNAPSHOTS)), self.store.read(ALERT_EVENTS))
+        return stream
+
     def absorb(self, batch: DataFrame) -> None:
-        store = self.store
-        around = F.array([F.add_months("snapshot_month", step) for step in (-1, 0, 1)])
-        incoming = materialize(storable(banded_snapshots(batch, self.companies, self.sectors)))
-        nearby = incoming.select("company_id", F.explode(around).alias("snapshot_month"))
-        stored = store.read(SNAPSHOTS, store.partitions_touched(SNAPSHOTS, nearby), keys=nearby)
-        events = _alert_events(stored, incoming)
-        numbered = events.withColumn("release", F.lit(store.release + 1).cast("bigint"))
-        concurrently(
-            store.spark,
-            lambda: store.upsert(SNAPSHOTS, incoming),
-            lambda: store.append(ALERT_EVENTS, numbered),
+        store, changed = self.store, self._merge(batch)
+
+        def shifted(*steps: int) -> DataFrame:
+            months = F.array([F.add_months("snapshot_month", step) for step in steps])
+            return changed.select("company_id", F.explode(months).alias("snapshot_month"))
+
+        nearby, concerned = shifted(-1, 0, 1), shifted(0, 1)
+        months = store.partitions_touched(SNAPSHOTS, nearby)
+        falls = _falls(store.read(SNAPSHOTS, months, nearby))
+        logged = store.read(ALERT_EVENTS, months)
+        self._log(*(rows.join(concerned, SNAPSHOT_KEY, "semi") for rows in (falls, logged)))
+
+    def _log(self, falls: DataFrame, logged: DataFrame) -> None:
+        """Append the events that bring the ``logged`` ones in line with the ``falls``."""
+        old, new, bands = F.col("old"), F.col("new"), F.struct("prev_band", "band")
+        standing = _standing(logged).select(*SNAPSHOT_KEY, bands.alias("old"))
+        both = standing.join(falls.select(*SNAPSHOT_KEY, bands.alias("new")), SNAPSHOT_KEY, "full")
+        event = F.when(old.isNull(), "raised").when(new.isNull(), "withdrawn").otherwise("changed")
+        events = (
+            both.where(~old.eqNullSafe(new))
+            .withColumn("fall", F.coalesce(new, old))
+            .select(event.alias("event"), *SNAPSHOT_KEY, "fall.*")
+            .withColumn("release", F.lit(self.store.release + 1).cast("bigint"))
+            .withColumn("bands_lost", band_rank("band") - band_rank("prev_band"))
+            .withColumn("lost_compliance", is_compliant("prev_band") & is_below_green("band"))
         )
+        self.store.append(ALERT_EVENTS, events)
 
     def result(self) -> DataFrame:
-        latest = latest_per(self.store.read(ALERT_EVENTS), SNAPSHOT_KEY, ["release"])
-        return latest.where(F.col("event") != "withdrawn").drop("release", "event")
-
-
-def _alert_events(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The alerts that differ once ``incoming`` is laid over the ``stored`` months around it."""
-    both = stored.withColumn("stored_rank", band_rank()).unionByName(
-        incoming, allowMissingColumns=True
-    )
-    # A company has two rows per month at most, so one shuffle serves the grouping and the window.
-    ranks = (
-        both.withColumn("rank", band_rank())
-        .repartition("company_id")
-        .groupBy(SNAPSHOT_KEY)
-        .agg(
-            F.max("stored_rank").alias("old"),
-            F.max_by("rank", F.struct(FILING_ORDER)).alias("new"),
-        )
-        .withColumns({f"{side}_before": in_adjacent_month(side, -1) for side in ("old", "new")})
-    )
-
-    def fall(side: str) -> Column:
-        before, after = F.col(f"{side}_before"), F.col(side)
-        return F.when(after > before, F.struct(before.alias("before"), after.alias("after")))
-
-    old, new = fall("old"), fall("new")
-    event = F.when(old.isNull(), "raised").when(new.isNull(), "withdrawn").otherwise("changed")
-    return (
-        ranks.where(~old.eqNullSafe(new))
-        .withColumns({"event": event, "fall": F.coalesce(new, old)})
-        .select(
-            "event",
-            *SNAPSHOT_KEY,
-            band_named(F.col("fall.before")).alias("prev_band"),
-            band_named(F.col("fall.after")).alias("band"),
-            (F.col("fall.after") - F.col("fall.before")).alias("bands_lost"),
-        )
-        .withColumn("lost_compliance", is_compliant("prev_band") & is_below_green("band"))
-    )
+        return _standing(self.store.read(ALERT_EVENTS))
+
+
+def _falls(snapshots: DataFrame) -> DataFrame:
+    paired = snapshots.withColumn("prev_band", in_adjacent_month("band", -1))
+    return paired.where(band_rank("band") > band_rank("prev_band"))
+
+
+def _standing(events: DataFrame) -> DataFrame:
+    latest = latest_per(events, SNAPSHOT_KEY, ["release"])
+    return latest.where(F.col("event") != "withdrawn").drop("release", "event")

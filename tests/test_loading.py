@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 
 from quotawatch.database import ingest_tables, read_tables
-from quotawatch.plans import loading, quality, register, rules
+from quotawatch.plans import loading, publishing, quality, register, rules
 from quotawatch.sources import tables
 from quotawatch.sources.store import Store
 from quotawatch.statements import statement_of, with_common_relations
 from tests.support import (
     DEC,
     NOV,
+    RETAIL,
     assert_same_table,
     company,
     filing,
@@ -124,6 +125,46 @@ def test_closing_replaces_only_its_month(spark, tmp_path, store_dir, monkeypatch
         assert sorted_rows(closed.read(tables.QUARANTINED_FILINGS), "reason") == [("bad_counts",)]
 
 
+def test_incremental_jobs_keep_register_bands_and_ids_in_step(spark, tmp_path, store_dir):
+    def stored():
+        database = read_tables(Store(spark, store_dir))
+        assert database.snapshots.count() == database.monthly_snapshots.count()
+        return sorted_rows(database.snapshots, "snapshot_id", *tables.SNAPSHOTS.key, "band")
+
+    def amendment(number, entry, change_type="upsert"):
+        return number, *entry, change_type, datetime(2024, 2, number)
+
+    companies = [company(1), company(2), company(3)]
+    filings = [filing(n, month, 100, 12) for n in (1, 2, 3) for month in (NOV, DEC)]
+    filings.append(filing(4, NOV, 100, 7))
+    updates = [amendment(1, company(1, RETAIL)), amendment(2, company(2), "delete")]
+    updates.append(amendment(3, company(4)))
+    data = write_inputs(tmp_path, companies=companies, headcounts=filings, company_updates=updates)
+    loading.build_database(spark, data, store_dir)
+    register.merge_company_updates(spark, data, store_dir)
+    expected = [(1, 1, NOV, "Red"), (2, 1, DEC, "Red"), (5, 3, NOV, "Green"), (6, 3, DEC, "Green")]
+    expected.append((7, 4, NOV, "Yellow"))
+    assert stored() == expected
+
+    filings += [filing(5, DEC, 100, 0), filing(3, DEC, 100, 50, datetime(2024, 3, 1))]
+    again = [amendment(4, company(2, RETAIL))]
+    companies.append(company(5))
+    write_inputs(tmp_path, companies=companies, headcounts=filings, company_updates=again)
+    expected[3:] = [(6, 3, DEC, "Platinum"), expected[4], (8, 5, DEC, "Red")]
+    for job in (loading.upsert_late_filings, loading.close_month):
+        job(spark, data, store_dir)
+        assert stored() == expected
+
+    out_dir = tmp_path / "reports"
+    published = publishing.publish_reports(spark, store_dir, out_dir)
+    counts = dict(sorted_rows(published, "report_id", "row_count"))
+    per_band = spark.read.parquet(str(out_dir / "band_distribution")).collect()
+    assert (sum(row.num_companies for row in per_band), counts["2a"], counts["5b"]) == (3, 3, 6)
+
+    register.merge_company_updates(spark, data, store_dir)
+    assert stored() == [*expected, (9, 2, NOV, "Red"), (10, 2, DEC, "Red")]
+
+
 def test_merging_late_filings_again_changes_nothing(spark, awkward_dir, store_dir):
     assert loading.upsert_late_filings(spark, awkward_dir, store_dir).count()
     merged = Store(spark, store_dir)
@@ -156,6 +197,8 @@ def test_a_backfill_resumes_wherever_it_stopped(
     assert_same_table(resumed.toArrow(), expected)
     finished = Store(spark, store_dir)
     assert_holds_all_snapshots(finished, awkward_dir)
+    in_order = finished.read(tables.SNAPSHOTS).orderBy("snapshot_month", "company_id").collect()
+    assert [row.snapshot_id for row in in_order] == list(range(1, len(in_order) + 1))
     assert set(stopped.paths(tables.SNAPSHOTS)) <= set(finished.paths(tables.SNAPSHOTS))
     loading.backfill(spark, awkward_dir, store_dir)
     assert Store(spark, store_dir).release == finished.release

@@ -1,5 +1,6 @@
 """Models, against brute force, held-out months and effects planted in made-up data."""
 
+import os
 import random
 from datetime import date, datetime
 
@@ -194,14 +195,29 @@ def test_closest_peers_across_many_boxes_and_crowds_of_twins(spark, configure, t
     assert_closest(found.toPandas(), everyone, tolerance)
 
 
-@pytest.mark.parametrize(
-    "inputs, max_direct_levels",
-    [("awkward_dir", 256), ("small_dir", 256), ("sample_dir", 256), ("awkward_dir", 2)],
-)
-def test_expected_share_is_the_least_squares_fit(spark, request, inputs, max_direct_levels):
-    data_dir = request.getfixturevalue(inputs)
-    snapshots = read_snapshots(spark, data_dir)
-    result = expected_share.expected_share(snapshots, DEC, max_direct_levels).toPandas()
+@pytest.fixture
+def many_labels_dir(tmp_path):
+    rng = random.Random(3)
+    cities, sizes = [None, "", *"abcdefgh"], [None, *map(str, range(350))]
+    companies = [
+        company(i, rng.randint(1, 7), None, rng.choice(cities), rng.choice(sizes))
+        for i in range(1500)
+    ]
+    filings = [filing(i, DEC, 97, rng.randint(0, 97)) for i in range(1500)]
+    return write_inputs(tmp_path, companies=companies, headcounts=filings)
+
+
+def test_an_unfinished_fit_is_an_error(spark, small_dir):
+    with pytest.raises(ArithmeticError, match="unfinished"):
+        expected_share.expected_share(read_snapshots(spark, small_dir), DEC, max_passes=2)
+
+
+@pytest.mark.parametrize("inputs", ["awkward_dir", "small_dir", "sample_dir", "many_labels_dir"])
+def test_expected_share_is_the_least_squares_fit(spark, request, inputs):
+    data_dir, scratch = request.getfixturevalue(inputs), spark.conf.get("spark.checkpoint.dir")
+    num_tables = len(os.listdir(scratch))
+    result = modelling.expected_share_by_profile(spark, data_dir).toPandas()
+    assert len(os.listdir(scratch)) == num_tables + 1
     everyone = ask(
         data_dir, "SELECT company_id, sector_id, city, size_cat, exact_pct FROM report_month"
     )

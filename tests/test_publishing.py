@@ -8,11 +8,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from quotawatch import cli
 from quotawatch.plans import loading, publishing, reports
-from quotawatch.sources.store import Store, Table
-from quotawatch.sources.tables import BAND_ROSTERS, COMPANY_DOCUMENTS
+from quotawatch.sources.exports import export
+from quotawatch.sources.store import Table
 from quotawatch.statements import statement_of
 from tests.support import (
     DEC,
@@ -33,13 +34,12 @@ def loaded_store(spark, awkward_dir, tmp_path_factory):
     return store_dir
 
 
-def files_of(spark, out_dir, table):
-    folders = Store(spark, out_dir).paths(table)
-    return [file for folder in folders for file in sorted(Path(folder).glob("part-*"))]
+def files_of(out_dir, name):
+    return sorted(Path(out_dir, name).rglob("part-*"))
 
 
-def published_report(spark, out_dir, name):
-    return pa.concat_tables(map(pq.read_table, files_of(spark, out_dir, Table(name, ""))))
+def published_report(out_dir, name):
+    return pa.concat_tables(map(pq.read_table, files_of(out_dir, name)))
 
 
 def test_the_pack_holds_every_report_and_a_rerun_replaces_it(
@@ -50,15 +50,15 @@ def test_the_pack_holds_every_report_and_a_rerun_replaces_it(
     assert len(counts) == 16
     for _, name, row_count in counts:
         expected = run_sql(awkward_dir, statement_of(getattr(reports, name)))
-        written = published_report(spark, tmp_path, name).select(expected.column_names)
+        written = published_report(tmp_path, name).select(expected.column_names)
         assert_same_table(written, expected)
         assert row_count == expected.num_rows
-    gaps = published_report(spark, tmp_path, "hire_gap")
-    assert len(files_of(spark, tmp_path, Table("hire_gap", ""))) > 1
+    gaps = published_report(tmp_path, "hire_gap")
+    assert len(files_of(tmp_path, "hire_gap")) > 1
     assert gaps["hire_gap"].to_pylist() == sorted(gaps["hire_gap"].to_pylist(), reverse=True)
 
     publishing.publish_reports(spark, loaded_store, tmp_path, month=date(2030, 1, 1))
-    nothing = published_report(spark, tmp_path, "hire_gap")
+    nothing = published_report(tmp_path, "hire_gap")
     assert (nothing.num_rows, nothing.column_names) == (0, gaps.column_names)
 
 
@@ -79,8 +79,9 @@ def test_rosters_are_plain_csv_and_replace_earlier_ones(spark, tmp_path, store_d
         rows = {"companies": [company(1, name=name)], "headcounts": [filing(1, DEC, 100, saudi)]}
         data = write_inputs(tmp_path / str(saudi), **rows)
         publishing.export_band_rosters(spark, data, store_dir)
-    [file] = files_of(spark, store_dir, BAND_ROSTERS)
-    assert file.parent.name == "band=Platinum"
+    [file] = files_of(store_dir, "band_rosters")
+    assert [folder.name for folder in file.parents[1].glob("band=*")] == ["band=Platinum"]
+    assert list(Path(store_dir).glob("_earlier/*/band_rosters/band=Red/part-*"))
     with file.open(encoding="utf-8", newline="") as text:
         [row] = csv.DictReader(text)
     assert (row["company_name"], row["saudi_headcount"]) == (name, "50")
@@ -92,8 +93,9 @@ def test_histories_are_one_json_document_per_line(spark, tmp_path, store_dir):
         companies=[company(1), company(2, sector_id=99, city=None)],
         headcounts=[filing(1, DEC, 10, 1), filing(1, NOV, 10, 0), filing(2, DEC, 10, 5)],
     )
-    publishing.export_company_histories(spark, data, store_dir)
-    files = files_of(spark, store_dir, COMPANY_DOCUMENTS)
+    for data_dir in (write_inputs(tmp_path / "earlier", companies=[company(1), company(3)]), data):
+        publishing.export_company_histories(spark, data_dir, store_dir)
+    files = files_of(store_dir, "company_histories")
     documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     first, second = sorted(documents, key=lambda document: document["company_id"])
     assert [(entry["snapshot_month"], entry["band"]) for entry in first["history"]] == [
@@ -104,6 +106,18 @@ def test_histories_are_one_json_document_per_line(spark, tmp_path, store_dir):
     assert (second["city"], second["sector_name"], second["history"]) == (None, None, [])
 
 
+def test_an_export_that_fails_or_meets_a_foreign_folder_changes_nothing(spark, tmp_path):
+    numbers, rows = Table("numbers", "id BIGINT"), spark.range(3)
+    export(spark, tmp_path, (numbers, rows))
+    (tmp_path / "notes").mkdir()
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError):
+        export(spark, tmp_path, (numbers, rows), (Table("notes", "id BIGINT"), rows))
+    with pytest.raises(PySparkException):
+        export(spark, tmp_path, (numbers, rows.coalesce(1).selectExpr("1 div id AS id")))
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_the_command_line_passes_typed_options(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "UTC"})
     rows = {"companies": [company(1), company(2)], "headcounts": [filing(1, NOV, 9, 0)]}

@@ -6,7 +6,6 @@ from itertools import combinations
 
 import pytest
 
-from quotawatch.operators.duplicates import MIN_TYPO_LENGTH
 from quotawatch.plans import register
 from quotawatch.statements import statement_of
 from tests.support import (
@@ -78,9 +77,9 @@ def test_history_of_companies_that_span_many_stretches(
     assert_same_table(job(spark, data).toArrow(), run_sql(data, statement_of(job)))
 
 
-def employers(spark, folder, companies, updates=()):
+def employers(spark, folder, companies, updates=(), **options):
     data = write_inputs(folder, companies=companies, company_updates=updates)
-    matched = register.match_duplicate_employers(spark, data).toPandas()
+    matched = register.match_duplicate_employers(spark, data, **options).toPandas()
     assert matched.company_id.is_unique
     assert (matched.is_duplicate == (matched.company_id != matched.employer_id)).all()
     assert (matched.matched_by.notna() == matched.employer_id.duplicated(keep=False)).all()
@@ -102,7 +101,7 @@ def test_what_counts_as_the_same_employer(spark, tmp_path):
         ("Dune Depot, Branch 3", "Harbour", 1, 8),
         ("Dune Depot, Branch 23", "Harbour", 1, 9),
         ("Tor", "Harbour", 1, 10),
-        ("Tour", "Harbour", 1, 11),
+        ("Tour", "Harbour", 1, 10),
         (" ", "Harbour", 1, 12),
         (" ", "Harbour", 1, 13),
         ("Nowhere Trading", None, 1, 14),
@@ -131,31 +130,46 @@ def test_a_renaming_links_the_holders_of_both_names(spark, tmp_path):
     assert matched["matched_by"] == {1: "typo", 2: "same name", 3: "same name", 4: None}
 
 
-def test_the_entry_that_filed_last_speaks_for_its_employer(spark, tmp_path):
-    names = ["Old Mill Works", "Old Mil Works", "OLD MILL WORKS", "Dune Depot", "Silent Traders"]
+def test_a_typo_in_a_short_name_scores_low_and_can_be_held_back(spark, tmp_path):
+    names = ["Tor", "Tour", "Dune Depot", "Dune Dpeot", "Mill", "MILL"]
+    companies = [company(i, name=name) for i, name in enumerate(names)]
+    scores = employers(spark, tmp_path, companies)["match_score"]
+    assert [scores[i] for i in range(6)] == [0.75, 0.75, 0.9, 0.9, 1, 1]
+    matched = employers(spark, tmp_path, companies, min_score=0.9)["employer_id"]
+    assert [matched[i] for i in range(6)] == [0, 1, 2, 2, 4, 4]
+
+
+def test_entries_are_counted_once_only_where_they_agree(spark, tmp_path):
+    entries = [
+        ("Old Mill Works", 0, 0),
+        ("Old Mil Works", 100, 10),
+        ("OLD MILL WORKS", 98, 10),
+        ("Dune Depot", 1334, 20),
+        ("Dune Depot", 8, 4),
+        ("Amber Kitchens", 100, 10),
+        ("Amber Kitchens", 98, 9),
+        ("Silent Traders", 7, 0),
+    ]
     data = write_inputs(
         tmp_path,
-        companies=[company(i, name=name) for i, name in enumerate(names)],
-        headcounts=[
-            filing(0, DEC, 0, 0, day(372)),
-            filing(1, DEC, 100, 10, day(371)),
-            filing(2, DEC, 98, 5, day(370)),
-            filing(3, DEC, 7, 0),
-            filing(None, DEC, 7, 0),
-        ]
-        * 2,
+        companies=[company(i, name=entry[0]) for i, entry in enumerate(entries)],
+        headcounts=[filing(i, DEC, *entry[1:]) for i, entry in enumerate(entries)] * 2,
     )
     assert sorted_rows(register.consolidate_employers(spark, data)) == [
-        (0, 2, 1, 100, 10, "Green", 98),
-        (3, 1, 3, 7, 0, "Red", 0),
+        (0, 2, 1, 100, 10, "Green", 98, False),
+        (3, 1, 3, 1334, 20, "Red", 0, True),
+        (3, 1, 4, 8, 4, "Platinum", 0, True),
+        (5, 1, 5, 100, 10, "Green", 0, True),
+        (5, 1, 6, 98, 9, "Yellow", 0, True),
+        (7, 1, 7, 7, 0, "Red", 0, False),
     ]
 
 
 def alike(one, other):
     (_, a, city_a, sector_a, _), (_, b, city_b, sector_b, _) = one, other
     a, b = sorted((a, b), key=len)
-    if city_a != city_b or len(b) < MIN_TYPO_LENGTH:
-        return city_a == city_b and a == b
+    if city_a != city_b:
+        return False
     cuts = [(b[:i], b[i], b[i + 1 :]) for i in range(len(b))]
     slips = {head + tail for head, _, tail in cuts}
     slips |= {head + tail[:1] + letter + tail[1:] for head, letter, tail in cuts}
@@ -167,6 +181,7 @@ def test_matching_equals_comparing_all_pairs(spark, tmp_path):
     rng = random.Random(5)
     names = ["".join(rng.choices("abc", k=rng.randint(7, 9))) for _ in range(700)]
     names += ["aaaabbbb"] * 300
+    names += ["".join(rng.choices("defghijk", k=rng.randint(1, 4))) for _ in range(120)]
     companies = [
         company(i, rng.choice([1, 2, None]), name, rng.choice("xy")) for i, name in enumerate(names)
     ]

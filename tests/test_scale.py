@@ -4,18 +4,16 @@ import random
 import re
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from quotawatch.cli import all_jobs
-from quotawatch.database import read_tables
-from quotawatch.operators import reports, skew
+from quotawatch.operators import skew
 from quotawatch.operators.ordering import running_totals
-from quotawatch.plans import preparation
+from quotawatch.plans import loading, preparation
 from quotawatch.session import size_shuffles
-from quotawatch.sources.store import Store
 from quotawatch.statements import statement_of
-from tests.support import DEC, assert_same_table, executed_plan, frame, run_sql, sorted_rows
+from tests.support import assert_same_table, executed_plan, frame, run_sql, sorted_rows
 
 JOBS = all_jobs()
 REPORTS = [name for name, job in JOBS.items() if job.__module__.endswith(".reports")]
@@ -51,13 +49,48 @@ def test_the_month_filter_reaches_the_files(spark, small_dir, configure, name):
     assert re.search(r"PushedFilters: .*(EqualTo|In)\(snapshot_month", scan)
 
 
-def test_a_stored_month_is_read_without_the_others(spark, small_dir, store_dir):
+@pytest.fixture(scope="module")
+def loaded_store(spark, small_dir, tmp_path_factory):
+    store_dir = str(tmp_path_factory.mktemp("loaded"))
     preparation.refresh_tables(spark, small_dir, store_dir)
-    snapshots = read_tables(Store(spark, store_dir)).snapshots
-    plan = executed_plan(reports.hire_gap(snapshots, DEC))
+    return store_dir
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_from_the_store_needs_no_raw_input(spark, small_dir, loaded_store, name):
+    result = JOBS[name](spark, "nowhere", store_dir=loaded_store)
+    assert_same_table(result.toArrow(), run_sql(small_dir, statement_of(JOBS[name])))
+
+
+def test_a_stored_month_is_read_without_the_others(spark, small_dir, loaded_store):
+    plan = executed_plan(JOBS["hire_gap"](spark, small_dir, store_dir=loaded_store))
     assert re.search(r"PartitionFilters: \[[^\]]*snapshot_month#\d+ = 2023-12-01", plan)
 
 
+@pytest.mark.parametrize("name", ["headcount_snapshot", "company_bands", "hire_gap"])
+def test_one_shuffle_of_a_month_s_filings_also_serves_the_join(spark, small_dir, as_if_large, name):
+    plan = executed_plan(JOBS[name](spark, small_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(company_id", plan)) == 2
+
+
+def test_a_full_load_scans_the_filings_four_times(spark, small_dir, monkeypatch):
+    plans = []
+
+    def record_before(owner, action, frame_of):
+        def recorded(self, *args, run=getattr(owner, action), **options):
+            plans.append(frame_of(self)._jdf.queryExecution().optimizedPlan().toString())
+            return run(self, *args, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    for action in ("save", "parquet"):
+        record_before(DataFrameWriter, action, lambda writer: writer._df)
+    for action in ("collect", "count"):
+        record_before(type(spark.range(0)), action, lambda frame: frame)
+    loading.build_database(spark, small_dir)
+    assert sum(plan.count("Relation [filing_id") for plan in plans) == 4
+
+
 @pytest.mark.parametrize(
     "name",
     [

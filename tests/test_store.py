@@ -101,7 +101,7 @@ def test_upserts_keep_the_greatest_row_before_and_after_compaction(spark):
 
 def test_a_long_run_stays_compact_and_removes_only_its_own_files(spark, store_dir, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_LAYERS", 3)
-    monkeypatch.setattr(store_module, "GRACE_RELEASES", 1)
+    monkeypatch.setattr(store_module, "GRACE_SECONDS", 0)
     earlier_run = Store(spark, store_dir)
     earlier_run.replace(VERSIONS, versions(spark, (0, DEC, 0)))
     earlier_run.publish()
@@ -116,6 +116,21 @@ def test_a_long_run_stays_compact_and_removes_only_its_own_files(spark, store_di
     assert len(list(Path(store_dir, VERSIONS.name).iterdir())) == 3
 
 
+def test_appending_leaves_a_heavy_layer_alone_and_readers_time_to_finish(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LAYERS", 3)
+    store = Store(spark)
+    store.replace(NUMBERS, spark.range(100_000).toDF("n"))
+    [heavy] = store.paths(NUMBERS)
+    readers = []
+    for _ in range(12):
+        store.append(NUMBERS, numbers(spark, -1))
+        store.publish()
+        readers.append(Store(spark, store.root.path))
+        assert store.paths(NUMBERS)[0] == heavy and len(store.paths(NUMBERS)) == 2
+    assert [reader.release for reader in readers] == list(range(1, 13))
+    assert [readers[n].read(NUMBERS).count() for n in (0, -1)] == [100_001, 100_012]
+
+
 # Made-up text that is hard on file formats.
 TROUBLE = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "'", "﻿", " ", "\0", "null", "ع"]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(TROUBLE), max_size=5).map("".join)

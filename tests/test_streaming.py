@@ -5,9 +5,11 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from threading import current_thread, main_thread
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotawatch import session as session_module
 from quotawatch.database import read_tables
 from quotawatch.plans import loading, quality
 from quotawatch.sources.inputs import SCHEMAS, read_register
@@ -91,6 +93,50 @@ def test_a_job_survives_stops_before_and_after_publishing(
         assert_same_table(quarantined.toArrow(), faulty)
 
 
+@pytest.fixture(scope="module", params=[loading.build_database, jobs.stream_snapshot_upsert])
+def loaded_store(request, spark, small_dir, tmp_path_factory):
+    store_dir = str(tmp_path_factory.mktemp("loaded"))
+    request.param(spark, small_dir, store_dir)
+    return store_dir
+
+
+@pytest.mark.parametrize("job", LIVE_JOBS)
+def test_a_job_gives_the_same_on_a_loaded_store(spark, small_dir, loaded_store, job):
+    result = job(spark, small_dir, loaded_store, batches=1)
+    assert_same_table(result.toArrow(), run_sql(small_dir, statement_of(job)))
+
+
+def test_alerts_follow_what_a_load_changed_while_the_job_was_stopped(spark, feed, store_dir):
+    data = feed.deliver(filing(1, NOV, 100, 12), filing(1, DEC, 100, 7), filing(2, NOV, 100, 12))
+    assert rows_of(jobs.stream_downgrade_alerts(spark, data, store_dir), "company_id") == [(1,)]
+    feed.deliver(filing(1, DEC, 100, 12, in_march(1)), filing(2, DEC, 100, 0))
+    loading.close_month(spark, data, store_dir)
+    assert rows_of(jobs.stream_downgrade_alerts(spark, data, store_dir), "company_id") == [(2,)]
+
+
+@pytest.mark.parametrize("job", [job for job in LIVE_JOBS if job is not jobs.stream_upload_bands])
+def test_a_batch_of_one_row_writes_only_a_few(spark, feed, store_dir, job):
+    def rows_written():
+        files = Path(store_dir).glob("*/write=*/**/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    write_table(f"{feed.data_dir}/companies.parquet", "companies", map(company, range(300)))
+    counts = [(OCT, 100, 7), (OCT, 100, 7), (NOV, 100, 6)]
+    history = [filing(n, *filed) for n in range(300) for filed in counts]
+    job(spark, feed.deliver(*history), store_dir)
+    before = rows_written()
+    job(spark, feed.deliver(filing(7, DEC, 100, 1)), store_dir)
+    assert before >= 300 and 1 <= rows_written() - before <= 6
+
+
+def test_a_backlog_comes_in_batches_of_bounded_size(spark, feed, store_dir, monkeypatch):
+    for day in (1, 2, 3):
+        feed.deliver(filing(1, DEC, 10, 1, in_march(day)))
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", (feed.folder / "0.parquet").stat().st_size + 99)
+    assert jobs.stream_filing_intake(spark, feed.data_dir, store_dir, batches=1).count() == 3
+    assert Store(spark, store_dir).release == 3
+
+
 def test_a_restarted_job_forgets_the_half_of_a_batch_that_it_wrote(
     spark, feed, store_dir, monkeypatch
 ):
@@ -144,7 +190,8 @@ def test_an_alert_is_raised_changed_and_withdrawn(spark, feed, store_dir):
         [],
     ]
     events = sorted_rows(Store(spark, store_dir).read(ALERT_EVENTS), "release", "event")
-    assert events == [(2, "raised"), (3, "changed"), (4, "withdrawn")]
+    # The first release holds the register, and each delivery adds one.
+    assert events == [(3, "raised"), (4, "changed"), (5, "withdrawn")]
 
 
 def test_a_late_filing_joins_two_bursts(spark, feed, store_dir):
@@ -156,6 +203,8 @@ def test_a_late_filing_joins_two_bursts(spark, feed, store_dir):
     assert sorted_rows(bursts, "num_filings", "min_saudi", "max_saudi") == [(2, 5, 5), (2, 7, 9)]
     bursts = jobs.stream_refiling_bursts(spark, feed.deliver(at(0, 6), first[0]), store_dir)
     assert sorted_rows(bursts, "num_filings", "min_saudi", "max_saudi") == [(5, 5, 9)]
+    bursts = jobs.stream_refiling_bursts(spark, feed.data_dir, store_dir, gap_minutes=1)
+    assert sorted_rows(bursts, "num_filings", "min_saudi", "max_saudi") == [(2, 7, 9)]
 
 
 def test_only_a_valid_filing_for_the_month_clears_a_company(spark, feed, store_dir):
@@ -189,12 +238,14 @@ def test_a_running_board_follows_each_company_s_newest_month(spark, feed, store_
         query.stop()
 
 
-def test_state_gets_a_partition_per_core_and_the_session_is_left_as_it_was(spark, feed, store_dir):
+def test_state_is_partitioned_by_the_size_of_the_feed(spark, feed, store_dir, monkeypatch):
     session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
     session.conf.unset(setting)
-    jobs.stream_hire_gap_board(session, feed.deliver(filing(1, DEC, 100, 2)), store_dir)
-    partitions = list(Path(store_dir).glob("checkpoints/hire_gap_board/state/0/[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
+    data, wanted = feed.deliver(filing(1, DEC, 100, 2)), spark.sparkContext.defaultParallelism + 3
+    feed_bytes = (feed.folder / "0.parquet").stat().st_size
+    monkeypatch.setattr(session_module, "INPUT_BYTES_PER_PARTITION", feed_bytes // wanted)
+    jobs.stream_hire_gap_board(session, data, store_dir)
+    assert len(list(Path(store_dir).glob("checkpoints/hire_gap_board/state/0/[0-9]*"))) == wanted
     assert session.conf.get(setting, None) is None
 
 
@@ -206,7 +257,7 @@ def test_live_jobs_carry_on_from_a_full_load(spark, feed, store_dir):
     assert rows_of(trend) == [(DEC, 2, 2, 300, 60, 20.0)]
     snapshots = read_tables(Store(spark, store_dir)).snapshots
     assert sorted_rows(snapshots, "company_name", "saudi_pct", "snapshot_id") == [
-        ("Firm 1", 0.2, None),
+        ("Firm 1", 0.2, 1),
         ("Firm 2", 0.2, 2),
     ]
 
