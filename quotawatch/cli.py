@@ -5,13 +5,14 @@ Every job is a sub-command, and its parameters are the options.
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,30 +23,35 @@ from quotawatch.streaming import jobs as live_jobs
 
 Job = Callable[..., DataFrame]
 
+_PURPOSE = "Track employers against national hiring quotas."
 _SHOW_DEFAULT = "default: %(default)s"
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the job modules, by name."""
+    """The quota jobs by name."""
     names = [found.name for found in pkgutil.iter_modules(plans.__path__) if found.name != "common"]
-    modules = [*(import_module(f"{plans.__name__}.{name}") for name in names), live_jobs]
+    return jobs_in(*(import_module(f"{plans.__name__}.{name}") for name in names), live_jobs)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of some modules that take a session, by name."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="quotawatch", description="Track employers against national hiring quotas."
-    )
+def build_parser(jobs: Mapping[str, Job] | None = None, purpose: str = _PURPOSE) -> ArgumentParser:
+    parser = ArgumentParser(prog="quotawatch", description=purpose)
     parser.add_argument("--master", help="where Spark runs; by default spark-submit decides")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -55,13 +61,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_parameter(command: ArgumentParser, parameter: inspect.Parameter) -> None:
     """Add an argument, of the type of the parameter's default value."""
     default, flag = parameter.default, f"--{parameter.name.replace('_', '-')}"
     if default is parameter.empty:
         command.add_argument(parameter.name)
     elif default is None:
-        command.add_argument(flag, help="default: scratch space, which is gone after the run")
+        command.add_argument(flag, help="optional; output without a folder is gone after the run")
     elif isinstance(default, tuple):
         convert = type(default[0])
         command.add_argument(flag, type=convert, nargs="+", default=default, help=_SHOW_DEFAULT)
@@ -70,9 +76,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(flag, type=convert, default=default, help=_SHOW_DEFAULT)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: ArgumentParser | None = None) -> None:
     """Run one job, then print or save its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     job, master, show, save = map(options.pop, ("job", "master", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quotawatch").setLevel(logging.INFO)
