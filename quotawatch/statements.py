@@ -19,6 +19,5 @@ def with_common_relations(query: str) -> str:
 
 def statement_of(job: Callable) -> str | None:
     """The SQL for a job's result under its default parameters; None for estimates and models."""
-    package = job.__module__.rpartition(".")[0]
-    source = files(package).joinpath("sql", f"{job.__name__}.sql")
+    source = files(job.__module__).joinpath("sql", f"{job.__name__}.sql")
     return with_common_relations(source.read_text("utf-8")) if source.is_file() else None
