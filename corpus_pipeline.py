@@ -6,8 +6,6 @@ extra ones included, and no rows give no rows.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from quotawatch.llm import exact_dedup, jobs, language_id
 from quotawatch.llm.inputs import read_table
 from quotawatch.llm.jaccard_join import JaccardJoin
 from quotawatch.llm.suffix_dedup import remove_repeated_bytes
-from quotawatch.sources.scratch import materialize_result
+from quotawatch.sources.scratch import Succession, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -70,11 +68,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each written to the shared folder and read back."""
-
-    def all_stages() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
-        for _, stage in STAGES:
-            docs = materialize_result(partial(stage, spark, docs, sf_dir))
-        return docs
-
-    return materialize_result(all_stages)
+    docs, outputs = read_table(spark, sf_dir, "documents"), Succession(spark)
+    for _, stage in STAGES:
+        with scratch_scope():
+            docs = outputs.advance(stage(spark, docs, sf_dir))
+    return docs

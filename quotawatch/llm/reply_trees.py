@@ -34,26 +34,27 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     without a ``conv_id`` form one conversation.
     """
     content = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    # Wrapped in a struct, null ids join like any other value.
-    keys = F.struct("conv_id").alias("tree"), F.col("message_id").alias("node")
-    nodes = stage(
+    rows = stage(
         messages.where(F.col("message_id").isNotNull())
-        .groupBy(*keys)
-        .agg(F.max(F.struct("score", "parent_id", *content)).alias("message"))
-        .select("tree", "node", "message.*")
+        .select("conv_id", "message_id", "parent_id", "score", *content)
+        .withColumn("row", F.monotonically_increasing_id())
     )
-    steps = materialize_result(lambda: _chosen_steps(nodes.drop("role", "text"), per_tree))
+    # Wrapped in a struct, null ids join like any other value.
+    keys = F.struct("conv_id").alias("tree"), F.col("message_id").alias("node")
+    standing = F.max(F.struct("score", "parent_id", F.xxhash64("role", "text"), "row"))
+    nodes = rows.groupBy(*keys).agg(*[standing[n].alias(n) for n in ("score", "parent_id", "row")])
+    steps = materialize_result(lambda: _chosen_steps(stage(nodes), per_tree))
     from_root = F.sort_array(F.collect_list(F.struct("height", "role", "text")), asc=False)
     turns = F.transform(from_root, lambda turn: turn.dropFields("height"))
     return (
-        steps.join(nodes.select("tree", "node", "role", "text"), ["tree", "node"])
+        steps.join(rows.select("row", "role", "text"), "row")
         .groupBy("tree.conv_id", "branch", "score")
         .agg(turns.alias("turns"))
     )
 
 
 def _chosen_steps(nodes: DataFrame, per_tree: int) -> DataFrame:
-    """The nodes of the best branches, each with its ``height`` above the leaf."""
+    """The rows of the best branches, each with its ``height`` above the leaf. No text is moved."""
     known = nodes.select("tree", F.col("node").alias("above"))
     replies = nodes.select("tree", "node", F.col("parent_id").alias("above"))
     replies = stage(replies.join(known, ["tree", "above"], "semi"))
@@ -73,7 +74,7 @@ def _chosen_steps(nodes: DataFrame, per_tree: int) -> DataFrame:
     return (
         steps.drop("score")
         .join(chosen.where(F.col("branch") <= per_tree), ["tree", "leaf"])
-        .select("tree", "branch", "score", "node", "height")
+        .select("tree", "branch", "score", "row", "height")
     )
 
 
