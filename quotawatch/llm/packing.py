@@ -12,7 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotawatch.llm import arrays
@@ -23,7 +23,7 @@ from quotawatch.llm.tokens import WordwiseEncoder
 SHARD_PIECES = 200_000
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_PLACES = "shard BIGINT, length BIGINT, rank BIGINT, sequence_id BIGINT, offset BIGINT"
+_PLACES = "row BIGINT, sequence_id BIGINT, offset BIGINT"
 
 
 def cut_pieces(
@@ -72,44 +72,36 @@ def place_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIE
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, replacing any such columns.
 
     Pieces are dealt into shards of about ``shard_pieces``, each packed on its own. The packer sees
-    only how many pieces of each length a shard has; the pieces meet their places in a join.
+    only their lengths; the pieces themselves meet their places in a join.
     Repeated rows get a place each. A row whose length is null, or outside 1 to ``capacity``, gets
     nulls. No rows give no rows.
     """
-    row, slot = spare_name(pieces, "row"), spare_name(pieces, "slot")
-    unplaced = pieces.drop("sequence_id", "offset")
+    row, unplaced = spare_name(pieces, "row"), pieces.drop("sequence_id", "offset")
     numbered = stage(unplaced.withColumn(row, F.monotonically_increasing_id()))
     num_shards = parts_needed(numbered.count(), shard_pieces)
-    shard, length = spread(num_shards, row), F.col("length").cast("bigint")
-    kind = [shard.alias("shard"), length.alias("length")]
 
-    def plan(stock: pa.Table) -> pa.Table:
-        return _places(stock, capacity, num_shards)
+    def plan(shard: pa.Table) -> pa.Table:
+        return _places(shard, capacity, num_shards)
 
-    stock = numbered.where(length.between(1, capacity)).groupBy(*kind).count()
-    places = stock.groupBy("shard").applyInArrow(plan, _PLACES)
-    places = places.select(F.struct("shard", "length", "rank").alias(slot), "sequence_id", "offset")
-    rank = F.row_number().over(Window.partitionBy(shard, length).orderBy(row)).cast("bigint")
-    ranked = numbered.withColumn(slot, F.struct(*kind, rank.alias("rank")))
-    return ranked.join(places, slot, "left").drop(slot, row)
+    lengths = numbered.where(F.col("length").between(1, capacity)).select(
+        spread(num_shards, row).alias("shard"), F.col(row).alias("row"), "length"
+    )
+    places = lengths.groupBy("shard").applyInArrow(plan, _PLACES).withColumnRenamed("row", row)
+    return numbered.join(places, row, "left").drop(row)
 
 
-def _places(stock: pa.Table, capacity: int, num_shards: int) -> pa.Table:
-    """The place of the first, second and every further piece of each length in one shard."""
-    counts = np.zeros(capacity + 1, np.int64)
-    counts[stock["length"].to_numpy()] = stock["count"].to_numpy()
+def _places(shard: pa.Table, capacity: int, num_shards: int) -> pa.Table:
+    counts = np.bincount(shard["length"].to_numpy(), minlength=capacity + 1)
     bins = [lengths for lengths, times in best_two_fit(counts) for _ in range(times)]
     length = np.concatenate(bins)
     firsts = arrays.offsets_of([len(lengths) for lengths in bins])
     sequence, position = arrays.owners(firsts), arrays.offsets_of(length)[:-1]
-    order, shard = np.argsort(length, kind="stable"), stock["shard"][0].as_py()
+    by_length = np.argsort(length, kind="stable")
     return pa.table(
         {
-            "shard": np.full(len(length), shard),
-            "length": length[order],
-            "rank": arrays.ranges(np.ones_like(counts), counts),
-            "sequence_id": sequence[order] * num_shards + shard,
-            "offset": (position - position[firsts[sequence]])[order],
+            "row": shard.sort_by([("length", "ascending"), ("row", "ascending")])["row"],
+            "sequence_id": sequence[by_length] * num_shards + shard["shard"][0].as_py(),
+            "offset": (position - position[firsts[sequence]])[by_length],
         }
     )
 
