@@ -43,7 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     No character is cut in two. A document goes if the cuts leave only white space.
     """
-    cleaned = remove_repeated_bytes(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = remove_repeated_bytes(docs.select("doc_id", "text", other_columns))
     is_cut, row = F.col("n_removed") > 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.when(is_cut, F.length("text")).otherwise(F.col("row.n_chars"))
