@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -65,16 +66,17 @@ def start(
     """
     spark = job.store.spark
     partitions = partitions_for(spark, feed_bytes)
+    sized_shuffles = partial(default_setting, spark, SHUFFLE_PARTITIONS, partitions)
 
     def absorb_and_publish(batch: DataFrame, _: int) -> None:
         # Steps that begin with a stored table run in the store's session, not in the batch's.
-        with scratch_scope(), default_setting(spark, SHUFFLE_PARTITIONS, partitions):
+        with scratch_scope(), sized_shuffles():
             job.absorb(batch)
         job.store.publish()
 
     # An earlier run of the same job object may have failed with half a batch written.
     job.store.reopen()
-    with scratch_scope():
+    with scratch_scope(), sized_shuffles():
         batches = job.open(stream)
     if job.store.has_changes:
         job.store.publish()
@@ -84,7 +86,7 @@ def start(
         .foreachBatch(absorb_and_publish)
     )
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with default_setting(spark, SHUFFLE_PARTITIONS, partitions):
+    with sized_shuffles():
         return writer.trigger(**trigger).start()
 
 
