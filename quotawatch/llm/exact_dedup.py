@@ -43,15 +43,11 @@ class Directory:
     def depth(self) -> int:
         return len(self.local_depths).bit_length() - 1
 
-    @property
-    def num_buckets(self) -> int:
-        return sum(1 << local for local in self.local_depths) >> self.depth
-
     def bucket_of(self, key: Column) -> Column:
-        """A bucket's number: the bits that its keys share, behind a leading 1."""
-        slot = _leading_bits(key, F.lit(self.depth))
+        """A bucket goes by the first of its slots."""
+        slot = _leading_bits(key, self.depth)
         local = F.ascii(F.substring(F.lit(self.local_depths), slot + 1, F.lit(1)).cast("string"))
-        return F.call_function("shiftleft", F.lit(1), local) + _leading_bits(key, local)
+        return slot - slot % F.pow(2, self.depth - local).cast("int")
 
     def split_overfull(self, loads: list[int], capacity: int) -> Directory:
         """Split buckets until each fits, or spans just one of the equal key ranges of ``loads``.
@@ -74,9 +70,8 @@ class Directory:
             locals_ = split
 
 
-def _leading_bits(key: Column, count: Column) -> Column:
-    top = F.shiftrightunsigned(key, 64 - MAX_DEPTH).cast("int")
-    return F.call_function("shiftright", top, MAX_DEPTH - count)
+def _leading_bits(key: Column, count: int) -> Column:
+    return F.shiftright(F.shiftrightunsigned(key, 1), 63 - count).cast("int")
 
 
 @dataclass(frozen=True)
@@ -102,32 +97,32 @@ class HashIndex:
 
     def add(self, docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> HashIndex:
         """Write a new version below ``folder`` that also holds ``docs``. This one stays valid."""
-        rows = _keyed(docs, self.key_bits)
-        return self._insert(rows, rows, folder, bucket_bytes)
+        return self._insert(docs, _keyed(_sized(docs), self.key_bits), folder, bucket_bytes)
 
     def look_up(self, docs: DataFrame) -> DataFrame:
         """``doc_id, keep_id, group_size`` for each row; nulls for a text that is not indexed."""
         known = self.entries().select("text_sha256", "keep_id", "group_size")
-        rows = _keyed(docs, self.key_bits).join(known, "text_sha256", "left")
+        rows = _keyed(_sized(docs), self.key_bits).join(known, "text_sha256", "left")
         return rows.select("doc_id", "keep_id", "group_size")
 
-    def _insert(self, rows: DataFrame, sizes: DataFrame, folder: str, capacity: int) -> HashIndex:
-        """Insert keyed rows. ``sizes`` has the ``key`` and ``size`` of each, cheaper to read."""
-        rows = rows.selectExpr("key", "content", "size", "doc_id AS keep_id", "1L AS group_size")
+    def _insert(self, docs: DataFrame, sizes: DataFrame, folder: str, capacity: int) -> HashIndex:
+        """Insert documents, given the ``key`` and ``size`` of each in ``sizes``."""
+        texts = _sized(docs).selectExpr("text", "size", "doc_id AS keep_id", "1L AS group_size")
         sizes = sizes.select("key", "size")
         if self.path:
-            rows = rows.unionByName(self.entries().select(*rows.columns))
-            sizes = sizes.unionByName(self.entries().select(*sizes.columns))
+            stored = self.entries().withColumn("text", F.col("content").cast("string"))
+            texts, sizes = (rows.union(stored.select(rows.columns)) for rows in (texts, sizes))
         keys = stage(sizes.groupBy("key", "size").count())
         load = F.col("size").cast("bigint") + _ENTRY_BYTES
         is_hot = (F.col("count") - 1) * load > capacity // 8
         all_bytes, num_hot = keys.agg(F.sum(load), F.count_if(is_hot)).first()
         directory = self._grown(keys.select("key", load.alias("load")), all_bytes or 0, capacity)
+        rows = _keyed(texts, self.key_bits)
         if num_hot:
-            rows = _merge_hot(rows, keys.where(is_hot), num_hot)
+            rows = _merge_hot(texts, keys.where(is_hot), num_hot, self.key_bits)
 
         owned = rows.withColumn("bucket", directory.bucket_of(F.col("key")))
-        entries = _merge_equal(owned.repartition(directory.num_buckets, "bucket"), "bucket")
+        entries = _merge_equal(owned.repartitionById(2**directory.depth, "bucket"), "bucket")
         chain = Window.partitionBy("bucket", "key").orderBy("content")
         version = Location(self.spark, folder).add_folder("index")
         entries.withColumns(
@@ -139,23 +134,24 @@ class HashIndex:
 
     def _grown(self, keys: DataFrame, all_bytes: int, capacity: int) -> Directory:
         finest = min(MAX_DEPTH, max(self.directory.depth, (all_bytes // capacity).bit_length() + 2))
-        key_range = _leading_bits(F.col("key"), F.lit(finest))
+        key_range = _leading_bits(F.col("key"), finest)
         loads = dict(keys.groupBy(key_range).sum("load").collect())
         return self.directory.split_overfull([loads.get(n, 0) for n in range(2**finest)], capacity)
 
 
-def _keyed(docs: DataFrame, key_bits: int) -> DataFrame:
+def _sized(docs: DataFrame) -> DataFrame:
     text = text_or_empty()
+    doc_id, size = F.col("doc_id").cast("bigint"), F.octet_length(text).alias("size")
+    return docs.select(doc_id, *identity(), text.alias("text"), size)
+
+
+def _keyed(texts: DataFrame, key_bits: int) -> DataFrame:
+    text = F.col("text")
     # On ASCII, ``lower`` does the same as ``translate`` in a fraction of the time.
     lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
         F.translate(text, ascii_uppercase, ascii_lowercase)
     )
-    rows = docs.select(
-        F.col("doc_id").cast("bigint"),
-        *identity(),
-        F.octet_length(text).alias("size"),
-        lowered.cast("binary").alias("content"),
-    )
+    rows = texts.withColumn("content", lowered.cast("binary")).drop("text")
     key = F.shiftleft(F.xxhash64("content"), 64 - key_bits)
     return rows.withColumns({"key": key, "text_sha256": F.sha2("content", 256)})
 
@@ -166,23 +162,24 @@ def _merge_equal(rows: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def _merge_hot(rows: DataFrame, hot: DataFrame, num_hot: int) -> DataFrame:
+def _merge_hot(texts: DataFrame, hot: DataFrame, num_hot: int, key_bits: int) -> DataFrame:
     """Merge the copies of much-copied texts where they are read, to spare their owner."""
     sizes = skew.broadcast_if_small(hot.select("size"), num_hot)
     keys = skew.broadcast_if_small(hot.select("key", "size", "count"), num_hot)
     # Going by size first spares nearly all texts a second lower-casing.
-    copies = rows.join(sizes, "size", "semi").join(keys, ["key", "size"])
-    others = rows.join(keys, ["key", "size"], "left").where(F.col("count").isNull())
-    return others.drop("count").unionByName(_merge_equal(copies))
+    copies = _keyed(texts.join(sizes, "size", "semi"), key_bits).join(keys, ["key", "size"])
+    others = _keyed(texts, key_bits).join(keys, ["key", "size"], "left").where("count IS NULL")
+    merged = _merge_equal(copies)
+    return others.select(merged.columns).union(merged)
 
 
 def _classify(docs: DataFrame, index_dir: str | None, capacity: int, key_bits: int) -> DataFrame:
-    spark, rows = docs.sparkSession, _keyed(docs, key_bits)
+    spark, rows = docs.sparkSession, _keyed(_sized(docs), key_bits)
     prints = stage(rows.drop("content").withColumn("row", F.monotonically_increasing_id()))
 
     def groups() -> DataFrame:
         empty = HashIndex(spark, key_bits=key_bits)
-        index = empty._insert(rows, prints, index_dir or step_folder(spark), capacity)
+        index = empty._insert(docs, prints, index_dir or step_folder(spark), capacity)
         last = F.max(F.struct("doc_id", "variant", "row"))["row"].alias("kept_row")
         known = index.entries().select("text_sha256", "keep_id", "group_size")
         return known.join(prints.groupBy("text_sha256").agg(last), "text_sha256")
