@@ -115,20 +115,21 @@ def fit_languages(
 
 
 def _draw(labelled: DataFrame, per_language: int) -> tuple[DataFrame, tuple[str, ...]]:
-    """The texts with the lowest hashes in each language, ranked; only those are shuffled."""
+    """The sample, ranked within each language, and the languages. No other text is shuffled."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    draws = usable.select("lang", "draw").distinct()
-    # Ranking within lanes first keeps a common language from being sorted in one task.
-    for keys in (["lang", F.col("draw") % 1024], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
-        draws = draws.withColumn("rank", rank).where(F.col("rank") <= per_language)
-    draws = stage(draws)
-    firsts = draws.where("rank = 1").limit(MAX_LANGUAGES + 1).collect()
-    if len(firsts) > MAX_LANGUAGES:
+    draws = stage(usable.select("lang", "draw").distinct())
+    counts = dict(draws.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    sample = usable.join(F.broadcast(draws), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
-    return sample, tuple(sorted(row.lang for row in firsts))
+    # Thinning a common language to a few times the sample keeps it from being ranked in one task.
+    steps = [max(1, count // (2 * per_language + 50)) for count in counts.values()]
+    step = F.get(F.lit([1, *steps]), F.array_position(F.lit(list(counts)), F.col("lang")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    ranked = draws.where(F.col("draw") % step == 0).withColumn("rank", rank)
+    chosen = F.broadcast(ranked.where(F.col("rank") <= per_language))
+    sample = usable.join(chosen, ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+    return sample, tuple(sorted(counts))
 
 
 def _normal_equations(
