@@ -9,7 +9,7 @@ from quotawatch.sources.inputs import input_path
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<DOUBLE>",
     "pages": "page_id BIGINT, url STRING",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
