@@ -82,17 +82,20 @@ def _paths(leaves: DataFrame, replies: DataFrame) -> DataFrame:
     """Every ``node`` on the way up from each ``leaf``, with its ``height``.
 
     Joining the jumps with themselves doubles their length, and each length doubles the part of a
-    path that is known. So the number of joins is the logarithm of the greatest depth.
+    path that is known. So the number of joins is the logarithm of the greatest depth. A path that
+    has reached its root is set aside, and costs nothing more however deep the others are.
     """
     most_replies = replies.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     steps = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("height"))
-    jumps, length = replies, 1
+    found, jumps, length = steps, replies, 1
     while length <= most_replies and not jumps.isEmpty():
         higher = F.struct(F.col("above").alias("node"), (F.col("height") + length).alias("height"))
         both = F.inline(F.array(F.struct("node", "height"), higher))
-        steps = steps.join(jumps, ["tree", "node"], "left").select("tree", "leaf", both)
-        steps = steps.where(F.col("node").isNotNull())
+        unfinished = steps.join(jumps.withColumnRenamed("node", "leaf"), ["tree", "leaf"], "semi")
+        extended = unfinished.join(jumps, ["tree", "node"], "left").select("tree", "leaf", both)
+        steps = stage(extended.where(F.col("node").isNotNull()))
+        found = found.union(steps.where(F.col("height") >= length))
         onward = jumps.withColumnRenamed("node", "middle")
         doubled = jumps.withColumnRenamed("above", "middle").join(onward, ["tree", "middle"])
         jumps, length = stage(doubled.drop("middle")), 2 * length
-    return steps
+    return found
