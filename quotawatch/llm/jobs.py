@@ -9,6 +9,7 @@ from quotawatch.llm import chat_template, exact_dedup, language_id, mtree, packi
 from quotawatch.llm.inputs import read_table, text_or_empty
 from quotawatch.llm.jaccard_join import JaccardJoin
 from quotawatch.llm.reply_trees import best_branches, link_turns
+from quotawatch.llm.runtime import use_small_batches
 from quotawatch.llm.substring_dedup import remove_repeated_words
 from quotawatch.llm.suffix_dedup import remove_repeated_bytes
 from quotawatch.llm.tokens import tokenizer_file
@@ -88,9 +89,10 @@ def packed_pieces(
 
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = piece_codec.encode(read_table(spark, data_dir, "documents"), model)
-    return piece_codec.decode(encoded, model, output="decoded").select(
+    use_small_batches(spark)
+    coded = piece_codec.round_trip(F.col("text"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents").withColumn("coded", coded)
+    return docs.select("doc_id", "text", "coded.*").select(
         "doc_id",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),

@@ -83,8 +83,12 @@ class Vocabulary:
         """The ids of each text.
 
         Texts are cut into words wherever two bytes follow each other in no piece, which changes no
-        result. Each distinct word is searched once.
+        result. Each distinct word in a few megabytes of text is searched once.
         """
+        parts = arrays.bounded_slices(arrays.unpack_bytes(texts)[1], 4 * MEGABYTE)
+        return pa.concat_arrays([self._encode_part(texts[rows]) for rows in parts])
+
+    def _encode_part(self, texts: pa.Array) -> pa.Array:
         data, offsets = self._prepared(texts)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._unbridged[_byte_pairs(data)]
@@ -180,8 +184,7 @@ def encode(docs: DataFrame, model_path: str, output: str = "ids") -> DataFrame:
 
     @F.arrow_udf("ARRAY<INT>")
     def encoded(texts: pa.Array) -> pa.Array:
-        parts = arrays.bounded_slices(arrays.unpack_bytes(texts)[1], 4 * MEGABYTE)
-        return pa.concat_arrays([vocabulary.encode(texts[rows]) for rows in parts])
+        return vocabulary.encode(texts)
 
     return docs.withColumn(output, encoded(text_or_empty()))
 
@@ -203,3 +206,15 @@ def decode(
         return vocabulary.decode(sequences)
 
     return rows.withColumn(output, decoded(ids))
+
+
+def round_trip(text: Column, model_path: str) -> Column:
+    """The ``ids`` of a text, and the text ``decoded`` from them, in a single visit to Python."""
+    vocabulary = Vocabulary(Path(model_path).read_bytes())
+
+    @F.arrow_udf("ids ARRAY<INT>, decoded STRING")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+    return there_and_back(F.coalesce(text, F.lit("")))
