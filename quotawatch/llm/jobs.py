@@ -13,6 +13,7 @@ from quotawatch.llm.runtime import use_small_batches
 from quotawatch.llm.substring_dedup import remove_repeated_words
 from quotawatch.llm.suffix_dedup import remove_repeated_bytes
 from quotawatch.llm.tokens import tokenizer_file
+from quotawatch.llm.url_filter import fit_url_model, judge_urls
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -20,6 +21,14 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labels_path: str, threshold: float = 0.5
+) -> DataFrame:
+    """The verdict on every page, learnt from a Parquet table of ``url`` and ``blocked``."""
+    model = fit_url_model(spark.read.parquet(labels_path))
+    return judge_urls(read_table(spark, data_dir, "pages"), model, threshold=threshold)
+
+
 def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as training text, with the spans of its loss mask."""
     branches = best_branches(link_turns(read_table(spark, data_dir, "conversations")))

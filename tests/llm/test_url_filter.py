@@ -4,8 +4,9 @@ import random
 
 import pytest
 
+from quotawatch.llm import jobs
 from quotawatch.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
-from tests.llm.corpora import table, with_clashing_columns, words
+from tests.llm.corpora import data_folder, table, with_clashing_columns, words
 from tests.support import executed_plan, rows_of
 
 LABELLED = "url STRING, blocked BOOLEAN"
@@ -73,5 +74,13 @@ def test_too_few_labels_give_one_verdict(spark, rows, verdict):
     assert rows_of(judge_urls(pages, model), "verdict") == [(verdict,)]
 
 
+def test_the_job_learns_from_a_stored_table(spark, tmp_path):
+    labels = str(tmp_path / "labels")
+    table(spark, labelled(seed=3, count=300), LABELLED).coalesce(1).write.parquet(labels)
+    pages = [(1, "http://casino.example.org/"), (2, "http://than.example.org/on/1")]
+    judged = jobs.url_verdicts(spark, data_folder(spark, tmp_path, pages=pages), labels)
+    assert rows_of(judged.orderBy("page_id"), "verdict") == [(BLOCK,), (ALLOW,)]
+
+
 def test_no_pages_give_no_rows(spark, model):
     assert judge_urls(table(spark, [], "url STRING"), model, RULES).collect() == []
