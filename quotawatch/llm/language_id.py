@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quotawatch.llm import arrays
 from quotawatch.llm.inputs import spare_name, text_or_empty
-from quotawatch.llm.runtime import stage, use_small_batches
+from quotawatch.llm.runtime import parts_needed, stage, use_small_batches
 from quotawatch.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -86,9 +86,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Fit on at most ``per_language`` distinct whole texts for each value of ``lang``.
 
-    The sample and the landmarks are drawn by a hash of the text, so neither the order of the rows,
-    nor repeats, nor any other column matters. Rows without a language or a letter are ignored.
-    With none left, the model calls every text ``und``.
+    The sample, and from it an equal share of the landmarks for each language, are drawn by a hash
+    of the text. So neither the order of the rows, nor repeats, nor any other column matters. Rows
+    without a language or a letter are ignored. With none left, the model calls every text ``und``.
     """
     use_small_batches(labelled.sparkSession)
 
@@ -102,8 +102,8 @@ def fit_languages(
         if not languages:
             return LanguageModel((), np.empty((2**_FEATURE_BITS, 0), np.float32), longest_gram)
         sample = stage(sample.select("lang", "rank", gram_bits("text").alias("bits")))
-        chosen = sample.orderBy("rank", "lang").limit(num_landmarks)
-        landmarks = _bit_rows([row.bits for row in chosen.collect()])
+        chosen = sample.where(F.col("rank") <= parts_needed(num_landmarks, len(languages)))
+        landmarks = _bit_rows([row.bits for row in sorted(chosen.collect())])
         gram, moments = _normal_equations(sample, landmarks, languages)
 
     dual = np.linalg.lstsq(gram + ridge * kernel(landmarks, landmarks), moments, rcond=1e-12)[0]
