@@ -231,7 +231,8 @@ class JaccardJoin:
         chunked = visits.join(stage(counts.where(outer > 0)), "home").withColumn("own", own)
         tile = F.array("home", F.least("own", "met"), F.greatest("own", "met"))
         side = F.when(F.col("own") == F.col("met"), F.col("set_id")).otherwise(F.col("own"))
-        return chunked.withColumn("met", met).withColumns({"tile": tile, "side": side})
+        seats = chunked.withColumn("met", met).withColumns({"tile": tile, "side": side})
+        return seats.select("tile", "set_id", "side", *{"group"}.intersection(visits.columns))
 
     def _link_tiles(self, seats: DataFrame, sets: DataFrame) -> DataFrame:
         """The links in each tile; just those that join groups, if the seats have a ``group``."""
@@ -251,7 +252,8 @@ class JaccardJoin:
             ]
             return pa.Table.from_pylist(rows, _LINKS)
 
-        tiles = seats.join(sets, "set_id").groupBy("tile")
+        # Knowing the true size of the seats, Spark leaves the sets in place when they are few.
+        tiles = stage(seats).join(sets, "set_id").groupBy("tile")
         return tiles.applyInArrow(link, "one BIGINT, other BIGINT, similarity DOUBLE")
 
 
