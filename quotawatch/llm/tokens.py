@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from quotawatch.llm import arrays
 
 _REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 64
+_LONGEST_WORD = 64
+_WORDS_PER_CALL = 2_000
 
 # The bytes with which white space outside ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -53,17 +55,21 @@ class WordwiseEncoder:
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        texts = [words[place].decode(errors="replace") for place in new]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-        encoded = arrays.pack_bytes(np.array(encoding.ids, "<u4"), offsets)
-        for place, ids in zip(new, arrays.as_objects(encoded)):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED and len(self._known) < _REMEMBERED_WORDS:
-                self._known[words[place]] = ids
+        new = (place for place, ids in enumerate(found) if ids is None)
+        for places in batched(new, _WORDS_PER_CALL):
+            for place, ids in zip(places, self._look_up([words[place] for place in places])):
+                found[place] = ids
         return found
 
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        texts = [word.decode(errors="replace") for word in words]
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        ids = arrays.as_objects(arrays.pack_bytes(np.array(encoding.ids, "<u4"), offsets))
+        if len(self._known) < _REMEMBERED_WORDS:
+            self._known.update(pair for pair in zip(words, ids) if len(pair[0]) <= _LONGEST_WORD)
+        return ids
+
 
 def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
     """For each byte, whether a text may be cut ahead of a blank that this byte follows."""
