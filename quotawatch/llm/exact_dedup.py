@@ -210,4 +210,6 @@ def drop_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     key = spare_name(docs, "identity")
     kept = _classify(docs, None, bucket_bytes, key_bits=64).where("kept")
     distinct = docs.withColumn(key, F.struct(*identity())).dropDuplicates([key])
-    return distinct.join(kept.select(F.struct(*IDENTITY).alias(key)), key, "semi").drop(key)
+    # Keys that differed even in nullability would be cast, and the texts shuffled a second time.
+    same_type = F.struct(*[F.coalesce(name, F.lit(0)).alias(name) for name in IDENTITY])
+    return distinct.join(kept.select(same_type.alias(key)), key).drop(key)

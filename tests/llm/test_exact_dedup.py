@@ -79,5 +79,11 @@ def test_exactly_one_of_repeated_rows_stays_with_its_columns(spark):
     assert sorted_rows(kept, "doc_id", "text") == [(None, "b"), (2, "a"), (3, None)]
 
 
+def test_dropping_copies_shuffles_the_rows_once_more(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(drop_copies(documents(spark, [(1, "a"), (2, "A")])))
+    assert len(re.findall(r"Exchange hashpartitioning\S*identity", plan)) == 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_copies(documents(spark, [])).collect() == []
