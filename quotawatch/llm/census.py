@@ -1,8 +1,13 @@
 """Telling each block of texts which of its fingerprints occur more than once in the corpus.
 
 A corpus has nearly as many fingerprints as words, too many to shuffle as rows. So each block
-reduces its own, and sends them as one packed array per bucket. A fingerprint in a third of all
-documents thus costs one record per block. Buckets answer only for fingerprints that repeat.
+reduces its own, and sends them to their buckets in packed parcels. Buckets answer only for
+fingerprints that repeat.
+
+If millions of blocks each wrote to millions of buckets, a parcel would hold one fingerprint again.
+So no node writes to or hears from more than ``FAN_OUT`` others. Parcels pass through as many relays
+as that takes, each narrowing the range of buckets and merging equal fingerprints, and the answers
+return the same way. A fingerprint in every document thus costs a node at most ``FAN_OUT`` records.
 """
 
 from __future__ import annotations
@@ -19,8 +24,17 @@ from quotawatch.llm.runtime import MEGABYTE, parts_needed, spread, use_small_bat
 
 BLOCK_BYTES = 4 * MEGABYTE
 
+# Leaves a parcel some hundred bytes. 32 GB of text need no relay, and 256 TB need one.
+FAN_OUT = 2**13
+
 _ROW_BYTES = 64
-_PARCELS = "block BIGINT, bucket BIGINT, records BINARY"
+
+# Records are sorted by slot, and ``runs`` tells how many in a row belong to which bucket.
+_PARCELS = "asker BIGINT, asked BIGINT, runs BINARY, records BINARY"
+_RUN = np.dtype([("bucket", "u4"), ("length", "u4")])
+
+# Distinct slots in order, a record for each, and how often each occurs.
+_Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Census(ABC):
@@ -39,7 +53,10 @@ class Census(ABC):
 
     @abstractmethod
     def merge(self, records: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """One answer for each run of records, which several blocks sent about one slot."""
+        """One answer for each run of records, which several blocks sent about one slot.
+
+        Relays merge some of them first, which must not change the further fields of the answer.
+        """
 
     @abstractmethod
     def conclude(self, block: pa.Table, answers: Answers) -> pa.Table:
@@ -47,7 +64,7 @@ class Census(ABC):
 
 
 class Filing:
-    """How fingerprints are divided among buckets."""
+    """How fingerprints are divided among buckets, and packed into parcels."""
 
     def __init__(self, record: np.dtype, num_buckets: int):
         self.record, self._num_buckets = record, num_buckets
@@ -57,24 +74,53 @@ class Filing:
         buckets = (fingerprints >> 32) * self._num_buckets >> 32
         return (buckets << self.key_bits | fingerprints & 2**self.key_bits - 1).view(np.int64)
 
-    def unpack(self, parcels: pa.Table, label: str) -> tuple[np.ndarray, np.ndarray]:
-        """The records in some parcels, and the block or bucket of each."""
-        data, offsets = arrays.unpack_bytes(parcels["records"])
-        counts = np.diff(offsets) // self.record.itemsize
-        return data.view(self.record), np.repeat(parcels[label].to_numpy(), counts)
+    def pack(
+        self, askers: np.ndarray, asked: np.ndarray, slots: np.ndarray, records: np.ndarray
+    ) -> pa.Table:
+        """One parcel for each run of records that pass between the same two nodes."""
+        buckets = slots >> self.key_bits
+        bounds = arrays.runs(askers, asked, buckets)
+        runs = np.empty(len(bounds) - 1, _RUN)
+        runs["bucket"], runs["length"] = buckets[bounds[:-1]], np.diff(bounds)
+        askers, asked = askers[bounds[:-1]], asked[bounds[:-1]]
+        offsets = arrays.runs(askers, asked)
+        return pa.table(
+            {
+                "asker": askers[offsets[:-1]],
+                "asked": asked[offsets[:-1]],
+                "runs": arrays.pack_bytes(runs, offsets),
+                "records": arrays.pack_bytes(records, bounds[offsets]),
+            }
+        )
+
+    def unpack(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The slots and records in some parcels."""
+        runs = arrays.unpack_bytes(parcels["runs"])[0].view(_RUN)
+        records = arrays.unpack_bytes(parcels["records"])[0].view(self.record)
+        slots = np.repeat(runs["bucket"].astype(np.uint64) << self.key_bits, runs["length"])
+        slots |= records["key"]
+        return slots.view(np.int64), records
+
+    def reply(
+        self, questions: pa.Table, places: np.ndarray, slots: np.ndarray, answers: np.ndarray
+    ) -> pa.Table:
+        """Parcels that answer the records at some ascending ``places`` among the ``questions``."""
+        offsets = arrays.unpack_bytes(questions["records"])[1] // self.record.itemsize
+        counts = np.diff(np.searchsorted(places, offsets))
+        ends = (np.repeat(questions[end].to_numpy(), counts) for end in ("asker", "asked"))
+        return self.pack(*ends, slots, answers)
 
 
 class Answers:
-    """The merged records of a block's repeated fingerprints."""
+    """The merged records of those fingerprints of a block or relay that repeat."""
 
     def __init__(self, filing: Filing, parcels: pa.Table):
-        self.records, buckets = filing.unpack(parcels.sort_by("bucket"), "bucket")
+        self.slots, self.records = filing.unpack(parcels.sort_by("asked"))
         self._filing = filing
-        self._slots = buckets << filing.key_bits | self.records["key"].astype(np.int64)
 
     def places(self, fingerprints: np.ndarray) -> np.ndarray:
         """Where each fingerprint's record is; -1 for one that occurs only once."""
-        return arrays.find(self._slots, self._filing.slots(fingerprints))
+        return arrays.find(self.slots, self._filing.slots(fingerprints))
 
 
 def take_census(
@@ -89,12 +135,13 @@ def take_census(
     all_bytes, has_repeats = per_key.agg(F.sum("size"), F.max("rows") > 1).first()
     num_blocks = parts_needed(all_bytes or 0, block_bytes)
     filing, order = Filing(census.record, num_blocks), [(key, "ascending") for key in keys]
+    width = 1
+    while width * FAN_OUT < num_blocks:
+        width *= FAN_OUT
 
     def ask(block: pa.Table) -> pa.Table:
-        return _ask(filing, block["block"][0].as_py(), *census.fingerprints(block.sort_by(order)))
-
-    def answer(parcels: pa.Table) -> pa.Table:
-        return _answer(filing, census, parcels)
+        tally = _distinct(filing, *census.fingerprints(block.sort_by(order)))
+        return _ask(filing, block["block"][0].as_py(), width, tally)
 
     def conclude(block: pa.Table, parcels: pa.Table) -> pa.Table:
         return census.conclude(block.sort_by(order), Answers(filing, parcels))
@@ -103,40 +150,71 @@ def take_census(
     distinct = texts.dropDuplicates(keys) if has_repeats else texts
     blocks = distinct.withColumn("block", spread(num_blocks, *keys)).repartition("block")
     questions = blocks.groupBy("block").applyInArrow(ask, _PARCELS)
-    answers = questions.groupBy("bucket").applyInArrow(answer, _PARCELS)
-    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    answers = _answered(questions, filing, census, width)
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
     return answered.applyInArrow(conclude, census.schema)
 
 
-def _ask(filing: Filing, block: int, prints: np.ndarray, details: np.ndarray | None) -> pa.Table:
-    """One record for each of a block's slots, with the details of its first occurrence."""
+def _answered(questions: DataFrame, filing: Filing, census: Census, width: int) -> DataFrame:
+    """The answers from nodes that each stand for ``width`` buckets: relays, or the buckets."""
+    narrower = width // FAN_OUT
+
+    def answer(parcels: pa.Table) -> pa.Table:
+        return _answer(filing, census, parcels)
+
+    def pass_on(parcels: pa.Table) -> pa.Table:
+        relay = parcels["asked"][0].as_py()
+        return _ask(filing, relay, narrower, _combined(census, *filing.unpack(parcels)))
+
+    def pass_back(parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        slots, answers = filing.unpack(parcels)[0], Answers(filing, replies)
+        found = arrays.find(answers.slots, slots)
+        places = np.flatnonzero(found >= 0)
+        return filing.reply(parcels, places, slots[places], answers.records[found[places]])
+
+    if width == 1:
+        return questions.groupBy("asked").applyInArrow(answer, _PARCELS)
+    relays = questions.repartition("asked").groupBy("asked")
+    answers = _answered(relays.applyInArrow(pass_on, _PARCELS), filing, census, narrower)
+    return relays.cogroup(answers.groupBy("asker")).applyInArrow(pass_back, _PARCELS)
+
+
+def _distinct(filing: Filing, prints: np.ndarray, details: np.ndarray | None) -> _Tally:
+    """A block's slots, each with the details of its first occurrence."""
     slots = filing.slots(prints)
     if details is None:
         slots, counts = np.unique(slots, return_counts=True)
-        records = np.empty(len(slots), filing.record)
-    else:
-        slots, firsts, counts = np.unique(slots, return_index=True, return_counts=True)
-        records = details[firsts]
+        return slots, np.empty(len(slots), filing.record), counts
+    slots, firsts, counts = np.unique(slots, return_index=True, return_counts=True)
+    return slots, details[firsts], counts
+
+
+def _combined(census: Census, slots: np.ndarray, records: np.ndarray) -> _Tally:
+    """A relay's slots, each with its records merged."""
+    by_slot = np.argsort(slots)
+    slots, records = slots[by_slot], records[by_slot]
+    offsets = arrays.runs(slots)
+    counts = np.add.reduceat(records["count"], offsets[:-1], dtype=np.int64)
+    return slots[offsets[:-1]], census.merge(records, offsets), counts
+
+
+def _ask(filing: Filing, node: int, width: int, tally: _Tally) -> pa.Table:
+    """Address each record to one of the ``width`` nodes that share its range of buckets."""
+    slots, records, counts = tally
     records["key"] = slots & 2**filing.key_bits - 1
     records["count"] = np.minimum(counts, np.iinfo(filing.record["count"]).max)
-    return _parcels(np.full(len(slots), block), slots >> filing.key_bits, records)
+    asked = (slots >> filing.key_bits) // width * width + node % width
+    return filing.pack(np.broadcast_to(node, len(slots)), asked, slots, records)
 
 
 def _answer(filing: Filing, census: Census, parcels: pa.Table) -> pa.Table:
-    records, blocks = filing.unpack(parcels, "block")
+    slots, records = filing.unpack(parcels)
     by_key = np.argsort(np.ascontiguousarray(records["key"]))
     offsets = arrays.runs(records["key"][by_key])
     senders = np.diff(offsets)
     repeats = (senders > 1) | (records["count"][by_key[offsets[:-1]]] > 1)
-    asked = by_key[np.repeat(repeats, senders)]
+    places = by_key[np.repeat(repeats, senders)]
     offsets = arrays.offsets_of(senders[repeats])
-    by_block = np.argsort(blocks[asked], kind="stable")
-    merged = census.merge(records[asked], offsets)[arrays.owners(offsets)[by_block]]
-    bucket = np.full(len(asked), parcels["bucket"][0].as_py())
-    return _parcels(blocks[asked][by_block], bucket, merged)
-
-
-def _parcels(blocks: np.ndarray, buckets: np.ndarray, records: np.ndarray) -> pa.Table:
-    offsets = arrays.runs(blocks, buckets)
-    firsts, packed = offsets[:-1], arrays.pack_bytes(records, offsets)
-    return pa.table({"block": blocks[firsts], "bucket": buckets[firsts], "records": packed})
+    as_asked = np.argsort(places)
+    merged = census.merge(records[places], offsets)[arrays.owners(offsets)[as_asked]]
+    return filing.reply(parcels, places[as_asked], slots[places[as_asked]], merged)
