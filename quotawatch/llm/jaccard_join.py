@@ -28,6 +28,7 @@ from quotawatch.llm.inputs import IDENTITY, attach, identity, spare_name, text_o
 from quotawatch.llm.prefix_filter import PrefixFilter
 from quotawatch.llm.runtime import each_part, parts_needed, spread, stage, total
 from quotawatch.operators.graph import connected_groups
+from quotawatch.operators.skew import HotKeys, hot_keys_among, salted_lookup
 from quotawatch.sources.scratch import materialize_result
 
 _TOKENS_PER_SET = 100
@@ -126,9 +127,15 @@ class JaccardJoin:
         return grouped.withColumns(added).drop(name)
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
-        """One row, unchanged, of each group: that with the smallest id. Null ids all stay."""
+        """One row, unchanged, of each group: that with the smallest id.
+
+        Of rows with the same id and text one stays. Different texts under one id, or under a null
+        id, all stay unless a smaller id is linked with them.
+        """
         grouped = self.components(docs.select("doc_id", "text", F.struct("*").alias("row")))
         firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+            firsts = firsts.select(*identity(), "row").dropDuplicates(IDENTITY)
         return firsts.select("row.*")
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,34 +145,37 @@ class JaccardJoin:
         where ``n_links`` counts documents. A set goes by the smallest id that has it. Unlike
         ``components``, this must visit every pair within a group of near copies.
         """
-        members, sets = self._sets(docs)
-        seats = self._paired_chunks(self._visits(sets).withColumn("is_outsider", F.lit(True)))
+        counted, sets = self._sets(docs)
+        visits, hot_homes = self._visits(sets)
+        seats = self._paired_chunks(visits.withColumn("is_outsider", F.lit(True)), hot_homes)
         found = self._link_tiles(seats, sets)
         one, other = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
         links = stage(found.select(one, other, "similarity").distinct())
 
-        copies = members.groupBy("set_id").agg(F.count("*").alias("copies"))
+        copies = sets.select("set_id", F.col("count").alias("copies"))
         ends = F.explode(F.array(F.array("one", "other"), F.array("other", "one"))).alias("ends")
         near = links.select(ends).join(copies, F.col("ends")[1] == F.col("set_id"))
         partners = near.selectExpr("ends[0] AS set_id", "copies").unionByName(copies)
-        counts = stage(partners.groupBy("set_id").agg((F.sum("copies") - 1).alias("n_links")))
-        counted = members.join(counts, "set_id", "left").fillna(0, ["n_links"])
-        return links, counted.select("doc_id", "set_id", "n_links")
+        counts = partners.groupBy("set_id").agg((F.sum("copies") - 1).alias("n_links"))
+        members = _members(counted, sets.join(counts, "set_id"), "set_id", "n_links")
+        return links, members.select("doc_id", "set_id", "n_links").fillna(0, ["n_links"])
 
     def _groups(self, docs: DataFrame, name: str) -> DataFrame:
-        members, sets = self._sets(docs)
-        visits = self._visits(sets)
+        counted, sets = self._sets(docs)
+        visits, hot_homes = self._visits(sets)
         links = stage(self._link_tiles(self._first_seats(visits), sets).drop("similarity"))
         groups = stage(connected_groups(links))
         if not (crowded := visits.where("parts > 1")).isEmpty():
-            seats = self._paired_chunks(_mark_outsiders(_with_group(crowded, groups)))
+            marked = _mark_outsiders(_with_group(crowded, groups), hot_homes)
+            seats = self._paired_chunks(marked, hot_homes)
             if not (more := stage(self._link_tiles(seats, sets).drop("similarity"))).isEmpty():
                 groups = stage(connected_groups(more.union(groups)))
         facts = F.struct("n_shingles", F.col("group").alias("component_id"))
-        return _with_group(members, groups).select(*IDENTITY, facts.alias(name))
+        members = _members(counted, _with_group(sets, groups), "group")
+        return members.select(*IDENTITY, facts.alias(name))
 
     def _sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each document's ``set_id``, and the distinct sets that could have a link."""
+        """Each document's ``digest``, and the distinct sets that could have a link."""
         content = text_or_empty().cast("binary").alias("content")
         texts = docs.select(F.col("doc_id").cast("bigint"), *identity(), content)
         census = _ShingleCensus(self.shingle_words, self._share)
@@ -173,15 +183,15 @@ class JaccardJoin:
         linkable = counted.where((F.size("tokens") > 0) & F.col("doc_id").isNotNull())
         sets = stage(
             linkable.groupBy("digest", "n_shingles").agg(
-                F.min("doc_id").alias("set_id"), F.first("tokens").alias("tokens")
+                F.min("doc_id").alias("set_id"),
+                F.first("tokens").alias("tokens"),
+                F.count("*").alias("count"),
             )
         )
-        members = counted.drop("tokens").join(sets.select("digest", "set_id"), "digest", "left")
-        set_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("set_id", "doc_id"))
-        return members.withColumn("set_id", set_id), sets.drop("digest")
+        return counted.drop("tokens"), sets
 
-    def _visits(self, sets: DataFrame) -> DataFrame:
-        """``home, set_id, load, parts`` for the homes with several visitors.
+    def _visits(self, sets: DataFrame) -> tuple[DataFrame, HotKeys]:
+        """``home, set_id, load, parts`` for the homes with several visitors, and the hot homes.
 
         The smaller set of a pair must share more of itself than the threshold, so a shorter prefix
         suffices to found a home.
@@ -193,11 +203,14 @@ class JaccardJoin:
             F.posexplode(F.slice("tokens", 1, _prefix_length(self._share))).alias("place", "token"),
         )
         founders = prefixes.where(F.col("place") < F.col("short_prefix"))
-        homes = stage(founders.groupBy("token").agg(F.min("set_id").alias("home")))
-        visits = stage(prefixes.join(homes, "token").select("home", "set_id", "load").distinct())
-        sizes = visits.groupBy("home").agg(self._chunks("load").alias("parts"), F.count("*"))
-        shared = stage(sizes.toDF("home", "parts", "visitors").where("visitors > 1"))
-        return stage(visits.join(shared.drop("visitors"), "home"))
+        count = F.count("*").alias("count")
+        homes = stage(founders.groupBy("token").agg(F.min("set_id").alias("home"), count))
+        housed = salted_lookup(prefixes, homes, "token", "inner", hot_keys_among(homes, "token"))
+        visits = stage(housed.select("home", "set_id", "load").distinct())
+        sizes = visits.groupBy("home").agg(self._chunks("load").alias("parts"), count)
+        shared = stage(sizes.where("count > 1"))
+        hot = hot_keys_among(shared, "home")
+        return stage(salted_lookup(visits, shared.drop("count"), "home", "inner", hot)), hot
 
     def _chunks(self, load: Column | str) -> Column:
         """How many half tiles some loads fill."""
@@ -215,7 +228,7 @@ class JaccardJoin:
         seats = visits.withColumn("part", deals).select(tile.alias("tile"), "set_id").distinct()
         return seats.withColumns({"side": F.col("set_id"), "group": F.col("set_id")})
 
-    def _paired_chunks(self, visits: DataFrame) -> DataFrame:
+    def _paired_chunks(self, visits: DataFrame, hot_homes: HotKeys) -> DataFrame:
         """Tiles in which each outsider of a home meets all its other visitors exactly once.
 
         Outsiders fill the first chunks of a home, and a tile is a pair of chunks.
@@ -228,7 +241,8 @@ class JaccardJoin:
         as_outsider, as_insider = spread(outer, "set_id"), outer + spread(inner, "set_id")
         own = F.when(is_outsider, as_outsider).otherwise(as_insider)
         met = each_part(F.when(is_outsider, outer + inner).otherwise(outer))
-        chunked = visits.join(stage(counts.where(outer > 0)), "home").withColumn("own", own)
+        sized = salted_lookup(visits, stage(counts.where(outer > 0)), "home", "inner", hot_homes)
+        chunked = sized.withColumn("own", own)
         tile = F.array("home", F.least("own", "met"), F.greatest("own", "met"))
         side = F.when(F.col("own") == F.col("met"), F.col("set_id")).otherwise(F.col("own"))
         seats = chunked.withColumn("met", met).withColumns({"tile": tile, "side": side})
@@ -253,7 +267,7 @@ class JaccardJoin:
             return pa.Table.from_pylist(rows, _LINKS)
 
         # Knowing the true size of the seats, Spark leaves the sets in place when they are few.
-        tiles = stage(seats).join(sets, "set_id").groupBy("tile")
+        tiles = stage(seats).join(sets.drop("digest", "count"), "set_id").groupBy("tile")
         return tiles.applyInArrow(link, "one BIGINT, other BIGINT, similarity DOUBLE")
 
 
@@ -268,10 +282,20 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return known.withColumn("group", F.coalesce("group", "set_id"))
 
 
-def _mark_outsiders(visits: DataFrame) -> DataFrame:
+def _members(counted: DataFrame, sets: DataFrame, label: str, *facts: str) -> DataFrame:
+    """Give each document the ``facts`` of its set, and its ``label`` or else its own id."""
+    known = stage(sets.select("digest", "count", label, *facts))
+    can_match = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    hot = hot_keys_among(known, "digest")
+    matched = salted_lookup(counted.where(can_match), known, "digest", "left", hot)
+    members = matched.unionByName(counted.where(~can_match), allowMissingColumns=True)
+    return members.withColumn(label, F.coalesce(label, "doc_id"))
+
+
+def _mark_outsiders(visits: DataFrame, hot_homes: HotKeys) -> DataFrame:
     """Mark the visitors outside a home's largest group. Any link still missing has one of them."""
     visits = stage(visits)
     groups = visits.groupBy("home", "group").count()
     largest = groups.groupBy("home").agg(F.max_by("group", "count").alias("largest"))
-    is_outsider = F.col("group") != F.col("largest")
-    return visits.join(stage(largest), "home").withColumn("is_outsider", is_outsider)
+    compared = salted_lookup(visits, stage(largest), "home", "inner", hot_homes)
+    return compared.withColumn("is_outsider", F.col("group") != F.col("largest"))

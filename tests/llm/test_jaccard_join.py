@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from quotawatch.llm import arrays, jobs
 from quotawatch.llm.jaccard_join import JaccardJoin
 from quotawatch.llm.prefix_filter import PrefixFilter
+from quotawatch.operators import skew
 from tests.llm.corpora import (
     documents,
     edited,
@@ -79,6 +80,22 @@ def test_components_match_brute_force(spark, sizes):
     assert sorted_rows(grouped, *RESULT) == by_brute_force(rows)
 
 
+def test_salting_hot_sets_and_homes_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    rows = crowd_near_the_threshold()
+    rows += [(doc_id, rows[0][1] if doc_id % 4 else None) for doc_id in range(120)]
+    grouped = JaccardJoin(tile_tokens=8_000).components(documents(spark, rows))
+    assert sorted_rows(grouped, *RESULT) == by_brute_force(rows)
+
+
+def test_one_row_of_each_group_stays_even_if_rows_repeat(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "A b c"), (2, "x y"), (None, "a b c"), (None, "z")]
+    docs = with_clashing_columns(documents(spark, rows), "component_id")
+    kept = JaccardJoin().drop_near_copies(docs)
+    assert kept.dtypes == docs.dtypes
+    assert Counter(sorted_rows(kept, "doc_id", "text")) == Counter([rows[0], *rows[3:]])
+
+
 def test_the_job_matches_brute_force_on_the_sample(spark, sample_dir):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     assert sorted_rows(jobs.near_copies(spark, sample_dir)) == by_brute_force(rows)
