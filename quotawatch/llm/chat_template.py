@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotawatch.llm import arrays
+from quotawatch.llm.runtime import use_small_batches
+
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
 
 
@@ -40,24 +44,30 @@ def format_chats(chats: DataFrame, trained_roles: Sequence[str] = ("assistant",)
             turn["role"].isin(*trained_roles).alias("is_trained"),
         )
 
-    def mask(so_far: Column, turn: Column) -> Column:
-        start, length = so_far["end"] + F.length(turn["head"]), F.length(turn["text"])
-        span = F.struct(start.alias("start"), length.alias("length"))
-        spans = F.when(turn["is_trained"], F.array_append(so_far["spans"], span))
-        end = start + length + len(CLOSE)
-        return F.struct(end.alias("end"), spans.otherwise(so_far["spans"]).alias("spans"))
-
-    no_spans = F.array().cast("ARRAY<STRUCT<start: INT, length: INT>>")
-    nothing = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
     lines = F.transform("turns", lambda turn: F.concat(turn["head"], turn["text"], F.lit(CLOSE)))
     return (
         chats.withColumn("turns", F.transform(F.coalesce("turns", F.array()), written))
         .withColumn("formatted", F.array_join(lines, ""))
-        .withColumn("loss_spans", F.aggregate("turns", nothing, mask)["spans"])
+        .withColumn("loss_spans", _loss_spans(F.col("turns")))
         .drop("turns")
     )
 
 
+def _loss_spans(written: Column) -> Column:
+    """The spans of the trained turns, by a running sum of lengths. No text leaves the JVM."""
+
+    @F.arrow_udf("ARRAY<STRUCT<start: INT, length: INT>>")
+    def spans_of(heads: pa.Array, texts: pa.Array) -> pa.Array:
+        lengths, offsets = arrays.unpack_lists(texts)
+        bounds = arrays.offsets_of(arrays.unpack_lists(heads)[0] + lengths + len(CLOSE))
+        starts = bounds[1:] - len(CLOSE) - lengths - bounds[offsets[arrays.owners(offsets)]]
+        spans = pa.StructArray.from_arrays([starts.astype("int32"), lengths], ["start", "length"])
+        return arrays.pack_lists(spans, offsets)
+
+    spans = spans_of(*(F.transform(written[part], F.length) for part in ("head", "text")))
+    return F.filter(spans, lambda _, place: written[place]["is_trained"])
+
+
 def parse_turns(formatted: Column | str) -> Column:
     """The list of ``role`` and ``text`` that a formatted conversation was made from."""
 
@@ -70,12 +80,22 @@ def parse_turns(formatted: Column | str) -> Column:
 
 def trained_text(formatted: Column | str, loss_spans: Column | str) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    parts = F.transform(loss_spans, lambda s: F.substring(formatted, s["start"] + 1, s["length"]))
-    return unescape(F.array_join(parts, ""))
+
+    # Spark's ``substring`` walks a text from its start, which is quadratic in a chat's turns.
+    @F.arrow_udf("STRING")
+    def masked(chats: pa.Array, masks: pa.Array) -> pa.Array:
+        texts = [
+            "".join(chat[span["start"] : span["start"] + span["length"]] for span in spans or ())
+            for chat, spans in zip(arrays.as_objects(chats), masks.to_pylist())
+        ]
+        return pa.array(texts, pa.string())
+
+    return unescape(masked(formatted, loss_spans))
 
 
 def audit_chats(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give digests to hold against their source."""
+    use_small_batches(formatted.sparkSession)
     read = formatted.select(
         "conv_id",
         "formatted",

@@ -1,6 +1,7 @@
 """Reply trees against walking them, and the template by round trip. All turns are made up."""
 
 import random
+from hashlib import sha256
 from statistics import mean
 
 from quotawatch.llm import chat_template
@@ -79,3 +80,12 @@ def test_the_template_by_hand(spark):
         ("<turn><text></turn>\n<turn>assistant<text>é<\\/turn></turn>\n", [(41, 9)]),
         ("", []),
     ]
+
+
+def test_a_conversation_of_very_many_turns_is_masked_and_read_back(spark):
+    chat = [(("user", "assistant")[n % 2], f"é{n}") for n in range(200_000)]
+    chats = chat_template.format_chats(table(spark, [(1, chat), (2, [])], CHATS))
+    answers = "".join(text for _, text in chat[1::2])
+    found = sorted_rows(chat_template.audit_chats(chats), "conv_id", "n_turns", "loss_sha256")
+    digests = [sha256(text.encode()).hexdigest() for text in (answers, "")]
+    assert found == [(1, len(chat), digests[0]), (2, 0, digests[1])]
