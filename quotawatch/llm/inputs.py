@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotawatch.llm.runtime import widen_shuffles
 from quotawatch.sources.inputs import input_path
 
 SCHEMAS = {
@@ -20,8 +21,11 @@ _LAST_ID = 2**63 - 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input with its fixed schema. Surplus columns in the files are never read."""
-    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """Read one input with its fixed schema, and size the session's shuffles for it."""
+    path = input_path(data_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    widen_shuffles(spark, path)
+    return table
 
 
 def text_or_empty() -> Column:

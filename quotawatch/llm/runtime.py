@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotawatch.session import default_setting
+from quotawatch.session import SHUFFLE_PARTITIONS, default_setting, partitions_for
+from quotawatch.sources.files import Location
 from quotawatch.sources.scratch import materialize
 
 MEGABYTE = 2**20
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -23,6 +25,18 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, 4 * MEGABYTE)
 
 
+def widen_shuffles(spark: SparkSession, table_path: str) -> None:
+    """Start shuffles with enough partitions for a table, unless the user has chosen their number.
+
+    The number only ever rises, so reading a small table cannot starve the job on a large one.
+    Adaptive execution merges the partitions that a step does not need.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        present = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS)
+        if (wanted := partitions_for(spark, Location(spark, table_path).size())) > int(present):
+            spark.conf.set(_INITIAL_PARTITIONS, wanted)
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files behind it."""
     with default_setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
