@@ -7,6 +7,7 @@ and nothing is lost.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotawatch.llm import arrays
-from quotawatch.llm.runtime import use_small_batches
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
 
@@ -81,21 +81,19 @@ def parse_turns(formatted: Column | str) -> Column:
 def trained_text(formatted: Column | str, loss_spans: Column | str) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
 
-    # Spark's ``substring`` walks a text from its start, which is quadratic in a chat's turns.
-    @F.arrow_udf("STRING")
-    def masked(chats: pa.Array, masks: pa.Array) -> pa.Array:
-        texts = [
-            "".join(chat[span["start"] : span["start"] + span["length"]] for span in spans or ())
-            for chat, spans in zip(arrays.as_objects(chats), masks.to_pylist())
-        ]
-        return pa.array(texts, pa.string())
+    def masked(wide: Column) -> Column:
+        def part(span: Column) -> Column:
+            units = F.substring(wide, 4 * span["start"] + 1, 4 * span["length"])
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), units), "UTF-32")
 
-    return unescape(masked(formatted, loss_spans))
+        return F.array_join(F.transform(loss_spans, part), "")
+
+    # In UTF-8 every span would be sought from the start. The one-item list encodes just once.
+    return unescape(F.transform(F.array(F.encode(formatted, "UTF-32")), masked)[0])
 
 
 def audit_chats(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give digests to hold against their source."""
-    use_small_batches(formatted.sparkSession)
     read = formatted.select(
         "conv_id",
         "formatted",

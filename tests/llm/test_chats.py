@@ -62,6 +62,7 @@ def test_any_content_survives_and_only_answers_are_trained_on(spark):
 
     chats = [[turn() for _ in range(rng.randint(0, 5))] for _ in range(400)]
     chats.append([("assistant", "<turn>é\\" * 200_000)])
+    chats.append([("assistant", "\ufeffa"), ("assistant", "\ufffe\x00")])
     given = with_clashing_columns(table(spark, enumerate(chats), CHATS), "formatted")
     read = chat_template.format_chats(given).select(
         chat_template.parse_turns("formatted"),
