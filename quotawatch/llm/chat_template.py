@@ -8,16 +8,32 @@ and nothing is lost.
 from __future__ import annotations
 
 from codecs import BOM_UTF32_BE
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from hashlib import sha256
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotawatch.llm import arrays
+from quotawatch.llm.runtime import use_small_batches
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
 
+_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
+
 
 def escape(text: Column) -> Column:
     doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
@@ -93,23 +109,60 @@ def trained_text(formatted: Column | str, loss_spans: Column | str) -> Column:
 
 
 def audit_chats(formatted: DataFrame) -> DataFrame:
-    """Read formatted conversations back, and give digests to hold against their source."""
+    """Read formatted conversations back, one a row, and give digests to hold against the source."""
+    return _read_back(formatted).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("spoken", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def audit_branches(formatted: DataFrame) -> DataFrame:
+    """``audit_chats`` for the rows of ``best_branches``: one result for all segments of a branch.
+
+    Segments are read back side by side. A digest cannot be put together from parts, so they then
+    stream through it in order, a batch at a time.
+    """
+    use_small_batches(formatted.sparkSession)
+    is_whole, branch = F.col("segments") == 1, ["conv_id", "branch"]
+    segments = _read_back(formatted.where(~is_whole), "branch", "segment", "segments")
+    in_order = segments.repartition(*branch).sortWithinPartitions(*branch, "segment")
+    streamed = in_order.mapInArrow(_running_digests, from_arrow_schema(_DIGESTS))
+    return audit_chats(formatted.where(is_whole)).unionByName(streamed)
+
+
+def _read_back(formatted: DataFrame, *keys: str) -> DataFrame:
+    """The bytes of all turns and of the masked text, and how much there is of each."""
     read = formatted.select(
         "conv_id",
-        "formatted",
-        "loss_spans",
+        *keys,
         parse_turns("formatted").alias("turns"),
         trained_text("formatted", "loss_spans").alias("trained"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
     newline = F.lit("\n")
     lines = F.transform("turns", lambda t: F.concat(t["role"], newline, t["text"], newline))
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-        "formatted",
-        "loss_spans",
-    )
+    return read.withColumns(
+        {
+            "n_turns": F.size("turns").cast("bigint"),
+            "spoken": F.array_join(lines, "").cast("binary"),
+            "loss_chars": F.length("trained").cast("bigint"),
+            "trained": F.col("trained").cast("binary"),
+        }
+    ).drop("turns")
+
+
+def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+        if row["segment"] == 0:
+            spoken, trained, counts = sha256(), sha256(), Counter()
+        spoken.update(row["spoken"])
+        trained.update(row["trained"])
+        counts.update({name: row[name] for name in ("n_turns", "loss_chars", "formatted_chars")})
+        if row["segment"] == row["segments"] - 1:
+            digests = {"turns_sha256": spoken.hexdigest(), "loss_sha256": trained.hexdigest()}
+            result = {"conv_id": row["conv_id"], **counts, **digests}
+            yield pa.RecordBatch.from_pylist([result], _DIGESTS)

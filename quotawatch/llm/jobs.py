@@ -30,15 +30,17 @@ def url_verdicts(
 
 
 def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as training text, with the spans of its loss mask."""
+    """Every conversation as training text, with the spans of its loss mask.
+
+    A very long one takes several rows, whose texts follow each other in the order of ``segment``.
+    """
     branches = best_branches(link_turns(read_table(spark, data_dir, "conversations")))
-    return chat_template.format_chats(branches.select("conv_id", "turns"))
+    return chat_template.format_chats(branches.drop("score"))
 
 
 def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every conversation as read back from its training text."""
-    audit = chat_template.audit_chats(training_chats(spark, data_dir))
-    return audit.drop("formatted", "loss_spans")
+    return chat_template.audit_branches(training_chats(spark, data_dir))
 
 
 def exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:

@@ -8,26 +8,41 @@ from pyspark.sql import functions as F
 from quotawatch.llm.runtime import stage
 from quotawatch.sources.scratch import materialize_result
 
+SEGMENT_TURNS = 1024
 
-def link_turns(turns: DataFrame) -> DataFrame:
+
+def link_turns(turns: DataFrame, stretch_turns: int = SEGMENT_TURNS) -> DataFrame:
     """Make messages of ``conv_id, turn, role, text``: each row replies to the one before it.
 
     Null turns come last. Rows with the same turn all stay, ordered by role and text.
+
+    Each stretch of ``stretch_turns`` turn numbers is ordered on its own, and is only told how many
+    rows precede it. So a very long conversation is spread over many tasks.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select("conv_id", "role", "text", F.row_number().over(in_order).alias("n"))
+    stretch = F.struct("conv_id", F.floor(F.col("turn") / stretch_turns).alias("place"))
+    rows = turns.select("conv_id", "turn", "role", "text", stretch.alias("stretch"))
+    so_far = Window.partitionBy("stretch.conv_id").orderBy(F.asc_nulls_last("stretch.place"))
+    before = (F.sum("count").over(so_far) - F.col("count")).alias("before")
+    later = stage(rows.groupBy("stretch").count().select("stretch", before).where("before > 0"))
+    within = F.row_number().over(Window.partitionBy("stretch").orderBy("turn", "role", "text"))
+    numbered = rows.join(later, "stretch", "left").withColumn("n", F.zeroifnull("before") + within)
     return numbered.selectExpr(
         "conv_id", "n AS message_id", "nullif(n - 1, 0) AS parent_id", "role", "text", "0D AS score"
     )
 
 
-def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
-    """The best root-to-leaf paths of each conversation: ``conv_id, branch, score, turns``.
+def best_branches(
+    messages: DataFrame, per_tree: int = 1, segment_turns: int = SEGMENT_TURNS
+) -> DataFrame:
+    """The best root-to-leaf paths: ``conv_id, branch, score, segment, segments, turns``.
 
     ``messages`` has ``conv_id, message_id, parent_id, role, text, score``; other columns are
     ignored. Branches are numbered from 1 by their mean score; ties go to the longer one, then to
     the smaller leaf id. ``turns`` lists ``role`` and ``text`` from the root down.
 
+    A branch is one row, unless it has more than ``segment_turns`` turns. It then goes on in further
+    rows, ``segments`` in all and numbered from 0, so that no task has to hold it whole.
+
     A message whose parent is null or missing is a root. Messages without an id, and those that
     lead into a circle of replies, are left out. Of rows with the same id, the one with the highest
     score stands. Null scores do not count towards a mean, null roles and texts are empty, and rows
@@ -43,17 +58,17 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     keys = F.struct("conv_id").alias("tree"), F.col("message_id").alias("node")
     standing = F.max(F.struct("score", "parent_id", F.xxhash64("role", "text"), "row"))
     nodes = rows.groupBy(*keys).agg(*[standing[n].alias(n) for n in ("score", "parent_id", "row")])
-    steps = materialize_result(lambda: _chosen_steps(stage(nodes), per_tree))
+    steps = materialize_result(lambda: _chosen_steps(stage(nodes), per_tree, segment_turns))
     from_root = F.sort_array(F.collect_list(F.struct("height", "role", "text")), asc=False)
     turns = F.transform(from_root, lambda turn: turn.dropFields("height"))
     return (
         steps.join(rows.select("row", "role", "text"), "row")
-        .groupBy("tree.conv_id", "branch", "score")
+        .groupBy("tree.conv_id", "branch", "score", "segment", "segments")
         .agg(turns.alias("turns"))
     )
 
 
-def _chosen_steps(nodes: DataFrame, per_tree: int) -> DataFrame:
+def _chosen_steps(nodes: DataFrame, per_tree: int, segment_turns: int) -> DataFrame:
     """The rows of the best branches, each with its ``height`` above the leaf. No text is moved."""
     known = nodes.select("tree", F.col("node").alias("above"))
     replies = nodes.select("tree", "node", F.col("parent_id").alias("above"))
@@ -71,10 +86,12 @@ def _chosen_steps(nodes: DataFrame, per_tree: int) -> DataFrame:
     )
     best_first = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "leaf")
     chosen = branches.where("has_root").withColumn("branch", F.row_number().over(best_first))
+    segment = F.floor((F.col("length") - 1 - F.col("height")) / segment_turns).alias("segment")
+    segments = F.ceil(F.col("length") / segment_turns).alias("segments")
     return (
         steps.drop("score")
         .join(chosen.where(F.col("branch") <= per_tree), ["tree", "leaf"])
-        .select("tree", "branch", "score", "row", "height")
+        .select("tree", "branch", "score", segment, segments, "row", "height")
     )
 
 

@@ -50,6 +50,26 @@ def test_flat_turns_all_stay_in_order(spark):
     assert chat_template.format_chats(best_branches(link_turns(turns.limit(0)))).collect() == []
 
 
+def test_long_conversations_go_on_in_segments_and_read_back_whole(spark):
+    lengths, rows, expected = {None: 5, 1: 1, 2: 4, 3: 8, 4: 15}, [], []
+    for conv_id, length in lengths.items():
+        chat = [(("user", "assistant")[n % 2], f"é</turn>{n}") for n in range(length)]
+        numbers = [*range(-9, 3 * length - 12, 3), None]
+        rows += [(conv_id, number, *turn) for number, turn in zip(numbers, chat, strict=True)]
+        spoken = "".join(f"{role}\n{text}\n" for role, text in chat)
+        trained = "".join(text for _, text in chat[1::2])
+        digests = [sha256(text.encode()).hexdigest() for text in (spoken, trained)]
+        written = len(spoken) + 19 * length
+        expected.append((conv_id, length, digests[0], len(trained), digests[1], written))
+    random.Random(3).shuffle(rows)
+    turns = with_clashing_columns(table(spark, rows, SCHEMAS["conversations"]), "stretch", "before")
+    branches = best_branches(link_turns(turns, stretch_turns=7), segment_turns=4)
+    sizes = branches.where("conv_id = 4").selectExpr("segment", "segments", "size(turns)")
+    assert sorted_rows(sizes) == [(0, 4, 4), (1, 4, 4), (2, 4, 4), (3, 4, 3)]
+    audit = chat_template.audit_branches(chat_template.format_chats(branches))
+    assert sorted_rows(audit) == expected
+
+
 def test_any_content_survives_and_only_answers_are_trained_on(spark):
     rng = random.Random(2)
     parts = ["<turn>", "<text>", "</turn>", "\n", "\\", "<", "turn>", "t", "/", "🙂", "$1", "###"]
