@@ -145,7 +145,11 @@ def _best_pair(left: np.ndarray, room: int) -> list[int]:
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id, length, doc_ids, offsets, ids``."""
+    """One row per sequence: ``sequence_id, length, doc_ids, offsets, ids``.
+
+    Pieces that got no place belong to no sequence.
+    """
+    placed = placed.where(F.col("sequence_id").isNotNull())
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("p"))
     return sequences.select(

@@ -100,5 +100,11 @@ def test_lengths_that_cannot_be_packed_get_no_place(spark):
     assert sorted_rows(placed, "length", "offset") == [(None, None), (0, None), (4, 0), (5, None)]
 
 
+def test_pieces_without_a_place_form_no_sequence(spark):
+    rows = [(1, 1, b"aaaa", 7, 0), (2, 0, b"", None, None), (3, None, None, None, None)]
+    placed = table(spark, rows, "doc_id INT, length INT, ids BINARY, sequence_id INT, offset INT")
+    assert sorted_rows(packing.assemble(placed), "sequence_id", "doc_ids") == [(7, [1])]
+
+
 def test_no_documents_give_no_pieces(spark):
     assert jobs.packing_manifest(documents(spark, [])).collect() == []
