@@ -102,7 +102,8 @@ class HashIndex:
     def look_up(self, docs: DataFrame) -> DataFrame:
         """``doc_id, keep_id, group_size`` for each row; nulls for a text that is not indexed."""
         known = self.entries().select("text_sha256", "keep_id", "group_size")
-        rows = _keyed(_sized(docs), self.key_bits).join(known, "text_sha256", "left")
+        prints = stage(_keyed(_sized(docs), self.key_bits).select("doc_id", "text_sha256"))
+        rows = skew.salted_lookup(prints, known, "text_sha256")
         return rows.select("doc_id", "keep_id", "group_size")
 
     def _insert(self, docs: DataFrame, sizes: DataFrame, folder: str, capacity: int) -> HashIndex:
