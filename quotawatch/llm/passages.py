@@ -261,5 +261,7 @@ def remaining_bytes(unit: type[Text]) -> Column:
         return arrays.pack_bytes(data[stays], offsets - gone)
 
     content, is_cut = text_or_empty().cast("binary"), F.size(removed_spans()) > 0
-    rest = cut_out(F.when(is_cut, content).otherwise(F.lit(b"")), removed_spans())
+    to_cut = F.when(is_cut, content).otherwise(F.lit(b""))
+    # Marked so that a filter on the result does not cut each text again, in a second worker.
+    rest = cut_out.asNondeterministic()(to_cut, removed_spans())
     return F.when(is_cut, rest).otherwise(content)

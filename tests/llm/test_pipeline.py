@@ -6,6 +6,7 @@ import corpus_pipeline
 from quotawatch.llm.inputs import SCHEMAS
 from quotawatch.sources.scratch import materialize
 from tests.llm.corpora import SYLLABLES, data_folder, prose, table, with_clashing_columns
+from tests.support import executed_plan, sorted_rows
 
 
 def planted():
@@ -37,6 +38,15 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark):
     assert {row.doc_id for row in pack(spark, docs, "unused").collect()} == set(expected)
 
 
+def test_texts_are_cut_once_although_the_rest_is_filtered(spark):
+    text = prose(random.Random(2), 40)
+    docs = table(spark, [(1, text), (2, f"{text}|own"), (3, text)], "doc_id BIGINT, text STRING")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "unused")
+    plan = executed_plan(cut)
+    assert plan.count("ArrowEvalPython") == plan.count("cut_out(") == 1
+    assert sorted_rows(cut) == [(1, text), (2, "|own")]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents=[]))
     assert "sequence_id" in packed.columns and packed.collect() == []
