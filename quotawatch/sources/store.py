@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotawatch.operators.latest import latest_per
+from quotawatch.operators.sieve import matching
 from quotawatch.sources.files import Location, OwnFolder
 from quotawatch.sources.scratch import scratch_folder
 
@@ -151,14 +152,15 @@ class Store:
         """A table's rows, optionally only of some partitions and some keys.
 
         A table that was never written is empty. Partitions of a keyed table that took upserts
-        since they were last compacted cost a shuffle; all others are plain scans.
+        since they were last compacted cost a shuffle; all others are plain scans. ``keys`` may
+        hold just some of the key's columns.
         """
 
         def scan(folders: list[str]) -> DataFrame:
             rows = self._scan(table, folders)
             if keys is None:
                 return rows
-            return rows.join(keys, list(table.key), "left_semi").select(rows.columns)
+            return matching(rows, keys, [name for name in table.key if name in keys.columns])
 
         folders = self._listed(table, partitions)
         layered = self._partitions_with(table, layers=2) if table.key else set()

@@ -10,6 +10,7 @@ from quotawatch.functions.quota import band_rank, is_below_green, is_compliant
 from quotawatch.incremental import adopt_register, merge_snapshots
 from quotawatch.operators.filings import look_up_register, rejected_filings
 from quotawatch.operators.latest import latest_per
+from quotawatch.operators.sieve import matching
 from quotawatch.operators.snapshots import (
     HEADCOUNTS,
     SNAPSHOT_KEY,
@@ -165,15 +166,18 @@ class DowngradeAlerts(SnapshotUpsert):
     def absorb(self, batch: DataFrame) -> None:
         store, changed = self.store, self._merge(batch)
 
-        def shifted(*steps: int) -> DataFrame:
-            months = F.array([F.add_months("snapshot_month", step) for step in steps])
-            return changed.select("company_id", F.explode(months).alias("snapshot_month"))
-
-        nearby, concerned = shifted(-1, 0, 1), shifted(0, 1)
-        months = store.partitions_touched(SNAPSHOTS, nearby)
-        falls = _falls(store.read(SNAPSHOTS, months, nearby))
-        logged = store.read(ALERT_EVENTS, months)
-        self._log(*(rows.join(concerned, SNAPSHOT_KEY, "semi") for rows in (falls, logged)))
+        def months(*steps: int) -> set[str]:
+            shifted = F.explode(F.array([F.add_months("snapshot_month", step) for step in steps]))
+            own = changed.select("snapshot_month").distinct()
+            return store.partitions_touched(SNAPSHOTS, own.select(shifted.alias("snapshot_month")))
+
+        # Going by company lets one shuffle serve the look-up and the pairing of months. A month
+        # that did not change for a company agrees with the log already, and so adds no event.
+        nearby, concerned = months(-1, 0, 1), months(0, 1)
+        filers = materialize(changed.select("company_id").distinct())
+        falls = _falls(store.read(SNAPSHOTS, nearby, filers))
+        logged = matching(store.read(ALERT_EVENTS, concerned), filers, ["company_id"])
+        self._log(falls.where(F.col("snapshot_month").cast("string").isin(concerned)), logged)
 
     def _log(self, falls: DataFrame, logged: DataFrame) -> None:
         """Append the events that bring the ``logged`` ones in line with the ``falls``."""
