@@ -7,11 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotawatch.session import sorting_tasks
 from quotawatch.sources.scratch import materialize
 
 STRETCH = "_stretch"
 
 
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy``, in as many tasks as the size of the input calls for."""
+    if tasks := sorting_tasks(rows):
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return rows.orderBy(*order)
+
+
 def cut_into_stretches(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Label each row with one of many equally large stretches that follow each other in ``order``.
 

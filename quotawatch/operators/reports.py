@@ -29,6 +29,7 @@ from quotawatch.functions.quota import (
     saudi_needed,
     saudi_shortfall,
 )
+from quotawatch.operators.ordering import in_order
 from quotawatch.operators.snapshots import HEADCOUNTS, company_timeline, compare_months, in_months
 
 _EMPLOYER = ["company_id", "company_name", "city", "sector_name"]
@@ -236,7 +237,7 @@ def company_mom_change(snapshots: DataFrame) -> DataFrame:
             "mom_change_pp",
             "band",
         )
-        .orderBy("company_name", "snapshot_month", "company_id")
+        .transform(in_order, "company_name", "snapshot_month", "company_id")
     )
 
 

@@ -77,14 +77,18 @@ def banded_snapshots(
     sectors: DataFrame,
     platinum: float = PLATINUM_FLOOR,
     month: date | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every snapshot, or those of ``month``, with its share, band, company and sector.
 
     Whether a company is known does not depend on the filing, so filings are reduced before the
     register is joined. From there on a company has at most one row per month however often it
-    files, which makes joins and windows by company safe from skew.
+    files, which makes joins and windows by company safe from skew. With ``tasks``, those run in at
+    least that many.
     """
     latest = latest_filings(headcounts, month)
+    if tasks:
+        latest = latest.repartition(tasks, "company_id")
     return derive_saudi_pct(classify_bands(latest, companies, sectors, platinum))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotawatch.database import read_tables
 from quotawatch.operators.snapshots import banded_snapshots, in_months
-from quotawatch.session import concurrently
+from quotawatch.session import concurrently, sorting_tasks
 from quotawatch.sources.inputs import read_core
 from quotawatch.sources.store import Store, Table
 
@@ -25,7 +25,9 @@ def read_snapshots(
     They are read from the store if one is named, and else derived lazily from the raw inputs.
     """
     if store_dir is None:
-        return banded_snapshots(*read_core(spark, data_dir), month=month)
+        headcounts, *register = read_core(spark, data_dir)
+        tasks = sorting_tasks(headcounts) if month is None else None
+        return banded_snapshots(headcounts, *register, month=month, tasks=tasks)
     stored = read_tables(Store(spark, store_dir)).snapshots
     return stored if month is None else in_months(stored, month)
 

@@ -7,9 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from quotawatch.sources.files import Location
 
 T = TypeVar("T")
 
@@ -34,6 +37,10 @@ MAX_CONCURRENT_ACTIONS = 6
 INPUT_BYTES_PER_PARTITION = 64 * 2**20
 MAX_SHUFFLE_PARTITIONS = 200_000
 
+# A task that sorts filings for a join and again for windows needs some fifteen times their size.
+SORTED_BYTES_PER_TASK = 8 * 2**20
+_FILES_MEASURED = 32
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -63,6 +70,21 @@ def partitions_for(spark: SparkSession, input_bytes: int) -> int:
     return max(wanted, spark.sparkContext.defaultParallelism)
 
 
+def sorting_tasks(frame: DataFrame) -> int | None:
+    """How many tasks should sort the rows of the files behind ``frame``; none if the cores do.
+
+    Left to itself, Spark merges partitions by their compressed size, which for snapshots puts
+    millions of rows into one task. The size of many files is estimated from some of them.
+    """
+    spark, files = frame.sparkSession, sorted(frame.inputFiles())
+    measured = files[:: len(files) // _FILES_MEASURED + 1]
+    size = sum(Location(spark, unquote(file)).size() for file in measured)
+    wanted = size * len(files) // max(len(measured), 1) // SORTED_BYTES_PER_TASK
+    if wanted <= spark.sparkContext.defaultParallelism:
+        return None
+    return min(wanted, MAX_SHUFFLE_PARTITIONS)
+
+
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Give a setting a value for the length of a block, unless the user has chosen one."""

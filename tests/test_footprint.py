@@ -1,10 +1,14 @@
 """How much the jobs shuffle, and how much one task has to hold."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from quotawatch import session
 from quotawatch.operators import sieve
+from quotawatch.plans import reports
 from quotawatch.streaming import jobs
 from tests.support import DEC, NOV, OCT, SEP, company, filing, sorted_rows, write_inputs
 
@@ -15,7 +19,7 @@ SAUDI_STAFF = {SEP: 12, OCT: 12, NOV: 7, DEC: 7}
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     return write_inputs(
-        tmp_path_factory.mktemp("footprint"),
+        tmp_path_factory.mktemp("footprint") / "50% of filings",
         companies=[company(n) for n in range(10 * len(COMPANY_IDS))],
         headcounts=[
             filing(n, month, 100, saudi)
@@ -64,3 +68,23 @@ def test_alerts_do_not_multiply_the_snapshots_of_a_batch(spark, data_dir, steps)
     alerts = jobs.stream_downgrade_alerts(spark, data_dir, batches=1)
     assert sorted_rows(alerts, "company_id", "snapshot_month") == [(n, NOV) for n in COMPANY_IDS]
     assert not steps("Generate")
+
+
+@pytest.fixture
+def worth_many_tasks(data_dir, monkeypatch):
+    size = Path(data_dir, "headcounts.parquet").stat().st_size
+    monkeypatch.setattr(session, "SORTED_BYTES_PER_TASK", size // 100)
+
+
+def most_rows_in_a_task(rows):
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_monthly_changes_are_sorted_in_tasks_that_follow_the_input(
+    spark, data_dir, worth_many_tasks
+):
+    changes = reports.company_mom_change(spark, data_dir)
+    assert most_rows_in_a_task(changes) <= 200
+    found = [(row.company_name, row.snapshot_month, row.mom_change_pp) for row in changes.collect()]
+    course = list(zip(SAUDI_STAFF, [None, 0, -5, 0]))
+    assert found == sorted((f"Firm {n}", *step) for n in COMPANY_IDS for step in course)
