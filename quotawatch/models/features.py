@@ -16,13 +16,15 @@ _PRIOR_STEP_PP = 1.0
 def with_history(snapshots: DataFrame) -> DataFrame:
     """Add to each snapshot a description of the company's course up to that month.
 
+    * ``month_number``: the running count of months, by which each company's rows are sorted.
     * ``pct``: the unrounded Saudi percentage.
     * ``recent_pct``, ``usual_pct``: its mean over the last three snapshots, and over all.
     * ``typical_step``: the root mean square of its monthly changes.
     * ``slope``: its trend per month, shrunk towards 0 while there are few months.
     * ``persistence``: near 1 if changes last, near 0 if it only wobbles about a level.
     """
-    timeline = company_timeline()
+    # Spark sorts anew for each window that is ordered by an expression, but once for a column.
+    timeline = company_timeline("month_number")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pct, seen = F.col("pct"), F.count("*").over(so_far)
     squared_steps = F.zeroifnull(F.sum(F.col("step") ** 2).over(so_far))
@@ -31,7 +33,7 @@ def with_history(snapshots: DataFrame) -> DataFrame:
     )
     persistence = 1 - F.try_divide(squared_steps, 2 * seen * F.var_pop(pct).over(so_far))
     return (
-        snapshots.withColumn("pct", exact_percent())
+        snapshots.withColumns({"pct": exact_percent(), "month_number": month_number()})
         .withColumn("step", pct - F.lag(pct).over(timeline))
         .withColumns(
             {

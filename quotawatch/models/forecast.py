@@ -26,7 +26,7 @@ def forecast_share(snapshots: DataFrame, month: date, months_ahead: int) -> Data
     how far it follows its trend, depending on how lasting that company's changes have been.
     Nothing after ``month`` is learnt from; ``actual_pct`` is there for checking.
     """
-    pct, timeline = F.col("pct"), company_timeline()
+    pct, timeline = F.col("pct"), company_timeline("month_number")
     signals = {
         "to_recent": F.col("recent_pct") - pct,
         "to_usual": F.col("usual_pct") - pct,

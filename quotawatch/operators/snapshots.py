@@ -122,9 +122,12 @@ def up_to_month(snapshots: DataFrame, month: date) -> DataFrame:
     return snapshots.where(F.col("snapshot_month") <= month_literal(month))
 
 
-def company_timeline() -> WindowSpec:
-    """One company's snapshots, oldest first. Range frames over it count calendar months."""
-    return Window.partitionBy("company_id").orderBy(month_number())
+def company_timeline(numbered_in: str | None = None) -> WindowSpec:
+    """One company's snapshots, oldest first. Range frames over it count calendar months.
+
+    ``numbered_in`` names a column that already holds the ``month_number``.
+    """
+    return Window.partitionBy("company_id").orderBy(numbered_in or month_number())
 
 
 def compare_months(snapshots: DataFrame, earlier: date, later: date) -> DataFrame:

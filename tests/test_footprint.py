@@ -7,8 +7,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quotawatch import session
+from quotawatch.models import forecast
 from quotawatch.operators import sieve
-from quotawatch.plans import reports
+from quotawatch.plans import modelling, reports
+from quotawatch.sources.scratch import materialize
 from quotawatch.streaming import jobs
 from tests.support import DEC, NOV, OCT, SEP, company, filing, sorted_rows, write_inputs
 
@@ -88,3 +90,19 @@ def test_monthly_changes_are_sorted_in_tasks_that_follow_the_input(
     found = [(row.company_name, row.snapshot_month, row.mom_change_pp) for row in changes.collect()]
     course = list(zip(SAUDI_STAFF, [None, 0, -5, 0]))
     assert found == sorted((f"Firm {n}", *step) for n in COMPANY_IDS for step in course)
+
+
+def test_a_forecast_sorts_histories_once_and_in_small_tasks(
+    spark, data_dir, worth_many_tasks, steps, monkeypatch
+):
+    sizes = []
+
+    def materialize_and_measure(rows):
+        written = materialize(rows)
+        sizes.extend(row["count"] for row in written.groupBy(F.input_file_name()).count().collect())
+        return written
+
+    monkeypatch.setattr(forecast, "materialize", materialize_and_measure)
+    assert modelling.forecast_company_share(spark, data_dir).count() == 3 * len(COMPANY_IDS)
+    assert sum("pct" in columns for columns in steps("Sort")) == 1
+    assert max(sizes) <= 50
