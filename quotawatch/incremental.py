@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from quotawatch.database import LAST_SNAPSHOT_ID, storable
 from quotawatch.functions.quota import THRESHOLDS
 from quotawatch.operators.filings import rejected_filings
-from quotawatch.operators.ordering import running_totals
+from quotawatch.operators.ordering import number_rows
 from quotawatch.operators.register import apply_updates
+from quotawatch.operators.sieve import sift
 from quotawatch.operators.snapshots import SNAPSHOT_KEY, banded_snapshots, newer_than_stored
 from quotawatch.session import concurrently
 from quotawatch.sources.scratch import materialize, materialize_counting
@@ -100,12 +101,21 @@ def replace_months(store: Store, snapshots: DataFrame, months: Collection[str] |
 def merge_snapshots(store: Store, snapshots: DataFrame) -> DataFrame:
     """Store the snapshots that are new or newer; return them with what they replace in ``old``.
 
-    Only the months that they fall into are scanned.
+    Only the months that they fall into are scanned, and only the snapshots that may have a stored
+    counterpart are shuffled to be compared with it.
     """
-    incoming = materialize(storable(snapshots))
-    stored = store.read(SNAPSHOTS, store.partitions_touched(SNAPSHOTS, incoming), keys=incoming)
-    replacements = materialize(newer_than_stored(incoming, stored))
-    store.upsert(SNAPSHOTS, _numbered(store, replacements))
+    incoming = materialize(storable(snapshots).drop("snapshot_id"), "zstd")
+    if months := store.partitions_touched(SNAPSHOTS, incoming):
+        keys = incoming.where(F.col("snapshot_month").cast("string").isin(months))
+        stored = materialize(store.read(SNAPSHOTS, months, keys))
+        contested, unopposed = sift(incoming, stored, SNAPSHOT_KEY)
+        newer = materialize(newer_than_stored(contested, stored))
+        replacements = newer.unionByName(unopposed, allowMissingColumns=True)
+    else:
+        replacements = newer_than_stored(incoming, store.read(SNAPSHOTS, months))
+    rows, is_new = replacements.drop("old"), F.col("snapshot_id").isNull()
+    corrected = rows.where(~is_new).hint("rebalance", "snapshot_month")
+    store.upsert(SNAPSHOTS, corrected.union(_numbered(store, rows.where(is_new))), arranged=True)
     return replacements
 
 
@@ -126,6 +136,6 @@ def _numbered(store: Store, snapshots: DataFrame) -> DataFrame:
     if (last_id := store.counters.get(LAST_SNAPSHOT_ID)) is None:
         last_id = store.read(SNAPSHOTS).agg(F.max("snapshot_id")).first()[0] or 0
     store.counters[LAST_SNAPSHOT_ID] = last_id + num_new
-    new = running_totals(snapshots.where(is_new), {"place": F.lit(1)}, SNAPSHOT_KEY[::-1])
+    new = number_rows(snapshots.where(is_new), "place", SNAPSHOT_KEY[::-1])
     new = new.withColumn("snapshot_id", F.col("place") + last_id)
     return snapshots.where(~is_new).union(new.select(snapshots.columns))

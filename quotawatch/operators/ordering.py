@@ -65,3 +65,20 @@ def running_totals(
         .withColumns({name: F.col(name) + F.zeroifnull(F.col("_carry")[name]) for name in amounts})
         .drop(STRETCH, "_carry")
     )
+
+
+def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Add the column ``name``, running 1..N in ``order``, which must break all ties.
+
+    The rows are shuffled once, and come back in sorted stretches. Only the size of each stretch
+    goes through ``running_totals``.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # These ids rise by one from row to row of a partition.
+    labels = {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(labels), "zstd")
+    sizes = placed.groupBy("_part").agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    ends = running_totals(sizes, {"end": F.col("size")}, ["_part"])
+    shifts = ends.select("_part", (F.col("end") - F.col("last")).alias("_shift"))
+    shifted = placed.join(F.broadcast(shifts), "_part")
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))

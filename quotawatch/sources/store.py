@@ -65,10 +65,13 @@ class Table:
         """A plain Parquet table with the columns of ``frame``."""
         return cls(name, frame.schema.toNullable().toDDL())
 
-    def write(self, rows: DataFrame, folder: str) -> None:
-        """Write the table's columns of ``rows`` into an empty folder."""
+    def write(self, rows: DataFrame, folder: str, arranged: bool = False) -> None:
+        """Write the table's columns of ``rows`` into an empty folder.
+
+        Rows that are ``arranged``, with few of the table's partitions in each task, are not moved.
+        """
         rows = rows.select(StructType.fromDDL(self.schema).names)
-        if self.partition_by:
+        if self.partition_by and not arranged:
             # Gives few, evenly sized files: Spark merges small partitions and splits large ones.
             rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.options(**self.file_format.write_options)
@@ -190,9 +193,9 @@ class Store:
         """Leave a table out of the next release."""
         self._folders.pop(table.name, None)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows to a table, writing only those rows."""
-        self._folders[table.name] = self._listed(table) + self._write(table, rows)
+        self._folders[table.name] = self._listed(table) + self._write(table, rows, arranged)
         for partition in self._partitions_with(table, MAX_LAYERS):
             self._merge_newest(table, self._listed(table, [partition]))
 
@@ -208,7 +211,7 @@ class Store:
         merged = self._write(table, latest_per(rows, table.key, table.order) if table.key else rows)
         self._folders[table.name] = [f for f in self._listed(table) if f not in layers] + merged
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
         """Insert or update rows, which must be unique in the table's key. Older rows never win.
 
         The cost follows the number of rows given, not the size of the table: they are laid over
@@ -216,7 +219,7 @@ class Store:
         """
         if not table.key:
             raise ValueError(f"{table.name} has no key to update rows by")
-        self.append(table, rows)
+        self.append(table, rows, arranged)
 
     def compact(self, table: Table) -> None:
         """Rewrite each partition that is spread over several writes as one."""
@@ -258,10 +261,10 @@ class Store:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         return table.scan(self.spark, self._path(table), [self._path(table, f) for f in folders])
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> list[str]:
         write = (self.root / table.name).add_folder(f"write={self.release + 1:08d}")
         self._superseded_at[write] = None
-        table.write(rows, write.path)
+        table.write(rows, write.path, arranged)
         if table.partition_by:
             return [f"{write.name}/{partition}" for partition in write.names()]
         return [write.name]

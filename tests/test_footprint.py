@@ -11,6 +11,8 @@ from quotawatch.models import forecast
 from quotawatch.operators import sieve
 from quotawatch.plans import modelling, reports
 from quotawatch.sources.scratch import materialize
+from quotawatch.sources.store import Store
+from quotawatch.sources.tables import SNAPSHOTS
 from quotawatch.streaming import jobs
 from tests.support import DEC, NOV, OCT, SEP, company, filing, sorted_rows, write_inputs
 
@@ -106,3 +108,12 @@ def test_a_forecast_sorts_histories_once_and_in_small_tasks(
     assert modelling.forecast_company_share(spark, data_dir).count() == 3 * len(COMPANY_IDS)
     assert sum("pct" in columns for columns in steps("Sort")) == 1
     assert max(sizes) <= 50
+
+
+def test_new_snapshots_are_numbered_and_stored_with_one_shuffle(spark, data_dir, store_dir, steps):
+    jobs.stream_snapshot_upsert(spark, data_dir, store_dir, batches=1)
+    stored = Store(spark, store_dir).read(SNAPSHOTS)
+    keys = [(month, n) for month in SAUDI_STAFF for n in COMPANY_IDS]
+    numbered = [(number, *key) for number, key in enumerate(keys, 1)]
+    assert sorted_rows(stored, "snapshot_id", "snapshot_month", "company_id") == numbered
+    assert sum("band" in columns for columns in steps("Exchange")) == 1
