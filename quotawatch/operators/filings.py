@@ -23,8 +23,10 @@ from quotawatch.operators.snapshots import (
     derive_saudi_pct,
     is_first_of_month,
     is_well_formed,
+    latest_filings,
     with_register,
 )
+from quotawatch.sources.scratch import materialize
 
 
 def look_up_register(
@@ -54,13 +56,37 @@ def screen_filings(headcounts: DataFrame, companies: DataFrame, sectors: DataFra
 
 
 def rejected_filings(
-    headcounts: DataFrame, companies: DataFrame, sectors: DataFrame, hot: HotKeys | None = None
+    headcounts: DataFrame,
+    companies: DataFrame,
+    sectors: DataFrame,
+    hot: HotKeys | None = None,
+    filers: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of ``screen_filings`` that have a reason. Only these are searched for copies."""
-    looked_up = look_up_register(headcounts, companies, sectors, hot)
+    """The rows of ``screen_filings`` that have a reason. Only these are searched for copies.
+
+    Each company is looked up once; pass ``filers``, a row for each, if that is at hand. The faulty
+    ones are written down, so that Spark broadcasts them if they are few and moves no valid filing.
+    """
+    filers = headcounts.select("company_id").distinct() if filers is None else filers
+    judged = look_up_register(filers.select("company_id"), companies, sectors, hot={})
+    faults = materialize(judged.select("company_id", "register_fault").dropna())
+    looked_up = salted_lookup(headcounts, faults, "company_id", hot=hot)
     return looked_up.select(*headcounts.columns, _reason()).dropna(subset="reason").distinct()
 
 
+def gather_by_company(headcounts: DataFrame, hot: HotKeys) -> DataFrame:
+    """The filings that may become snapshots, with each company's in one task.
+
+    This one shuffle serves both finding the latest and joining the register. The filings of
+    ``hot`` companies are reduced to their latest first.
+    """
+    filings = headcounts.select(*SNAPSHOT_KEY, *HEADCOUNTS, *FILING_ORDER)
+    if hot:
+        is_hot = F.xxhash64("company_id").isin(*hot)
+        filings = filings.where(~is_hot).unionByName(latest_filings(filings.where(is_hot)))
+    return filings.repartition("company_id")
+
+
 def _reason() -> Column:
     lacks_value = F.greatest(*[F.col(name).isNull() for name in SNAPSHOT_KEY + HEADCOUNTS])
     return (

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from quotawatch.functions.aggregates import weighted_percent
 from quotawatch.functions.quota import band_rank, is_below_green, is_compliant
 from quotawatch.incremental import adopt_register, merge_snapshots
-from quotawatch.operators.filings import look_up_register, rejected_filings
+from quotawatch.operators.filings import gather_by_company, look_up_register, rejected_filings
 from quotawatch.operators.latest import latest_per
 from quotawatch.operators.sieve import matching
+from quotawatch.operators.skew import hot_keys
 from quotawatch.operators.snapshots import (
     HEADCOUNTS,
     SNAPSHOT_KEY,
@@ -63,11 +64,13 @@ class SnapshotUpsert(JobWithRegister):
 
     def _merge(self, batch: DataFrame) -> DataFrame:
         """Store a batch, and return the snapshots that it added or replaced."""
-        store, filings = self.store, (batch, self.companies, self.sectors)
+        store, register = self.store, (self.companies, self.sectors)
+        hot = hot_keys(batch, "company_id")
+        snapshots = banded_snapshots(gather_by_company(batch, hot), *register)
         replacements, _ = concurrently(
             store.spark,
-            lambda: merge_snapshots(store, banded_snapshots(*filings)),
-            lambda: store.upsert(QUARANTINED_FILINGS, rejected_filings(*filings)),
+            lambda: merge_snapshots(store, snapshots),
+            lambda: store.upsert(QUARANTINED_FILINGS, rejected_filings(batch, *register, hot)),
         )
         return replacements
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from quotawatch import session
 from quotawatch.models import forecast
-from quotawatch.operators import sieve
+from quotawatch.operators import sieve, skew
+from quotawatch.operators.filings import gather_by_company
 from quotawatch.plans import modelling, reports
+from quotawatch.sources.inputs import read_input
 from quotawatch.sources.scratch import materialize
 from quotawatch.sources.store import Store
 from quotawatch.sources.tables import SNAPSHOTS
@@ -117,3 +119,23 @@ def test_new_snapshots_are_numbered_and_stored_with_one_shuffle(spark, data_dir,
     numbered = [(number, *key) for number, key in enumerate(keys, 1)]
     assert sorted_rows(stored, "snapshot_id", "snapshot_month", "company_id") == numbered
     assert sum("band" in columns for columns in steps("Exchange")) == 1
+
+
+def shuffles_of_raw_filings(steps):
+    unjudged = [columns for columns in steps("Exchange") if not columns & {"band", "reason"}]
+    return sum("filed_at" in columns for columns in unjudged)
+
+
+def test_a_batch_is_banded_and_screened_with_one_shuffle(spark, data_dir, steps):
+    trend = jobs.stream_monthly_trend(spark, data_dir, batches=1)
+    totals = [(month, saudi * len(COMPANY_IDS)) for month, saudi in SAUDI_STAFF.items()]
+    assert sorted_rows(trend, "snapshot_month", "saudi_workers") == totals
+    assert shuffles_of_raw_filings(steps) == 1
+
+
+def test_a_hot_company_is_reduced_before_its_filings_are_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    filings = [*(filing(1, DEC, 30, saudi) for saudi in range(50)), filing(2, DEC, 30, 5)]
+    headcounts = read_input(spark, write_inputs(tmp_path, headcounts=filings), "headcounts")
+    gathered = gather_by_company(headcounts, skew.hot_keys(headcounts, "company_id"))
+    assert sorted_rows(gathered, "company_id", "saudi_headcount") == [(1, 30), (2, 5)]
