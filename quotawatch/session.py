@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 from urllib.parse import unquote
@@ -41,6 +41,9 @@ MAX_SHUFFLE_PARTITIONS = 200_000
 SORTED_BYTES_PER_TASK = 8 * 2**20
 _FILES_MEASURED = 32
 
+# What a task reads, from files or from a shuffle, under ``small_tasks``: about a million rows.
+READ_BYTES_PER_TASK = 16 * 2**20
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -98,6 +101,26 @@ def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterato
         spark.conf.unset(name)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """Keep a block's tasks small enough to sort in memory. The user's own settings stand.
+
+    Spark sizes tasks in compressed bytes, and its defaults hold many millions of filings.
+    """
+    settings = {
+        "spark.sql.files.maxPartitionBytes": READ_BYTES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": READ_BYTES_PER_TASK,
+    }
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        weighted = input_bytes * INPUT_BYTES_PER_PARTITION // SORTED_BYTES_PER_TASK
+        initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+        settings[initial] = partitions_for(spark, weighted)
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(default_setting(spark, name, value))
+        yield
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

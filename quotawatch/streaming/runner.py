@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotawatch.session import SHUFFLE_PARTITIONS, default_setting, partitions_for
+from quotawatch.session import SHUFFLE_PARTITIONS, default_setting, partitions_for, small_tasks
 from quotawatch.sources.files import Location
 from quotawatch.sources.inputs import SCHEMAS, input_path, read_input
 from quotawatch.sources.scratch import scratch_scope
@@ -66,7 +67,11 @@ def start(
     """
     spark = job.store.spark
     partitions = partitions_for(spark, feed_bytes)
-    sized_shuffles = partial(default_setting, spark, SHUFFLE_PARTITIONS, partitions)
+
+    @contextmanager
+    def sized_shuffles() -> Iterator[None]:
+        with small_tasks(spark, feed_bytes), default_setting(spark, SHUFFLE_PARTITIONS, partitions):
+            yield
 
     def absorb_and_publish(batch: DataFrame, _: int) -> None:
         # Steps that begin with a stored table run in the store's session, not in the batch's.
@@ -93,7 +98,9 @@ def start(
 def catch_up(job: LiveJob, data_dir: str, batches: int) -> DataFrame:
     """Absorb the feed's files that the job has not seen yet, and return its result."""
     stream, feed_bytes = read_feed(job.store, data_dir, job.feed, batches)
-    start(job, stream, feed_bytes=feed_bytes).awaitTermination()
+    # Spark cuts a batch's files into tasks before it hands the batch over.
+    with small_tasks(job.store.spark, feed_bytes):
+        start(job, stream, feed_bytes=feed_bytes).awaitTermination()
     return job.result()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotawatch.functions.months import month_of
+from quotawatch.operators.latest import latest_per
 from quotawatch.sources.store import Store, Table
 
 
@@ -26,5 +27,6 @@ def unseen_filings(store: Store, seen: Table, batch: DataFrame) -> DataFrame:
     """
     filings = batch.withColumn("filed_month", month_of(F.col("filed_at")))
     months = store.partitions_touched(seen, filings)
-    distinct = filings.dropDuplicates(["filing_id"])
+    # Nearly all ids are distinct, so sorting takes less memory than a hash table of them.
+    distinct = latest_per(filings, ["filing_id"], ["filed_at"])
     return distinct.join(store.read(seen, months), "filing_id", "left_anti")

@@ -16,6 +16,7 @@ from quotawatch.sources.scratch import materialize
 from quotawatch.sources.store import Store
 from quotawatch.sources.tables import SNAPSHOTS
 from quotawatch.streaming import jobs
+from quotawatch.streaming.monitors import FilingIntake
 from tests.support import DEC, NOV, OCT, SEP, company, filing, sorted_rows, write_inputs
 
 COMPANY_IDS = range(1_000)
@@ -139,3 +140,19 @@ def test_a_hot_company_is_reduced_before_its_filings_are_gathered(spark, tmp_pat
     headcounts = read_input(spark, write_inputs(tmp_path, headcounts=filings), "headcounts")
     gathered = gather_by_company(headcounts, skew.hot_keys(headcounts, "company_id"))
     assert sorted_rows(gathered, "company_id", "saudi_headcount") == [(1, 30), (2, 5)]
+
+
+def test_intake_reads_in_small_tasks_and_hashes_no_filings(spark, data_dir, steps, monkeypatch):
+    tasks, absorb = [], FilingIntake.absorb
+
+    def count_and_absorb(job, batch):
+        tasks.append(batch.rdd.getNumPartitions())
+        absorb(job, batch)
+
+    monkeypatch.setattr(FilingIntake, "absorb", count_and_absorb)
+    monkeypatch.setattr(session, "READ_BYTES_PER_TASK", 500)
+    intake = jobs.stream_filing_intake(spark, data_dir, batches=1)
+    assert sorted_rows(intake, "num_valid", "num_rejected") == [(len(COMPANY_IDS), 1)] * 4
+    assert tasks[0] >= 16
+    assert not any("filing_id" in columns for columns in steps("HashAggregate"))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
