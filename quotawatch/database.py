@@ -74,7 +74,8 @@ def ingest_tables(
     sectors = conform(sectors, SECTORS.schema)
     companies = conform(companies, COMPANIES.schema)
     snapshots = banded_snapshots(conform(headcounts, _FILING), companies, sectors, platinum)
-    return Database(sectors, companies, assign_snapshot_ids(materialize(storable(snapshots))))
+    staged = materialize(storable(snapshots), "zstd")
+    return Database(sectors, companies, assign_snapshot_ids(staged))
 
 
 def refresh_tables(database: Database, store: Store) -> None:

@@ -9,12 +9,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotawatch.database import ingest_tables, read_tables, refresh_tables, row_counts
+from quotawatch.database import Database, ingest_tables, read_tables, refresh_tables, row_counts
 from quotawatch.defaults import LATE_FROM, REPORT_MONTH
 from quotawatch.functions.aggregates import staff_totals
 from quotawatch.functions.months import midnight, month_literal, month_of, shift_month
 from quotawatch.incremental import adopt_register, merge_snapshots, replace_months
-from quotawatch.operators.filings import outcomes_by_month, rejected_filings
+from quotawatch.operators.filings import gather_by_company, outcomes_by_month, rejected_filings
 from quotawatch.operators.skew import hot_keys_among
 from quotawatch.operators.snapshots import (
     FILING_ORDER,
@@ -23,7 +23,7 @@ from quotawatch.operators.snapshots import (
     snapshot_keys,
 )
 from quotawatch.operators.validation import tally_filings, validate_tables
-from quotawatch.session import concurrently
+from quotawatch.session import bytes_behind, concurrently, small_tasks
 from quotawatch.sources.inputs import read_core
 from quotawatch.sources.scratch import materialize, scratch_folder, scratch_scope
 from quotawatch.sources.store import Store
@@ -49,10 +49,8 @@ def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """
     inputs = read_core(spark, data_dir)
     store = Store(spark, store_dir)
-    with scratch_scope():
-        database, _ = concurrently(
-            spark, lambda: ingest_tables(*inputs), lambda: _check(store, *inputs)
-        )
+    with scratch_scope(), small_tasks(spark, bytes_behind(inputs[0])):
+        database = _ingest_and_check(store, *inputs)
         for broken in store.read(VIOLATIONS).where(F.col("violations") > 0).collect():
             log.info("%s: %s is violated by %d rows", *broken)
         refresh_tables(database, store)
@@ -61,15 +59,17 @@ def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return store.read(SNAPSHOTS).drop(*FILING_ORDER)
 
 
-def _check(store: Store, headcounts: DataFrame, companies: DataFrame, sectors: DataFrame) -> None:
-    """Store the violations and the faulty filings. One tally serves both."""
-    inputs, tally = (headcounts, companies, sectors), materialize(tally_filings(headcounts))
+def _ingest_and_check(store: Store, headcounts: DataFrame, *register: DataFrame) -> Database:
+    """Build the tables, and store the violations and the faulty filings. One tally serves all."""
+    inputs, tally = (headcounts, *register), materialize(tally_filings(headcounts))
     hot = hot_keys_among(tally, "company_id")
-    concurrently(
+    database, *_ = concurrently(
         store.spark,
+        lambda: ingest_tables(gather_by_company(headcounts, hot), *register),
         lambda: store.replace(VIOLATIONS, validate_tables(*inputs, tally).hint("rebalance")),
-        lambda: store.replace(QUARANTINED_FILINGS, rejected_filings(*inputs, hot)),
+        lambda: store.replace(QUARANTINED_FILINGS, rejected_filings(*inputs, hot, tally)),
     )
+    return database
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

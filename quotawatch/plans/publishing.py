@@ -14,6 +14,7 @@ from quotawatch.operators import reports
 from quotawatch.operators.documents import company_documents
 from quotawatch.plans.common import read_snapshots
 from quotawatch.plans.loading import build_database
+from quotawatch.session import bytes_behind, small_tasks
 from quotawatch.sources.exports import export
 from quotawatch.sources.inputs import read_core
 from quotawatch.sources.scratch import scratch_folder
@@ -55,7 +56,8 @@ def publish_reports(
     }
     names = [report.func.__name__ for report in pack.values()]
     results = [report() for report in pack.values()]
-    written = export(spark, out_dir, *zip(map(Table.shaped_like, names, results), results))
+    with small_tasks(spark, bytes_behind(facts)):
+        written = export(spark, out_dir, *zip(map(Table.shaped_like, names, results), results))
     report_ids = F.map_from_arrays(F.lit(names), F.lit(list(pack)))
     return row_counts(dict(zip(names, written))).select(
         report_ids[F.col("table_name")].alias("report_id"),

@@ -73,17 +73,22 @@ def partitions_for(spark: SparkSession, input_bytes: int) -> int:
     return max(wanted, spark.sparkContext.defaultParallelism)
 
 
+def bytes_behind(frame: DataFrame) -> int:
+    """The size of the files that ``frame`` reads; of many, estimated from some of them."""
+    files = sorted(frame.inputFiles())
+    measured = files[:: len(files) // _FILES_MEASURED + 1]
+    size = sum(Location(frame.sparkSession, unquote(file)).size() for file in measured)
+    return size * len(files) // max(len(measured), 1)
+
+
 def sorting_tasks(frame: DataFrame) -> int | None:
     """How many tasks should sort the rows of the files behind ``frame``; none if the cores do.
 
     Left to itself, Spark merges partitions by their compressed size, which for snapshots puts
-    millions of rows into one task. The size of many files is estimated from some of them.
+    millions of rows into one task.
     """
-    spark, files = frame.sparkSession, sorted(frame.inputFiles())
-    measured = files[:: len(files) // _FILES_MEASURED + 1]
-    size = sum(Location(spark, unquote(file)).size() for file in measured)
-    wanted = size * len(files) // max(len(measured), 1) // SORTED_BYTES_PER_TASK
-    if wanted <= spark.sparkContext.defaultParallelism:
+    wanted = bytes_behind(frame) // SORTED_BYTES_PER_TASK
+    if wanted <= frame.sparkSession.sparkContext.defaultParallelism:
         return None
     return min(wanted, MAX_SHUFFLE_PARTITIONS)
 

@@ -74,6 +74,9 @@ class Table:
         if self.partition_by and not arranged:
             # Gives few, evenly sized files: Spark merges small partitions and splits large ones.
             rows = rows.hint("rebalance", self.partition_by)
+            if self.key:
+                # Sorted keys compress better, in the files and in every shuffle that reads them.
+                rows = rows.sortWithinPartitions(self.partition_by, *self.key)
         writer = rows.write.options(**self.file_format.write_options)
         writer.save(folder, self.file_format.name, "append", self.partition_by)
 

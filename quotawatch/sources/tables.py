@@ -19,6 +19,7 @@ SNAPSHOTS = Table(
     partition_by="snapshot_month",
     key=("company_id", "snapshot_month"),
     order=("filed_at", "filing_id", "snapshot_id"),
+    file_format=FileFormat(write_options={"compression": "zstd"}),
 )
 
 VIOLATIONS = Table("violations", "table_name STRING, rule STRING, violations BIGINT")

@@ -10,11 +10,11 @@ from quotawatch import session
 from quotawatch.models import forecast
 from quotawatch.operators import sieve, skew
 from quotawatch.operators.filings import gather_by_company
-from quotawatch.plans import modelling, reports
+from quotawatch.plans import modelling, publishing, reports
 from quotawatch.sources.inputs import read_input
 from quotawatch.sources.scratch import materialize
 from quotawatch.sources.store import Store
-from quotawatch.sources.tables import SNAPSHOTS
+from quotawatch.sources.tables import QUARANTINED_FILINGS, SNAPSHOTS
 from quotawatch.streaming import jobs
 from quotawatch.streaming.monitors import FilingIntake
 from tests.support import DEC, NOV, OCT, SEP, company, filing, sorted_rows, write_inputs
@@ -156,3 +156,11 @@ def test_intake_reads_in_small_tasks_and_hashes_no_filings(spark, data_dir, step
     assert tasks[0] >= 16
     assert not any("filing_id" in columns for columns in steps("HashAggregate"))
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_the_report_pack_shuffles_raw_filings_once(spark, data_dir, store_dir, steps):
+    pack = publishing.run_report_pack(spark, data_dir, store_dir)
+    assert dict(sorted_rows(pack, "report_id", "row_count"))["5b"] == 4 * len(COMPANY_IDS)
+    quarantined = Store(spark, store_dir).read(QUARANTINED_FILINGS)
+    assert sorted_rows(quarantined, "company_id", "reason") == [(-1, "unknown_company")] * 4
+    assert shuffles_of_raw_filings(steps) == 1
