@@ -46,6 +46,8 @@ class WordwiseEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[blanks[self._begins_word[data[blanks + 1]]]] = True
+        # A blank that ends a text opens no word, whatever the next text begins with.
+        is_cut[offsets[offsets > 0] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.pack_bytes(data, cuts).dictionary_encode()

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -35,6 +35,8 @@ def encoders(request):
 
 @settings(max_examples=500, deadline=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=5))
+@example(texts=["\n\n", "0"])
+@example(texts=["", "a\n\n", "", "b", " ", "c"])
 def test_encoding_by_words_equals_encoding_whole_texts(encoders, texts):
     wordwise, plain = encoders
     ids, offsets = wordwise.encode(pa.array(texts))
